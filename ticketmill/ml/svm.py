@@ -1,0 +1,147 @@
+"""One-versus-rest linear support vector machines with the squared hinge loss.
+
+Spark ML's `LinearSVC` minimises the plain hinge loss and needs a separate run per class. Here each
+pass over the blocks sums loss and gradient for all classes that have not yet converged, and L-BFGS
+(Liu and Nocedal 1989) turns the sums into the next coefficients.
+"""
+
+import logging
+from collections import deque
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketmill.functions.literals import array_literal
+from ticketmill.ml.blocks import Block, add_up, to_blocks
+
+logger = logging.getLogger(__name__)
+
+# The heaviest features are strongly correlated; undoing that exactly saves most of the passes.
+_DECORRELATED_FEATURES = 768
+_REMEMBERED_STEPS = 30
+_SMALLEST_STEP = 1e-12
+
+
+@dataclass(frozen=True)
+class Hyperplanes:
+    """One row of coefficients per class, the intercept last, with the objective that each attains."""
+
+    coefficients: np.ndarray
+    objectives: list[float]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, the code of the class with the highest score."""
+
+        def score(row: np.ndarray):
+            weights = array_literal(row.tolist(), "double")
+            products = F.zip_with("indices", "values", lambda index, value: F.get(weights, index) * value)
+            return F.aggregate(products, F.lit(float(row[-1])), lambda total, product: total + product)
+
+        scored = rows.withColumn("_scores", F.array(*map(score, self.coefficients)))
+        return scored.withColumn("prediction", F.expr("array_position(_scores, array_max(_scores)) - 1")).drop("_scores")
+
+
+@dataclass(frozen=True)
+class LinearSvm:
+    """Minimises, per class, the summed squared hinge loss plus half the squared length of its coefficients."""
+
+    width: int
+    max_iterations: int = 2000
+    tolerance: float = 1e-4
+
+    def fit(self, rows: DataFrame, class_sizes: Sequence[int]) -> Hyperplanes:
+        """Train on rows with `indices` below `width`, `values` and a class `code`."""
+        blocks = to_blocks(rows, sum(class_sizes)).map(self._with_intercept).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            precondition = self._preconditioner(blocks)
+            searches = [self._minimize(precondition) for _ in class_sizes]
+            trials, solutions = dict(enumerate(map(next, searches))), {}
+            while trials:
+                totals = add_up(blocks.map(partial(_loss_and_gradient, trials)))
+                codes, trials = list(trials), {}
+                for code, total in zip(codes, totals, strict=True):
+                    try:
+                        trials[code] = searches[code].send(total)
+                    except StopIteration as finished:
+                        solutions[code] = finished.value
+        finally:
+            blocks.unpersist()
+        coefficients, objectives = zip(*[solutions[code] for code in sorted(solutions)], strict=True)
+        return Hyperplanes(np.array(coefficients), list(objectives))
+
+    def _with_intercept(self, block: Block) -> Block:
+        return block._replace(postings=block.postings.with_constant(self.width))
+
+    def _preconditioner(self, blocks: RDD) -> Callable[[np.ndarray], np.ndarray]:
+        """The inverse of the objective's curvature at zero: exact among the heaviest features, else diagonal."""
+        size = self.width + 1
+        squares = add_up(blocks.map(lambda block: np.bincount(block.postings.features, block.postings.values**2, size)))
+        diagonal = 1 + 2 * squares
+        heavy = np.argsort(-squares, kind="stable")[:_DECORRELATED_FEATURES]
+        curvature = np.eye(len(heavy)) + 2 * add_up(blocks.map(lambda block: block.postings.gram(heavy)))
+        scales = np.sqrt(np.outer(diagonal[heavy], diagonal[heavy]))
+        inverse = np.linalg.inv(curvature / scales + 1e-9 * np.eye(len(heavy))) / scales
+
+        def precondition(gradient: np.ndarray) -> np.ndarray:
+            scaled = gradient / diagonal
+            scaled[heavy] = inverse @ gradient[heavy]
+            return scaled
+
+        return precondition
+
+    def _minimize(self, precondition: Callable) -> Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]:
+        """The search for one class. It yields coefficients to try and is sent their loss and gradient."""
+
+        def evaluate(point: np.ndarray):
+            total = yield point
+            return total[0] + point @ point / 2, total[1:] + point
+
+        point, history = np.zeros(self.width + 1), deque(maxlen=_REMEMBERED_STEPS)
+        objective, gradient = yield from evaluate(point)
+        for _ in range(self.max_iterations):
+            # The penalty makes the objective 1-strongly convex, so this bounds the distance to its minimum.
+            if gradient @ gradient / 2 <= self.tolerance * objective:
+                return point, float(objective)
+            direction, length = -_quasi_newton_step(gradient, history, precondition), 1.0
+            while length > _SMALLEST_STEP:
+                reached, new_gradient = yield from evaluate(point + length * direction)
+                if reached < objective + 1e-4 * length * (gradient @ direction):
+                    break
+                length /= 4
+            else:
+                break
+            history.append((length * direction, new_gradient - gradient))
+            point, objective, gradient = point + length * direction, reached, new_gradient
+        logger.warning("A support vector machine stopped before its convergence was certain")
+        return point, float(objective)
+
+
+def _loss_and_gradient(trials: dict[int, np.ndarray], block: Block) -> np.ndarray:
+    """One row per class: the block's loss, followed by its gradient."""
+    totals = []
+    for code, coefficients in trials.items():
+        signs = np.where(block.codes == code, 1.0, -1.0)
+        shortfall = np.maximum(0, 1 - signs * block.postings.times(coefficients))
+        gradient = block.postings.transposed_times(-2 * signs * shortfall, len(coefficients))
+        totals.append(np.append(shortfall @ shortfall, gradient))
+    return np.array(totals)
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple], precondition: Callable) -> np.ndarray:
+    """The gradient times the inverse curvature, as estimated from recent (step, gradient change) pairs."""
+    result, factors = gradient, []
+    for step, change in reversed(history):
+        factors.append(step @ result / (step @ change))
+        result = result - factors[-1] * change
+    result = precondition(result)
+    if history:
+        step, change = history[-1]
+        result *= (step @ change) / (change @ precondition(change))
+    for step, change in history:
+        result += (factors.pop() - change @ result / (step @ change)) * step
+    return result

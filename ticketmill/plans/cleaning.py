@@ -27,7 +27,7 @@ def save_report(spark: SparkSession, report: QualityReport, folder: str) -> Data
     """Store a run's counters as a table, and its text under a time-stamped name. Returns the counters."""
     rendered = report.render()
     path = f"{folder}/reports/data_quality_report_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}.txt"
-    files.write_text(spark, path, rendered)
+    files.write_file(spark, path, rendered.encode())
     logger.info("Saved to %s\n%s", path, rendered)
     return write_table(local_frame(spark, report.counters(), COUNTER_SCHEMA).coalesce(1), folder, "quality_counters")
 

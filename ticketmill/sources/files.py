@@ -43,12 +43,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. An existing file is never replaced."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

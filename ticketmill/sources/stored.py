@@ -51,7 +51,7 @@ def publish(
     number = commits[-1].number + 1 if commits else 1
     folder = f"{path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label or 'run'}"
     write(folder)
-    files.write_text(spark, f"{folder}/{_MARKER}", "")
+    files.write_file(spark, f"{folder}/{_MARKER}", b"")
     return folder
 
 

@@ -1,16 +1,28 @@
 """Where intermediate results go: the cluster's shared folder, which outlives any executor."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.errors import ConfigurationError
+from ticketmill.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may make up a temporary one."""
@@ -50,3 +62,39 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+
+    def sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                yield from sources(entry, f"{prefix}/{entry.name}")
+            elif entry.name.endswith(".py"):
+                yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+    with _shipping:
+        folder = application_dir(spark)
+        if folder in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        path = f"{folder}/{__package__}-{uuid.uuid4().hex[:8]}.zip"
+        files.write_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(folder)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit independent steps side by side, so that each fills the executors the others leave idle."""
+
+    def run(step: Callable[[], Result]) -> Result:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        return [future.result() for future in futures]
