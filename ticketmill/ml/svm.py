@@ -14,10 +14,9 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ticketmill.functions.literals import array_literal
 from ticketmill.ml.blocks import Block, add_up, to_blocks
+from ticketmill.ml.linear import Hyperplanes
 
 logger = logging.getLogger(__name__)
 
@@ -27,25 +26,6 @@ _REMEMBERED_STEPS = 30
 _SMALLEST_STEP = 1e-12
 
 
-@dataclass(frozen=True)
-class Hyperplanes:
-    """One row of coefficients per class, the intercept last, with the objective that each attains."""
-
-    coefficients: np.ndarray
-    objectives: list[float]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the code of the class with the highest score."""
-
-        def score(row: np.ndarray):
-            weights = array_literal(row.tolist(), "double")
-            products = F.zip_with("indices", "values", lambda index, value: F.get(weights, index) * value)
-            return F.aggregate(products, F.lit(float(row[-1])), lambda total, product: total + product)
-
-        scored = rows.withColumn("_scores", F.array(*map(score, self.coefficients)))
-        return scored.withColumn("prediction", F.expr("array_position(_scores, array_max(_scores)) - 1")).drop("_scores")
-
-
 @dataclass(frozen=True)
 class LinearSvm:
     """Minimises, per class, the summed squared hinge loss plus half the squared length of its coefficients."""
@@ -85,7 +65,9 @@ class LinearSvm:
         heavy = np.argsort(-squares, kind="stable")[:_DECORRELATED_FEATURES]
         curvature = np.eye(len(heavy)) + 2 * add_up(blocks.map(lambda block: block.postings.gram(heavy)))
         scales = np.sqrt(np.outer(diagonal[heavy], diagonal[heavy]))
-        inverse = np.linalg.inv(curvature / scales + 1e-9 * np.eye(len(heavy))) / scales
+        # `np.linalg.inv` can deadlock in OpenBLAS once the process has forked to start the JVM.
+        strengths, axes = np.linalg.eigh(curvature / scales)
+        inverse = (axes / np.maximum(strengths, 1e-9)) @ axes.T / scales
 
         def precondition(gradient: np.ndarray) -> np.ndarray:
             scaled = gradient / diagonal

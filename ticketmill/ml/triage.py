@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.ml.boosting import BoostedTrees, Forest
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.tfidf import Analyzer, TermWeights
 from ticketmill.ml.training_data import TRAIN
 from ticketmill.ml.vectors import with_entries
+from ticketmill.operators.junk import JunkCheck
 from ticketmill.schema import KEY, TARGETS, TEXT
 from ticketmill.sources.stored import load_artifacts, save_artifacts
 from ticketmill.workspace import checkpoint, concurrently
@@ -18,6 +20,7 @@ from ticketmill.workspace import checkpoint, concurrently
 VOCABULARY_SIZE = 5000
 MIN_DOCUMENTS = 2
 PRODUCTION_TREES = BoostedTrees(tree_count=300, learning_rate=0.1, max_depth=6)
+PREDICTIONS = tuple(f"predicted_{target}" for target in TARGETS)
 
 
 def fit_vocabulary(tickets: DataFrame, stop_words: DataFrame) -> TermWeights:
@@ -62,6 +65,13 @@ class TriageModels:
             scored = classifier.predict(scored, f"predicted_{target}")
         return scored.drop("features", "indices", "values")
 
+    def triage(self, complaints: DataFrame, junk_check: JunkCheck, *keep: str) -> DataFrame:
+        """Per `complaint_id`: the columns in `keep`, a `verdict`, and predictions if that is ok."""
+        # Predicting first lets two short labels pass through the junk check in place of the text.
+        judged = junk_check.verdicts(self.predict(complaints, "complaint_text"), *keep, *PREDICTIONS)
+        shown = [F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in PREDICTIONS]
+        return judged.select("complaint_id", *keep, "verdict", *shown)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store everything needed for prediction as the newest version at `path`."""
         artifacts = self.weights.artifacts(spark)

@@ -19,6 +19,7 @@ from ticketmill.sources import files
 
 _MARKER = "_COMMITTED"
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+MAX_LIVE_COMMITS = 256
 
 
 class Commit(NamedTuple):
@@ -40,6 +41,11 @@ def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     return sorted(commits)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been committed to an output."""
+    return bool(list_commits(spark, path))
+
+
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], kind: str = REPLACE, label: str | None = None
 ) -> str:
@@ -55,6 +61,12 @@ def publish(
     return folder
 
 
+def _live(commits: list[Commit]) -> list[Commit]:
+    """The commits that make up a table: its last replacement and everything since."""
+    start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
+    return [commit for commit in commits if commit.number >= start]
+
+
 class StoredTable:
     """A Parquet table that can be replaced, appended to and, given a `key`, upserted into.
 
@@ -67,18 +79,20 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(list_commits(self.spark, self.path))
+        return is_published(self.spark, self.path)
 
     def has(self, label: str) -> bool:
         """Whether the work with this label is already stored."""
         return any(commit.label == label for commit in list_commits(self.spark, self.path))
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `check` sees the written rows before they are committed; if it raises, the table stays as it was.
         """
-        return self._write(rows, REPLACE, check=check)
+        return self._write(rows, REPLACE, label, check)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless it exists."""
@@ -98,6 +112,15 @@ class StoredTable:
         """Fold all commits into one, which makes a table cheap to read again after many upserts."""
         self.replace(self.read())
 
+    def compact_if_fragmented(self) -> None:
+        """Compact once reading the table means opening many commits."""
+        if len(_live(list_commits(self.spark, self.path))) > MAX_LIVE_COMMITS:
+            self.compact()
+
+    def all_versions(self) -> DataFrame:
+        """The current rows and those that upserts have superseded. Unlike `read`, this never needs a shuffle."""
+        return self._scan([commit.folder for commit in _live(list_commits(self.spark, self.path))])
+
     def read(self, before: str | None = None, through: str | None = None) -> DataFrame:
         """The current rows, or the rows just `before` or just after (`through`) some labelled work was stored."""
         commits = list_commits(self.spark, self.path)
@@ -108,8 +131,7 @@ class StoredTable:
             commits = commits[: labels.index(through) + 1]
         if not commits:
             raise InputError(f"No table has been stored at {self.path}")
-        start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
-        live = [commit for commit in commits if commit.number >= start]
+        live = _live(commits)
         inserted = [commit.folder for commit in live if commit.kind != UPSERT]
         upserted = [commit.folder for commit in live if commit.kind == UPSERT]
         if not upserted:

@@ -14,7 +14,7 @@ from ticketmill.schema import KEY
 from ticketmill.session import apply_defaults
 from ticketmill.sources import files
 from ticketmill.sources.stored import StoredTable
-from ticketmill.workspace import output_folder
+from ticketmill.workspace import application_dir, output_folder
 
 TABLE_SETTING_PREFIX = "spark.ticketmill.table."
 
@@ -29,6 +29,16 @@ def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     return files.fingerprint(spark, *[table_path(spark, data_dir, name) for name in names])
 
 
+def model_path(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, *learned_from: str) -> str:
+    """Where a fitted model is saved and looked for.
+
+    Without an `output_dir`, the jobs of one application share a model as long as its tables stay the same.
+    """
+    if output_dir:
+        return f"{output_folder(spark, output_dir)}/{name}"
+    return f"{application_dir(spark)}/{name}-{table_version(spark, data_dir, *learned_from)}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table, which may be plain Parquet or a ticket table stored by another job."""
     path = table_path(apply_defaults(spark), data_dir, name)

@@ -1 +1,5 @@
-"""Structured Streaming versions of the jobs, as writers that the caller starts with any trigger."""
+"""Structured Streaming queries. Each takes a stream, starts a query that keeps a stored table, and returns it.
+
+None of them has a watermark: a repeat or a late row is treated correctly however late it comes, so the
+tables do not depend on how the rows were ordered or cut into batches.
+"""
