@@ -14,7 +14,9 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # The inputs are too small for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
@@ -48,6 +50,7 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.ticketmill.broadcast.maxBytes": "0",
+            "spark.ticketmill.search.tileRows": "16",
         }
     )
 
@@ -65,11 +68,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Each kind of input in turn. The awkward one also takes the code paths meant for large tables."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -37,11 +37,6 @@ def assert_matches_sql(frame, statement, data_dir):
     assert_same_rows(frame.collect(), rows)
 
 
-def job_name(value):
-    """A short test id for a (job, statement) pair."""
-    return getattr(value, "__name__", "sql")
-
-
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]

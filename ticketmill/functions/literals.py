@@ -1,6 +1,7 @@
 """Constant collections and small expression builders."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -17,9 +18,16 @@ def map_literal(mapping: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,string>")
 
 
+def sql_list(texts: Iterable[str]) -> str:
+    """Texts as the items of a SQL `IN` list, which Spark turns into a hash set."""
+    escaped = (re.sub(r"['\\$]", lambda found: rf"\u{ord(found[0]):04x}", text) for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds for the row, in the order given."""
-    return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()]), "")
+    """The names whose condition holds for the row, in the order given. They must not contain commas."""
+    joined = F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+    return F.array_remove(F.split(joined, ","), "")
 
 
 def or_none_label(value: Column | str) -> Column:

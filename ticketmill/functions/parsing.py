@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketmill import rules
-from ticketmill.functions.literals import array_literal, map_literal
+from ticketmill.functions.literals import map_literal, sql_list
 from ticketmill.functions.numbers import finite
 from ticketmill.functions.text import matches, title_case, trim
 
@@ -18,20 +18,25 @@ DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
-def is_missing(raw: Column | str) -> Column:
+def _is_marker(column: str) -> str:
+    """SQL text, which reaches the JVM in one call. The length test spares long texts the lookup."""
+    longest = max(map(len, rules.MISSING_MARKERS))
+    return f"(octet_length(`{column}`) <= {longest} AND `{column}` IN ({sql_list(rules.MISSING_MARKERS)}))"
+
+
+def is_missing(column: str) -> Column:
     """Whether a raw field is null, empty or one of the exporters' markers for no value."""
-    return F.coalesce(F.array_contains(array_literal(rules.MISSING_MARKERS), _column(raw)), F.lit(True))
+    return F.expr(f"`{column}` IS NULL OR {_is_marker(column)}")
 
 
-def missing_to_null(raw: Column | str) -> Column:
+def missing_to_null(column: str) -> Column:
     """The raw field verbatim, or null if it is missing."""
-    value = _column(raw)
-    return F.when(~F.array_contains(array_literal(rules.MISSING_MARKERS), value), value)
+    return F.expr(f"if({_is_marker(column)}, NULL, `{column}`)")
 
 
-def field_text(raw: Column | str) -> Column:
+def field_text(column: str) -> Column:
     """The trimmed text of a raw field, or null if it is missing. This is what the parsers expect."""
-    return trim(missing_to_null(raw))
+    return F.when(F.expr(f"NOT {_is_marker(column)}"), trim(column))
 
 
 def parse_id(text: Column) -> Column:
@@ -70,7 +75,3 @@ def parse_category(text: Column, field: str) -> Column:
 def standard_category(text: Column, field: str) -> Column:
     """The standard spelling of a known value; any other value is kept, in title case."""
     return F.coalesce(parse_category(text, field), title_case(text))
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

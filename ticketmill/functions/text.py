@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmill.functions.literals import sql_list
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
-def trim(text: Column | str) -> Column:
+def trim(column: str) -> Column:
     """Remove Unicode white space from both ends; Spark's own `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is slow, and most values start and end with visible ASCII.
+    is_bare = F.expr(f"`{column}` BETWEEN '!' AND '~' AND substr(binary(`{column}`), -1) BETWEEN X'21' AND X'7E'")
+    return F.call_function("if", is_bare, column, F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def has_content(text: Column | str) -> Column:
@@ -58,18 +62,17 @@ def normalized_tokens(text: Column | str) -> Column:
     return _runs(normalize(text), "[a-z0-9]{2,}")
 
 
-def tokens(text: Column | str, stop_words: Sequence[str] = ()) -> Column:
-    """Lower-case runs of two or more letters, numerals or underscores of any script, less stop words."""
-    found = _runs(F.lower(text), r"[\p{L}\p{N}_]{2,}")
-    return F.filter(found, lambda token: ~token.isin(list(stop_words))) if stop_words else found
+def tokens(text: Column | str) -> Column:
+    """Lower-case runs of two or more letters, numerals or underscores of any script."""
+    return _runs(F.lower(text), r"[\p{L}\p{N}_]{2,}")
 
 
-def with_adjacent_pairs(words: Column) -> Column:
-    """The words followed by each pair of neighbours, joined by a space. Pass a computed column."""
-    pair_count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(words, 1, pair_count),
-        F.slice(words, 2, pair_count),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
-    return F.concat(words, pairs)
+def without_words(column: str, unwanted: Sequence[str]) -> Column:
+    """An array of words less some others. Unlike `array_except`, this keeps repeats."""
+    return F.expr(f"filter(`{column}`, word -> word NOT IN ({sql_list(unwanted)}))")
+
+
+def with_adjacent_pairs(column: str) -> Column:
+    """An array of words, followed by each pair of neighbours joined by a space."""
+    seconds = f"slice(`{column}`, 2, size(`{column}`))"
+    return F.expr(f"concat(`{column}`, transform({seconds}, (word, place) -> concat(`{column}`[place], ' ', word)))")

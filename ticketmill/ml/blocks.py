@@ -30,12 +30,17 @@ class Block(NamedTuple):
     codes: np.ndarray
 
 
-def to_blocks(rows: DataFrame, row_count: int) -> RDD:
-    """One `Block` per partition, each a random share of rows with `indices`, `values` and `code`.
+def deal(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) -> DataFrame:
+    """One partition per block of rows.
 
     Rows are dealt by the hash of their id and sorted, so blocks are even however skewed the labels are,
     and are the same on any cluster and after any recomputation.
     """
+    return rows.repartition(max(min_blocks, math.ceil(row_count / BLOCK_ROWS)), KEY).sortWithinPartitions(KEY)
+
+
+def to_blocks(rows: DataFrame, row_count: int) -> RDD:
+    """One `Block` per partition, each a random share of rows with `indices`, `values` and `code`."""
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -49,8 +54,8 @@ def to_blocks(rows: DataFrame, row_count: int) -> RDD:
             yield Block(number, Postings.from_arrow(batch["indices"], batch["values"]), batch["code"].to_numpy())
 
     ship_library(rows.sparkSession)
-    dealt = rows.repartition(max(MIN_BLOCKS, math.ceil(row_count / BLOCK_ROWS)), KEY).sortWithinPartitions(KEY)
-    packed = dealt.select("indices", "values", "code").mapInArrow(serialize, "layout binary, content binary")
+    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count)
+    packed = dealt.drop(KEY).mapInArrow(serialize, "layout binary, content binary")
     return packed.rdd.mapPartitionsWithIndex(restore)
 
 

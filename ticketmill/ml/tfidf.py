@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import InputError
 from ticketmill.functions.literals import array_literal
-from ticketmill.functions.text import normalized_tokens, tokens, with_adjacent_pairs
+from ticketmill.functions.text import normalized_tokens, tokens, with_adjacent_pairs, without_words
 from ticketmill.ml.vectors import count_vectors
 from ticketmill.operators.ranking import top_per_key
 from ticketmill.sources.tables import local_frame
@@ -47,8 +47,10 @@ class Analyzer(NamedTuple):
 
     def with_terms(self, frame: DataFrame, text: Column | str) -> DataFrame:
         """Add the array `terms`, which is empty for a null text."""
-        split = frame.withColumn("terms", normalized_tokens(text) if self.ascii_only else tokens(text, self.stop_words))
-        return split.withColumn("terms", with_adjacent_pairs(F.col("terms"))) if self.word_pairs else split
+        split = frame.withColumn("terms", normalized_tokens(text) if self.ascii_only else tokens(text))
+        if self.stop_words:
+            split = split.withColumn("terms", without_words("terms", self.stop_words))
+        return split.withColumn("terms", with_adjacent_pairs("terms")) if self.word_pairs else split
 
 
 @dataclass(frozen=True)

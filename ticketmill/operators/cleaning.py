@@ -15,7 +15,7 @@ from ticketmill.operators.outliers import Bounds, fit_bounds, is_outlier
 from ticketmill.operators.report import QualityReport
 from ticketmill.operators.values import VALUE_RULES, breaks, cleaned, parsed, with_values
 from ticketmill.schema import KEY, NUMBER_FIELDS, TICKET_FIELDS
-from ticketmill.workspace import checkpoint
+from ticketmill.workspace import checkpoint, concurrently
 
 
 def cleaned_columns(bounds: Mapping[str, Bounds]) -> list[Column]:
@@ -67,13 +67,8 @@ class CleaningRun:
         These are aggregates rather than accumulators, which would count twice when a stage is retried.
         """
         present = [field for field in TICKET_FIELDS if field in self._raw.columns]
-        rows_read, valid_ids, *missing = (
-            with_id(self._raw).agg(F.count("*"), F.count(ID), *[F.count_if(is_missing(field)) for field in present])
-        ).first()
-        outliers = {f"outlier:{field}": is_outlier(F.col(field), self.bounds[field]) for field in NUMBER_FIELDS}
-        events = F.concat(F.array(F.lit("kept:*")), "faults", names_where(outliers))
-        counted = self._ledger.select(F.explode(events).alias("event")).groupBy("event").count().collect()
-        faults = Counter({tuple(event.split(":")): count for event, count in counted})
+        totals = with_id(self._raw).agg(F.count("*"), F.count(ID), *[F.count_if(is_missing(name)) for name in present])
+        (rows_read, valid_ids, *missing), faults = concurrently(totals.sparkSession, totals.first, self._count_faults)
         return QualityReport(
             rows_read=rows_read,
             valid_ids=valid_ids,
@@ -82,6 +77,12 @@ class CleaningRun:
             faults=faults,
         )
 
+    def _count_faults(self) -> Counter[tuple[str, str]]:
+        outliers = {f"outlier:{field}": is_outlier(F.col(field), self.bounds[field]) for field in NUMBER_FIELDS}
+        events = F.concat(F.array(F.lit("kept:*")), "faults", names_where(outliers))
+        counted = self._ledger.select(F.explode(events).alias("event")).groupBy("event").count().collect()
+        return Counter({tuple(event.split(":")): count for event, count in counted})
+
     def violations(self) -> DataFrame:
         """One row per removed row and per repaired value, by `row_no`, with the original text."""
         outliers = {("outlier", field): is_outlier(parsed(field), self.bounds[field]) for field in NUMBER_FIELDS}

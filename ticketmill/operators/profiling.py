@@ -84,7 +84,7 @@ def value_types(raw: DataFrame) -> DataFrame:
     text = F.col("text")
     value_type = (
         F.when(text.isNull(), "missing")
-        .when(~text.rlike(r"\A[0-9+.-]"), "text")
+        .when(~text.between("+", ":"), "text")
         .when(matches(text, parsing.INTEGER_PATTERN), "integer")
         .when(parsing.parse_number(text).isNotNull(), "decimal")
         .when(parsing.parse_timestamp(text).isNotNull(), "date")

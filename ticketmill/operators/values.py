@@ -2,10 +2,12 @@
 
 `with_values` keeps the raw columns and adds two more per field: its trimmed text and its parsed value.
 The expressions here read those columns, so that cleaning, counting and the audit trail all share one
-definition of every rule. Spark prunes whatever a job does not use.
+definition of every rule. Spark prunes whatever a job does not use. Building an expression takes many
+calls to the JVM, so each is built only once.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,26 +36,34 @@ _PARSERS = {
 }
 
 
+@cache
 def text(field: str) -> Column:
     """The field's trimmed text; null if it is missing."""
     return F.col(f"text_{field}")
 
 
+@cache
 def parsed(field: str) -> Column:
     """The field's typed value; null if it is missing or does not parse."""
     return F.col(f"parsed_{field}")
 
 
+@cache
+def _parse(field: str) -> Column:
+    return _PARSERS[field](text(field))
+
+
 def with_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the columns behind `text` and `parsed` for some fields. A field that is absent counts as null."""
     absent = {field: F.lit(None).cast("string") for field in set(fields).difference(raw.columns)}
     return (
         raw.withColumns(absent)
         .withColumns({f"text_{field}": parsing.field_text(field) for field in fields})
-        .withColumns({f"parsed_{field}": _PARSERS[field](text(field)) for field in fields if field in _PARSERS})
+        .withColumns({f"parsed_{field}": _parse(field) for field in fields if field in _PARSERS})
     )
 
 
+@cache
 def cleaned(field: str) -> Column:
     """The field as it is stored after cleaning, except that numbers are not yet clipped."""
     if field == RESOLVED:
@@ -63,6 +73,7 @@ def cleaned(field: str) -> Column:
     return parsed(field) if field in _PARSERS else text(field)
 
 
+@cache
 def breaks(rule: str, field: str) -> Column:
     """Whether the field breaks one of `VALUE_RULES`. Never null."""
     match rule:

@@ -6,7 +6,7 @@ from ticketmill.operators import profiling
 from ticketmill.operators.cleaning import kept_values
 from ticketmill.operators.customers import earlier_tickets
 from ticketmill.schema import CREATED, EMAIL
-from ticketmill.sources.tables import read_table
+from ticketmill.sources.tables import read_table, spread
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the type that each raw text field really holds, and how many values would not fit it."""
-    return profiling.value_types(read_table(spark, data_dir, "tickets_raw"))
+    return profiling.value_types(spread(read_table(spark, data_dir, "tickets_raw"), "row_no"))
 
 
 def allow_list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,14 @@ def recount_previous_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each new ticket's stated number of previous tickets beside the number on record."""
     new = kept_values(read_table(spark, data_dir, "tickets_raw"), (EMAIL, CREATED, "previous_tickets"))
     return earlier_tickets(new, read_table(spark, data_dir, "ticket_history"))
+
+
+JOBS = (
+    quality_summary,
+    missing_value_audit,
+    field_type_profile,
+    allow_list_violations,
+    column_profile,
+    column_profile_approx,
+    recount_previous_tickets,
+)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from ticketmill.operators.values import breaks, cleaned, fields_breaking, text,
 from ticketmill.rules import CHUNK_ROWS, STANDARDIZED_FIELDS
 from ticketmill.schema import DATE_FIELDS, EMAIL, FLAG_FIELDS, NUMBER_FIELDS, RESOLVED
 from ticketmill.sources import files
-from ticketmill.sources.tables import local_frame, read_table, write_table
-from ticketmill.workspace import checkpoint, output_folder
+from ticketmill.sources.tables import local_frame, read_table, spread, write_table
+from ticketmill.workspace import checkpoint, concurrently, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def save_report(spark: SparkSession, report: QualityReport, folder: str) -> Data
     path = f"{folder}/reports/data_quality_report_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}.txt"
     files.write_file(spark, path, rendered.encode())
     logger.info("Saved to %s\n%s", path, rendered)
-    return write_table(local_frame(spark, report.counters(), COUNTER_SCHEMA).coalesce(1), folder, "quality_counters")
+    return write_table(local_frame(spark, report.counters(), COUNTER_SCHEMA), folder, "quality_counters")
 
 
 def clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,8 +41,8 @@ def clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     run = CleaningRun(_raw(spark, data_dir))
-    tickets = write_table(run.tickets(), folder, "tickets_clean")
-    save_report(spark, run.report(), folder)
+    write = partial(write_table, run.tickets(), folder, "tickets_clean")
+    tickets, _ = concurrently(spark, write, lambda: save_report(spark, run.report(), folder))
     return tickets
 
 
@@ -77,7 +78,7 @@ def chunk_progress(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_R
 
 def _one_rule(raw: DataFrame, fields: tuple[str, ...], **findings) -> DataFrame:
     """Every raw row with some fields cleaned, followed by what the rule found."""
-    return with_values(raw, fields).select(
+    return with_values(spread(raw, "row_no"), fields).select(
         "row_no",
         *[cleaned(field).alias(field) for field in fields],
         *[finding.alias(name) for name, finding in findings.items()],
@@ -129,3 +130,22 @@ def outlier_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_outliers_by_chunk(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Clip each ticket's numbers to bounds from its own chunk, so that the bounds follow drift in an export."""
     return chunks.numbers_clipped_by_chunk(_raw(spark, data_dir), chunk_rows)
+
+
+JOBS = (
+    clean_tickets,
+    quality_report,
+    rule_violations,
+    ticket_id_verdicts,
+    duplicate_id_conflicts,
+    drop_identical_rows,
+    chunk_progress,
+    coerce_numbers,
+    repair_dates,
+    validate_emails,
+    standardize_flags,
+    standardize_categories,
+    outlier_fences,
+    outlier_fences_approx,
+    clip_outliers_by_chunk,
+)

@@ -30,3 +30,12 @@ def dashboard_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets of each priority were opened, resolved and left unresolved, day by day."""
     return dashboard.daily_backlog(read_table(spark, data_dir, "ticket_history"))
+
+
+JOBS = (
+    dashboard_overview,
+    dashboard_monthly_trend,
+    dashboard_band_breakdown,
+    dashboard_time_percentiles,
+    dashboard_daily_backlog,
+)

@@ -56,3 +56,6 @@ def record_run_metrics(
     history = StoredTable(spark, f"{output_folder(spark, output_dir)}/run_metrics")
     history.append(metrics.join(history.read(), run, "left_anti") if history.exists() else metrics)
     return history.read()
+
+
+JOBS = (classification_report, confusion_matrix, model_leaderboard, model_scores_by_segment, record_run_metrics)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.ml import encoding
 from ticketmill.ml.comparison import IntakeFeatures, attributes
 from ticketmill.ml.imputing import MedianFill, ModeFill, Standardizer
-from ticketmill.ml.training_data import labelled_intake, with_stratified_split
+from ticketmill.ml.training_data import labelled_intake, with_random_split, with_stratified_split
 from ticketmill.operators.cleaning import kept_values
 from ticketmill.schema import CATEGORICAL_FIELDS, KEY, NUMBER_FIELDS, TARGETS
 from ticketmill.sources.stored import save_artifacts
-from ticketmill.sources.tables import local_frame, read_table, write_table
+from ticketmill.sources.tables import local_frame, read_table, spread, write_table
 from ticketmill.workspace import output_folder
 
 
@@ -18,6 +18,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_intake(read_table(spark, data_dir, "ticket_history"))
 
 
+def training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `training_rows`, for jobs that go on to split their texts into terms."""
+    return spread(training_rows(spark, data_dir), KEY)
+
+
 def label_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the categories and the priorities in sorted order, and save the table for decoding."""
     return write_table(encoding.sorted_codes(training_rows(spark, data_dir), TARGETS), output_dir, "label_codes")
@@ -30,6 +35,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out about a fifth of the tickets by their ids alone, so that none changes sides as the history grows."""
+    return with_random_split(read_table(spark, data_dir, "ticket_history")).select(KEY, "split")
+
+
 def impute_and_scale_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill gaps in the numbers with medians and standardise them. The fitted values are saved for new rows."""
     numbers = read_table(spark, data_dir, "ticket_history").select(KEY, *NUMBER_FIELDS)
@@ -64,5 +74,18 @@ def dummy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero word weights, dummies and numbers of every labelled ticket, one row each."""
-    intake = training_rows(spark, data_dir)
+    intake = training_texts(spark, data_dir)
     return IntakeFeatures.fit(intake, intake).explode(intake)
+
+
+JOBS = (
+    training_rows,
+    label_codes,
+    stratified_split,
+    random_split,
+    impute_and_scale_numbers,
+    impute_categories_by_mode,
+    one_hot_new_tickets,
+    dummy_columns,
+    comparison_features,
+)

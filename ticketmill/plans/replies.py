@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.ml.embedding import ModelEmbedder
 from ticketmill.operators import answers
 from ticketmill.operators.answers import Dispatcher, HttpService, TextService, quote_nearest_resolution
-from ticketmill.plans.retrieval import open_knowledge_index, read_questions
+from ticketmill.operators.knowledge import KnowledgeIndex
+from ticketmill.plans.retrieval import open_knowledge_index, read_questions, store_vectors
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table, write_table
 from ticketmill.workspace import output_folder
@@ -27,6 +29,25 @@ def suggest_resolutions(
     return write_table(prompts, folder, "prompts")
 
 
+def suggest_resolutions_from_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: ModelEmbedder | None = None
+) -> DataFrame:
+    """Write the same kind of prompts from the texts alone: embed cases and complaints, then search those vectors.
+
+    A text in which the embedder knows nothing is near to nothing, so such a complaint gets the fallback answer.
+    """
+    folder = output_folder(spark, output_dir)
+    is_known = F.exists("embedding", lambda coordinate: coordinate != 0)
+    vectors = store_vectors(spark, data_dir, folder, model).withColumn("embedding", F.when(is_known, F.col("embedding")))
+    cases = vectors.where("kind = 'case'").selectExpr(
+        "source_id AS case_id", "text AS page_content", "embedding", "embedding IS NOT NULL AS searchable"
+    )
+    questions = vectors.where("kind = 'complaint'").selectExpr(
+        "source_id AS complaint_id", "text AS complaint_text", "embedding"
+    )
+    return write_table(KnowledgeIndex(cases).prompts(questions), folder, "prompts_from_text")
+
+
 def _configured_service(spark: SparkSession) -> TextService:
     if url := spark.conf.get(SERVICE_URL_SETTING, None):
         return HttpService(url, spark.conf.get(SERVICE_TOKEN_SETTING, None))
@@ -65,3 +86,6 @@ def assemble_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
         .join(latest, "complaint_id", "left")
         .select("complaint_id", F.zeroifnull("replies").alias("replies"), "reply_id", "answer", "sources")
     )
+
+
+JOBS = (suggest_resolutions, suggest_resolutions_from_text, generate_replies, unwrap_replies, assemble_responses)

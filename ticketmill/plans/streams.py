@@ -109,3 +109,16 @@ def stream_reply_latency(spark: SparkSession, data_dir: str, output_dir: str | N
     table = StoredTable(spark, f"{folder}/reply_latency", ["complaint_id"])
     complaints.match_replies(sent, replies, arrivals, table).awaitTermination()
     return table.read()
+
+
+JOBS = (
+    stream_csv_ingest,
+    stream_dedupe_tickets,
+    stream_clean_tickets,
+    stream_quality_counters,
+    stream_upsert_status,
+    stream_triage_complaints,
+    stream_junk_rate,
+    stream_suggest_resolutions,
+    stream_reply_latency,
+)

@@ -7,10 +7,10 @@ from ticketmill.functions.text import normalize
 from ticketmill.ml.tfidf import TermWeights, top_terms
 from ticketmill.ml.triage import fit_vocabulary
 from ticketmill.operators.junk import JunkCheck
-from ticketmill.plans.preparation import training_rows
+from ticketmill.plans.preparation import training_texts
 from ticketmill.schema import KEY, TEXT
 from ticketmill.sources.stored import is_published, load_artifacts, save_artifacts
-from ticketmill.sources.tables import model_path, read_complaints, read_table
+from ticketmill.sources.tables import model_path, read_complaints, read_table, spread
 
 TERMS_PER_CATEGORY = 10
 
@@ -23,7 +23,7 @@ def open_junk_check(spark: SparkSession, data_dir: str) -> JunkCheck:
 def normalize_issue_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each ticket's text to lower-case ASCII words without links, and count them."""
     return (
-        read_table(spark, data_dir, "ticket_history")
+        spread(read_table(spark, data_dir, "ticket_history"), KEY)
         .select(KEY, normalize(TEXT).alias("clean_text"))
         .withColumn("word_count", F.regexp_count("clean_text", F.lit("[^ ]+")))
     )
@@ -41,7 +41,7 @@ def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TermWeights]:
-    tickets = training_rows(spark, data_dir)
+    tickets = training_texts(spark, data_dir)
     return tickets, fit_vocabulary(tickets, read_table(spark, data_dir, "stop_words"))
 
 
@@ -76,3 +76,14 @@ def top_terms_by_category(spark: SparkSession, data_dir: str, count: int = TERMS
     """The terms with the highest mean weight in each category, which are what a classifier can go by."""
     tickets, weights = _fitted(spark, data_dir)
     return top_terms(tickets, TEXT, "category", weights, count)
+
+
+JOBS = (
+    normalize_issue_text,
+    junk_complaints,
+    unknown_words,
+    tfidf_vocabulary,
+    tfidf_weights,
+    vectorize_complaints,
+    top_terms_by_category,
+)

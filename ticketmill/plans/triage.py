@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.ml.evaluation import log_test_scores
+from ticketmill.ml.evaluation import class_report, log_test_scores
 from ticketmill.ml.training_data import with_stratified_split
 from ticketmill.ml.triage import PREDICTIONS, TriageModels, fit_vocabulary
 from ticketmill.operators.cleaning import kept_values
-from ticketmill.plans.preparation import training_rows
+from ticketmill.plans.preparation import training_texts
 from ticketmill.plans.text import open_junk_check
 from ticketmill.schema import KEY, TARGETS, TEXT
 from ticketmill.sources.stored import is_published
@@ -22,7 +22,7 @@ def _models_path(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def _train(spark: SparkSession, data_dir: str, path: str) -> tuple[TriageModels, DataFrame]:
-    labelled = training_rows(spark, data_dir).select(KEY, TEXT, *TARGETS)
+    labelled = training_texts(spark, data_dir).select(KEY, TEXT, *TARGETS)
     tickets, weights = concurrently(
         spark,
         partial(with_stratified_split, labelled, "category"),
@@ -41,6 +41,16 @@ def open_triage_models(spark: SparkSession, data_dir: str, output_dir: str | Non
     return TriageModels.load(spark, path)
 
 
+def _scored_export(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    tickets = kept_values(read_table(spark, data_dir, "tickets_raw"), (TEXT, *TARGETS)).where(F.col(TEXT) != "")
+    return open_triage_models(spark, data_dir, output_dir).predict(tickets, TEXT).select(KEY, *TARGETS, *PREDICTIONS)
+
+
+def _per_target(scored: DataFrame) -> DataFrame:
+    cells = ", ".join(f"'{target}', {target}, predicted_{target}" for target in TARGETS)
+    return scored.selectExpr("*", f"stack({len(TARGETS)}, {cells}) AS (target, label, prediction)")
+
+
 def train_triage_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save boosted trees that tell category and priority from a ticket's text.
 
@@ -49,11 +59,16 @@ def train_triage_models(spark: SparkSession, data_dir: str, output_dir: str | No
     models, tickets = _train(spark, data_dir, _models_path(spark, data_dir, output_dir))
     predicted = models.predict(tickets, TEXT).select(KEY, *TARGETS, "split", *PREDICTIONS)
     stored = write_table(predicted, output_dir, "triage_training_predictions")
-    per_target = ", ".join(f"'{target}', {target}, predicted_{target}" for target in TARGETS)
-    log_test_scores(stored.selectExpr("split", f"stack({len(TARGETS)}, {per_target}) AS (target, label, prediction)"))
+    log_test_scores(_per_target(stored))
     return stored
 
 
+def triage_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Class scores of the saved models on the export's labelled tickets that are not in the history they learned."""
+    unseen = _scored_export(spark, data_dir, output_dir).join(read_table(spark, data_dir, "ticket_history"), KEY, "anti")
+    return class_report(_per_target(unseen).where("label IS NOT NULL AND prediction IS NOT NULL"), ["target"])
+
+
 def triage_complaints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn away empty and junk complaints, and give the others a category and a priority."""
     models = open_triage_models(spark, data_dir, output_dir)
@@ -62,6 +77,7 @@ def triage_complaints(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def score_new_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the saved models' predictions for the cleaned export, beside the labels that agents gave."""
-    tickets = kept_values(read_table(spark, data_dir, "tickets_raw"), (TEXT, *TARGETS)).where(F.col(TEXT) != "")
-    scored = open_triage_models(spark, data_dir, output_dir).predict(tickets, TEXT)
-    return write_table(scored.select(KEY, *TARGETS, *PREDICTIONS), output_dir, "ticket_predictions")
+    return write_table(_scored_export(spark, data_dir, output_dir), output_dir, "ticket_predictions")
+
+
+JOBS = (train_triage_models, triage_model_report, triage_complaints, score_new_tickets)

@@ -1,11 +1,14 @@
 """Jobs that build and maintain the feature table and the typed warehouse table."""
 
 import logging
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.errors import ConfigurationError, LoadError
+from ticketmill.errors import ConfigurationError, InputError, LoadError
 from ticketmill.operators.cleaning import CleaningRun
 from ticketmill.operators.features import with_features
 from ticketmill.operators.loading import (
@@ -20,7 +23,7 @@ from ticketmill.schema import CREATED, KEY, TICKET_FIELDS
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table, table_version, write_table
 from ticketmill.sources.warehouse import DatabaseTable, open_warehouse
-from ticketmill.workspace import output_folder
+from ticketmill.workspace import concurrently, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,10 +47,9 @@ def load_tickets(tickets: DataFrame, target: StoredTable | DatabaseTable, strict
     Values that do not fit their type are rounded or nulled and logged; a `strict` load refuses them.
     """
     typed = with_warehouse_types(tickets)
-    expected = count_unique_tickets(tickets)
-    problems = ", ".join(
-        f"{row.column_name} {row.problem}: {row.bad_values}" for row in sorted(conversion_problems(tickets).collect())
-    )
+    checks = partial(count_unique_tickets, tickets), lambda: conversion_problems(tickets).collect()
+    expected, found = concurrently(tickets.sparkSession, *checks)
+    problems = ", ".join(f"{row.column_name} {row.problem}: {row.bad_values}" for row in sorted(found))
     if problems and strict:
         raise LoadError(f"Values do not fit the warehouse types: {problems}")
     loaded = target.replace(typed, check=lambda stored: require_row_count(stored.count(), expected))
@@ -75,12 +77,31 @@ def warehouse_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the desk's tables with their columns, types and fill counts, and log a preview of the tickets."""
-    tables = {name: read_table(spark, data_dir, name) for name in DESK_TABLES}
+    opened = concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in DESK_TABLES])
+    tables = dict(zip(DESK_TABLES, opened, strict=True))
     for row in tables["ticket_history"].take(PREVIEW_ROWS):
         logger.info("Preview: %s", row.asDict())
     return table_inventory(tables)
 
 
+def inspect_catalog(spark: SparkSession, namespace: str) -> DataFrame:
+    """The same inventory for the tables of a Spark catalog's namespace, such as a database schema behind JDBC."""
+    try:
+        names = [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect()]
+        tables = {name: spark.table(f"{namespace}.`{name}`") for name in names}
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"The tables of {namespace} cannot be reached") from error
+    if not tables:
+        raise InputError(f"There are no tables in {namespace}")
+    return table_inventory(tables)
+
+
+def preview_tickets(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The most recently created tickets as the warehouse would store them, for a quick look before a load."""
+    newest = read_table(spark, data_dir, "ticket_history").orderBy(F.desc(CREATED), F.desc(KEY)).limit(count)
+    return with_warehouse_types(newest)
+
+
 def _created_month() -> Column:
     return F.coalesce(F.date_format(F.col(CREATED).cast("date"), "yyyy-MM"), F.lit("none")).alias("created_month")
 
@@ -93,26 +114,25 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     tickets = clean_tickets(spark, data_dir, folder)
-    features = (
-        store_features(tickets, folder)
-        .groupBy(_created_month())
-        .agg(
-            F.count("*").alias("feature_rows"),
-            F.sum("high_priority").alias("high_priority_tickets"),
-            F.count_if(F.col("ticket_status") == "Resolved").alias("resolved_tickets"),
-            F.count_if(F.col("resolution_speed") == "Slow").alias("slow_tickets"),
-        )
+    features, warehouse = concurrently(
+        spark, partial(store_features, tickets, folder), partial(load_tickets, tickets, open_warehouse(spark, folder))
     )
-    warehouse = (
-        load_tickets(tickets, open_warehouse(spark, folder))
-        .groupBy(_created_month())
-        .agg(
-            F.count("*").alias("warehouse_rows"),
-            F.count_if("sla_breached").alias("breached_tickets"),
-            F.sum("resolution_time_hours").alias("resolution_hours"),
-        )
+    feature_totals = features.groupBy(_created_month()).agg(
+        F.count("*").alias("feature_rows"),
+        F.sum("high_priority").alias("high_priority_tickets"),
+        F.count_if(F.col("ticket_status") == "Resolved").alias("resolved_tickets"),
+        F.count_if(F.col("resolution_speed") == "Slow").alias("slow_tickets"),
     )
-    return features.join(warehouse, "created_month", "full")
+    warehouse_totals = warehouse.groupBy(_created_month()).agg(
+        F.count("*").alias("warehouse_rows"),
+        F.count_if("sla_breached").alias("breached_tickets"),
+        F.sum("resolution_time_hours").alias("resolution_hours"),
+    )
+    return feature_totals.join(warehouse_totals, "created_month", "full")
+
+
+def _cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CleaningRun(read_table(spark, data_dir, "tickets_raw")).tickets()
 
 
 def append_new_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,8 +142,11 @@ def append_new_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     history = read_table(spark, data_dir, "ticket_history")
     target = StoredTable(spark, f"{output_folder(spark, output_dir)}/tickets", [KEY])
-    target.create(history.select(*TICKET_FIELDS, F.lit("history").alias("origin")))
-    batch = CleaningRun(read_table(spark, data_dir, "tickets_raw")).tickets()
+    batch, _ = concurrently(
+        spark,
+        partial(_cleaned_export, spark, data_dir),
+        partial(target.create, history.select(*TICKET_FIELDS, F.lit("history").alias("origin"))),
+    )
     target.append(batch.join(target.read().select(KEY), KEY, "left_anti").withColumn("origin", F.lit("added")))
     return target.read()
 
@@ -134,17 +157,34 @@ def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None =
     A warehouse that does not exist yet is loaded from the history first. Returns the merged table, with
     an `action` of inserted, updated or kept. An export that is already merged is not written again.
     """
-    raw = read_table(spark, data_dir, "tickets_raw")
     target = open_warehouse(spark, output_folder(spark, output_dir))
     if isinstance(target, DatabaseTable):
         raise ConfigurationError("Merging needs a warehouse folder; a database can only be reloaded")
-    if not target.exists():
-        target.create(with_warehouse_types(read_table(spark, data_dir, "ticket_history")))
+
+    def load_if_absent() -> None:
+        if not target.exists():
+            target.replace(with_warehouse_types(read_table(spark, data_dir, "ticket_history")))
+
+    cleaned, _ = concurrently(spark, partial(_cleaned_export, spark, data_dir), load_if_absent)
     export = table_version(spark, data_dir, "tickets_raw")
-    batch = target.upsert(with_warehouse_types(CleaningRun(raw).tickets()), label=export)
+    batch = target.upsert(with_warehouse_types(cleaned), label=export)
 
     earlier = target.read(before=export).select(KEY, F.lit("updated").alias("action"))
     actions = batch.select(KEY).join(earlier, KEY, "left").fillna({"action": "inserted"})
     merged = target.read(through=export)
-    require_row_count(count_unique_tickets(merged), earlier.count() + actions.where("action = 'inserted'").count())
+    expected = earlier.union(actions.where("action = 'inserted'"))
+    require_row_count(*concurrently(spark, partial(count_unique_tickets, merged), expected.count))
     return merged.join(actions, KEY, "left").fillna({"action": "kept"})
+
+
+JOBS = (
+    engineer_features,
+    load_warehouse,
+    warehouse_load_check,
+    inspect_warehouse,
+    inspect_catalog,
+    preview_tickets,
+    refresh_all_tables,
+    append_new_tickets,
+    upsert_tickets,
+)

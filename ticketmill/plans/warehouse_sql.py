@@ -84,6 +84,10 @@ ENGINEER_FEATURES = features_of("ticket_history")
 
 LOAD_WAREHOUSE = _warehouse_rows("ticket_history")
 
+PREVIEW_TICKETS = _warehouse_rows(
+    "(SELECT * FROM ticket_history ORDER BY ticket_created_date DESC NULLS LAST, ticket_id DESC LIMIT 5)"
+)
+
 WAREHOUSE_LOAD_CHECK = each((*NUMBER_FIELDS, *FLAG_FIELDS), _problems, " UNION ALL ")
 
 INSPECT_WAREHOUSE = each(DESK_TABLES, _columns, " UNION ALL ")

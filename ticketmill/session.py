@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even if that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text is costly per byte, so even small shuffles are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Projections over all ticket fields would otherwise form methods too long for the JIT compiler.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM's case mappings spare every executor several seconds of building ICU tables.

@@ -8,6 +8,7 @@ rules of the storage. Each output expects one writer at a time.
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from ticketmill.errors import InputError, MissingArtifactsError
 from ticketmill.operators.ranking import first_per_key
 from ticketmill.sources import files
+from ticketmill.workspace import concurrently
 
 _MARKER = "_COMMITTED"
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-MAX_LIVE_COMMITS = 256
+MAX_PENDING_UPSERTS = 256
 
 
 class Commit(NamedTuple):
@@ -61,6 +63,11 @@ def publish(
     return folder
 
 
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    """A frame of a few fitted values or counters, which never left the application, makes one file."""
+    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(folder)
+
+
 def _live(commits: list[Commit]) -> list[Commit]:
     """The commits that make up a table: its last replacement and everything since."""
     start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
@@ -113,8 +120,8 @@ class StoredTable:
         self.replace(self.read())
 
     def compact_if_fragmented(self) -> None:
-        """Compact once reading the table means opening many commits."""
-        if len(_live(list_commits(self.spark, self.path))) > MAX_LIVE_COMMITS:
+        """Compact once reading the table means merging many upserts."""
+        if sum(commit.kind == UPSERT for commit in _live(list_commits(self.spark, self.path))) > MAX_PENDING_UPSERTS:
             self.compact()
 
     def all_versions(self) -> DataFrame:
@@ -152,7 +159,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None, check=None) -> DataFrame:
         def write(folder: str) -> None:
-            rows.write.parquet(folder)
+            _write_parquet(rows, folder)
             if check:
                 check(self._scan([folder]))
 
@@ -168,8 +175,7 @@ def save_artifacts(spark: SparkSession, path: str, artifacts: Mapping[str, DataF
     """Store the tables of one fitted model in a single commit, so that versions never mix."""
 
     def write(folder: str) -> None:
-        for name, table in artifacts.items():
-            table.write.parquet(f"{folder}/{name}")
+        concurrently(spark, *[partial(_write_parquet, table, f"{folder}/{name}") for name, table in artifacts.items()])
 
     publish(spark, path, write)
 
@@ -184,4 +190,5 @@ def load_artifacts(spark: SparkSession, path: str, names: Iterable[str]) -> dict
     absent = [name for name in names if not files.exists(spark, f"{folder}/{name}")]
     if absent:
         raise MissingArtifactsError(folder, absent)
-    return {name: spark.read.parquet(files.escape_glob(f"{folder}/{name}")) for name in names}
+    reads = [partial(spark.read.parquet, files.escape_glob(f"{folder}/{name}")) for name in names]
+    return dict(zip(names, concurrently(spark, *reads), strict=True))

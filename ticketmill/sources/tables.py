@@ -51,6 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise InputError(f"Table {name} at {path} cannot be read as Parquet") from error
 
 
+def spread(table: DataFrame, unique_column: str) -> DataFrame:
+    """Prepare for costly work per row: deal a table out over all cores if it has too few files to occupy them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, unique_column) if len(table.inputFiles()) < cores else table
+
+
 def read_complaints(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of every complaint, once: the web form delivers some complaints again."""
     return read_table(spark, data_dir, "complaints").select("complaint_id", *columns).dropDuplicates(["complaint_id"])

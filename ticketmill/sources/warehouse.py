@@ -38,12 +38,6 @@ class DatabaseTable:
             return self._open()
         return self._open(partitionColumn=KEY, lowerBound=lowest[0], upperBound=highest[0])
 
-    def neighbours(self) -> dict[str, DataFrame]:
-        """All tables of the connection's schema, by name."""
-        listing = "(SELECT table_name FROM information_schema.tables WHERE table_schema = current_schema) listed"
-        names = sorted(row[0] for row in self._open(dbtable=listing).collect())
-        return {name: self._open(dbtable='"{}"'.format(name.replace('"', '""'))) for name in names}
-
     def _open(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(**(self.options | options)).load()
 

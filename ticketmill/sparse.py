@@ -41,6 +41,10 @@ class Postings(NamedTuple):
         starts, ends = (np.searchsorted(self.features, features, side).tolist() for side in ("left", "right"))
         return list(map(slice, starts, ends))
 
+    def squared_lengths(self) -> np.ndarray:
+        """Each row's dot product with itself."""
+        return np.bincount(self.rows, self.values**2, self.row_count)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with a dense vector."""
         return np.bincount(self.rows, self.values * weights[self.features], self.row_count)

@@ -98,7 +98,6 @@ def match_replies(complaints: DataFrame, replies: DataFrame, arrivals: StoredTab
         )
         sent = known.where("reply_id IS NULL").select("complaint_id", "submitted_at")
         table.upsert(reply_latency(sent, known.where("reply_id IS NOT NULL").drop("submitted_at")), label)
-        arrivals.compact_if_fragmented()
 
     events = complaints.select("complaint_id", "submitted_at").unionByName(
         replies.select("complaint_id", "reply_id", "received_at"), allowMissingColumns=True

@@ -14,8 +14,9 @@ from ticketmill.operators.identity import ID, first_copies, id_fault, with_id
 from ticketmill.operators.outliers import Bounds
 from ticketmill.operators.values import VALUE_RULES, breaks, cleaned, with_values
 from ticketmill.schema import DATE_FIELDS, EMAIL, KEY, NUMBER_FIELDS, TICKET_FIELDS
-from ticketmill.sources.csv_exports import Exports
+from ticketmill.sources.csv_exports import ACCEPTED_SCHEMA, Exports
 from ticketmill.sources.stored import StoredTable
+from ticketmill.sources.tables import local_frame
 from ticketmill.streaming.sink import start_stream
 from ticketmill.workspace import concurrently
 
@@ -30,6 +31,7 @@ def ingest_exports(lines: DataFrame, accepted: StoredTable, quarantine: StoredTa
         quarantine.append(exports.quarantine(), label)
         accepted.append(exports.accepted().drop("position"), label)
 
+    accepted.create(local_frame(lines.sparkSession, [], ACCEPTED_SCHEMA))
     return start_stream(lines, accepted, write)
 
 
@@ -120,6 +122,7 @@ def clean_rows(
             f"{rows_read - valid_ids}L AS rows_quarantined",
             "count(*) AS rows_retained",
         )
+        tickets.compact_if_fragmented()
         progress.append(counts, label)
 
     return start_stream(with_id(raw), progress, write)
