@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from ticketmill.session import build_session
+from tests.helpers import table_rows
+from ticketmill.session import LOCAL_DEFAULTS, build_session
+
+JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +18,7 @@ def spark():
         {
             "spark.driver.memory": "6g",
             # The inputs are too small for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            JAVA_OPTIONS: f"{LOCAL_DEFAULTS[JAVA_OPTIONS]} -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -65,6 +68,18 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory):
+    """The awkward rows, and those rows of the smallest sample whose keys they do not use."""
+    tables = awkward_tables()
+    for name, rows in tables.items():
+        sample = table_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", name)
+        key = next(iter(sample[0]))
+        taken = {row[key] for row in rows}
+        rows += [row for row in sample if row[key] not in taken]
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

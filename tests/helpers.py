@@ -3,10 +3,16 @@
 import math
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tests.awkward import SCHEMAS
 
 
+def table_rows(data_dir, name):
+    """The rows of a table as dictionaries, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -19,6 +19,25 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For a session on one machine, where planning, compiling and file handling outweigh the work on rows.
+LOCAL_DEFAULTS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the preferred runtime settings that the session leaves unset."""
@@ -36,6 +55,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **(LOCAL_DEFAULTS if master and is_local(master) else {}),
             **(settings or {}),
         }
     )

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.errors import ConfigurationError
+from ticketmill.session import is_local
 from ticketmill.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -29,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise ConfigurationError(f"Set {SHARED_DIR_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketmill-"))
         return context.getCheckpointDir()
