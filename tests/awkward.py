@@ -70,6 +70,7 @@ WORDS = [
     "asdfgh", "qwrtzp", "error_42", "2024", "café", "ÉCRAN", "日本語", "x²y", "'", "http://x.example/a?b=1", "www.y.test",
     "inhttpside", "http", "😀", "it’s", "a,b", 'say "hi"', "back\\slash", "${path}", "line\nbreak", "cr\r\nlf", "#tag",
 ]
+DICTIONARY = ["my", "the", "refund", "login", "failed", "won't", "hello", "there", "a", "i", "Invoice"]
 ODD_TEXTS = [None, "", " ", WIDE_SPACE + "\n", "12345", "!!!", "my login failed", "MY LOGIN FAILED", "refund zzz"]
 ODD_NUMBERS = [
     None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 0.5, 2.0, 13.5, -2.5, 18.0, 24.005, 2.4999999999, 120.0,
@@ -105,11 +106,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ticket_csv_records": _csv_records(rng),
         "ticket_history": [_history_ticket(rng, number) for number in [-3, 0, 2**60, *range(1, 900, 3)]],
         "kb_cases": [
-            {"case_id": number, "issue_description": _text(rng), "resolution_notes": _text(rng), "embedding": _vector(rng)}
+            {"case_id": number, "issue_description": _text(rng), "resolution_notes": _text(rng)}
+            | {"embedding": _vector(rng)}
             for number in rng.sample(range(-5, 2**34), 90)
         ],
         "complaints": [
-            {"complaint_id": number, "submitted_at": _moment(rng), "complaint_text": _text(rng), "embedding": _vector(rng)}
+            {"complaint_id": number, "submitted_at": _moment(rng), "complaint_text": _text(rng)}
+            | {"embedding": _vector(rng)}
             for number in range(-2, 120)
         ],
         "assistant_replies": [
@@ -127,7 +130,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for number in range(700)
         ],
-        "english_words": [{"word": word} for word in "my the refund login failed won't hello there a i Invoice".split()],
+        "english_words": [{"word": word} for word in DICTIONARY],
         "support_keywords": [{"word": word} for word in ["refund", "login", "password", "Invoice"]],
         "stop_words": [{"word": word} for word in ["my", "the", "There", "it's", ""]],
     }

@@ -54,7 +54,8 @@ def test_a_running_total_splits_the_hot_group(skewed, skewed_rows):
 
 
 def test_a_group_minimum_splits_the_hot_group(skewed, skewed_rows):
-    found = with_group_minimum(skewed, "key", "number", "first").withColumn("task", F.spark_partition_id()).collect()
+    minima = with_group_minimum(skewed, "key", "number", "first", unique_column="number")
+    found = minima.withColumn("task", F.spark_partition_id()).collect()
     firsts = {key: number for key, number, _ in reversed(skewed_rows) if key}
     assert len(found) == ROWS and all(row.first == firsts.get(row.key) for row in found)
     assert largest_task_share(found) < 0.6

@@ -25,7 +25,7 @@ def check(spark):
 
 def test_trim_removes_unicode_white_space_and_nothing_else(check):
     padded = {f"{space}a{space}b{space}": f"a{space}b" for space in text.WHITE_SPACE}
-    unchanged = ["", "a", "~a", "é", "à", "​a​", "\x1fa\x00", None]
+    unchanged = ["", "a", "~a", "é", "à", "\u200ba\u200b", "\x1fa\x00", None]
     check(text.trim("x"), padded | {value: value for value in unchanged} | {"a\xa0": "a", " \t": ""})
 
 

@@ -93,7 +93,8 @@ def test_linear_models_reach_the_minimum_of_plain_gradient_descent(spark, awkwar
 
     fitted = {(row.label, row.feature): row for row in job(spark, awkward_dir).collect()}
     assert len(fitted) == best.size
-    attained, _ = objective(np.array([[fitted[name, word].weight for word in features] for name in classes]), matrix, truth)
+    coefficients = np.array([[fitted[name, word].weight for word in features] for name in classes])
+    attained, _ = objective(coefficients, matrix, truth)
     np.testing.assert_allclose([fitted[name, INTERCEPT].objective for name in classes], attained, rtol=1e-9)
     np.testing.assert_allclose(attained, objective(best, matrix, truth)[0], rtol=1e-4)
 

@@ -36,7 +36,8 @@ def test_each_prompt_is_sent_once_and_failures_are_tried_again(spark, tmp_path):
         return working(prompt)
 
     listed = [(1, "a", ["x"], None), (2, "a", ["x"], None), (3, "b", ["y"], None), (4, "c", [], NO_SOLUTION)]
-    prompts = local_frame(spark, listed, "complaint_id int, prompt string, sources array<string>, fallback_answer string")
+    schema = "complaint_id int, prompt string, sources array<string>, fallback_answer string"
+    prompts = local_frame(spark, listed, schema)
 
     def run(service):
         calls = StoredTable(spark, str(tmp_path / "calls"))

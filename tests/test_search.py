@@ -19,7 +19,7 @@ from ticketmill.sources.tables import local_frame
 
 def usable_vectors(rows, key):
     vectors = {row[key]: np.array(row["embedding"] or [], float) for row in rows}
-    return {name: vector for name, vector in vectors.items() if np.isfinite(vector).sum() == len(vector) == EMBEDDING_SIZE}
+    return {name: row for name, row in vectors.items() if np.isfinite(row).sum() == len(row) == EMBEDDING_SIZE}
 
 
 @pytest.mark.parametrize("member_count", [1, 2, 3, 13, 500])
@@ -51,7 +51,7 @@ def test_the_vote_on_sparse_and_dense_features_is_exact(spark, as_if_large):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_approximate_search_keeps_its_recall(spark, request, tables):
+def test_the_approximate_search_keeps_its_recall(spark, request, as_if_large, tables):
     data_dir, hits = request.getfixturevalue(tables), defaultdict(list)
     asking = [row for row in table_rows(data_dir, "complaints") if (row["complaint_text"] or "").strip()]
     queries, cases = usable_vectors(asking, "complaint_id"), usable_vectors(table_rows(data_dir, "kb_cases"), "case_id")
@@ -82,7 +82,8 @@ def test_own_vectors_lead_a_complaint_to_the_case_that_it_repeats(spark, sample_
 def test_awkward_texts_get_unit_or_zero_vectors_whatever_their_case(spark, awkward_dir):
     texts = {row["complaint_id"]: row["complaint_text"] or "" for row in table_rows(awkward_dir, "complaints")}
     embedded, by_text = retrieval.embed_texts(spark, awkward_dir).collect(), {}
-    assert len(embedded) == len(table_rows(awkward_dir, "kb_cases")) + sum(bool(text.strip()) for text in texts.values())
+    questions = [text for text in texts.values() if text.strip()]
+    assert len(embedded) == len(table_rows(awkward_dir, "kb_cases")) + len(questions)
     for kind, source, vector in embedded:
         assert len(vector) == EMBEDDING_SIZE and round(np.square(vector).sum(), 4) in (0, 1)
         assert kind == "case" or by_text.setdefault(texts[source].lower(), vector) == vector

@@ -23,7 +23,7 @@ from ticketmill.streaming.tickets import clean_rows
         pytest.param(streams.stream_reply_latency, streams_sql.STREAM_REPLY_LATENCY, id="two_tables"),
     ],
 )
-def test_a_stop_just_after_a_commit_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, statement):
+def test_a_stop_after_a_commit_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, statement):
     write_file = files.write_file
 
     def commit_and_stop(session, path, content):

@@ -59,7 +59,9 @@ def test_the_stream_agrees_with_the_batch(spark, mixed_dir, models_dir, triaged)
 
 def test_every_new_ticket_with_a_text_is_scored_and_reported_on(spark, mixed_dir, models_dir):
     scored = triage.score_new_tickets(spark, mixed_dir, models_dir).collect()
-    statement = f"SELECT ticket_id, category, priority FROM ({cleaning_sql.CLEAN_TICKETS}) WHERE issue_description <> ''"
+    statement = f"""
+        SELECT ticket_id, category, priority FROM ({cleaning_sql.CLEAN_TICKETS}) WHERE issue_description <> ''
+    """
     assert_same_rows([row[:3] for row in scored], run_sql(statement, mixed_dir)[1])
     assert all(row.predicted_category and row.predicted_priority for row in scored)
 

@@ -43,7 +43,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         if kind is bool:
             parser.add_argument(flag, action="store_true")
         elif kind in (str, int, float):
-            parser.add_argument(flag, type=kind, required=parameter.default is parameter.empty, default=parameter.default)
+            is_required = parameter.default is parameter.empty
+            parser.add_argument(flag, type=kind, required=is_required, default=parameter.default)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -18,8 +18,8 @@ from ticketmill.schema import KEY
 from ticketmill.sparse import Postings
 from ticketmill.workspace import ship_library
 
-BLOCK_ROWS = 50_000
-MIN_BLOCKS = 8
+BLOCK_ROWS = 250_000
+MIN_BLOCKS = 4
 
 
 class Block(NamedTuple):
@@ -39,7 +39,7 @@ def deal(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) -> DataF
     return rows.repartition(max(min_blocks, math.ceil(row_count / BLOCK_ROWS)), KEY).sortWithinPartitions(KEY)
 
 
-def to_blocks(rows: DataFrame, row_count: int) -> RDD:
+def to_blocks(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) -> RDD:
     """One `Block` per partition, each a random share of rows with `indices`, `values` and `code`."""
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,7 @@ def to_blocks(rows: DataFrame, row_count: int) -> RDD:
             yield Block(number, Postings.from_arrow(batch["indices"], batch["values"]), batch["code"].to_numpy())
 
     ship_library(rows.sparkSession)
-    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count)
+    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count, min_blocks)
     packed = dealt.drop(KEY).mapInArrow(serialize, "layout binary, content binary")
     return packed.rdd.mapPartitionsWithIndex(restore)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.numbers import finite
@@ -24,14 +24,15 @@ def vote(hits: DataFrame, labelled: DataFrame, label: str) -> DataFrame:
         .groupBy(F.col("query_id").alias(KEY))
         .agg(F.sort_array(F.collect_list(F.struct("hit_rank", "member_id", "choice"))).alias("voters"))
     )
-    choices = F.col("voters.choice")
-    winner = F.array_min(
-        F.transform(
-            choices, lambda choice: F.struct(F.size(F.array_remove(choices, choice)).alias("against"), choice.alias("choice"))
-        )
-    )
-    return ballots.withColumn("winner", winner).selectExpr(
-        KEY, "voters.member_id AS neighbour_ids", "winner.choice AS prediction", "size(voters) - winner.against AS votes"
+
+    def standing(choice: Column) -> Column:
+        return F.struct(F.size(F.array_remove("voters.choice", choice)).alias("against"), choice.alias("choice"))
+
+    return ballots.withColumn("winner", F.array_min(F.transform("voters.choice", standing))).selectExpr(
+        KEY,
+        "voters.member_id AS neighbour_ids",
+        "winner.choice AS prediction",
+        "size(voters) - winner.against AS votes",
     )
 
 

@@ -12,7 +12,8 @@ from ticketmill.workspace import checkpoint
 
 
 def _attributable(tickets: DataFrame, *columns: str) -> DataFrame:
-    return tickets.dropna(subset=[EMAIL, CREATED]).select(KEY, F.lower(trim(EMAIL)).alias("customer"), CREATED, *columns)
+    customer = F.lower(trim(EMAIL)).alias("customer")
+    return tickets.dropna(subset=[EMAIL, CREATED]).select(KEY, customer, CREATED, *columns)
 
 
 def earlier_tickets(new_tickets: DataFrame, history: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def id_verdicts(raw: DataFrame) -> DataFrame:
     """For every raw row, whether it is kept or why not, and which row is kept for its id."""
     ids = with_id(raw).select("row_no", F.col(KEY).alias("raw_id"), id_fault().alias("fault"), F.col(ID).alias(KEY))
     copy = F.when(F.col("row_no") == F.col("kept_row_no"), "kept").otherwise("duplicate")
-    return with_group_minimum(ids, KEY, "row_no", "kept_row_no").select(
+    return with_group_minimum(ids, KEY, "row_no", "kept_row_no", unique_column="row_no").select(
         "row_no", F.coalesce("fault", copy).alias("verdict"), KEY, "kept_row_no", "raw_id"
     )
 

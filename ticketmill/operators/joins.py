@@ -32,13 +32,13 @@ def salt(frame: DataFrame, unique_column: str) -> Column:
     return F.pmod(F.xxhash64(unique_column), F.lit(4 * shuffle_partitions(frame)))
 
 
-def with_group_minimum(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
+def with_group_minimum(frame: DataFrame, key: str, column: str, name: str, unique_column: str) -> DataFrame:
     """Give each row the smallest `column` among the rows with its key; null where the key is null.
 
-    `column` must be unique. Its hash salts the key, so the rows of a hot key spread over all
-    partitions and only one subtotal per salt ever meets in a task.
+    The hash of `unique_column` salts the key, so the rows of a hot key spread over all partitions and only
+    one subtotal per salt ever meets in a task.
     """
-    salted = frame.withColumn("_salt", salt(frame, column))
+    salted = frame.withColumn("_salt", salt(frame, unique_column))
     minima = (
         salted.where(F.isnotnull(key))
         .groupBy(key, "_salt")

@@ -1,6 +1,6 @@
 """The junk check: a real complaint is mostly dictionary words, and at least one is about support."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import dictionary_words, has_content
@@ -47,7 +47,8 @@ class JunkCheck:
 
     def verdicts(self, complaints: DataFrame, *keep: str) -> DataFrame:
         """Per `complaint_id`, the columns in `keep` and a `verdict` of empty, junk or ok."""
-        return self.evidence(complaints, *keep).select("complaint_id", *keep, _coarse(F.col("verdict")).alias("verdict"))
+        coarse = "if(verdict IN ('empty', 'ok'), verdict, 'junk') AS verdict"
+        return self.evidence(complaints, *keep).selectExpr("complaint_id", *keep, coarse)
 
     def unknown_words(self, complaints: DataFrame) -> DataFrame:
         """Each word that the dictionary lacks: its uses, the complaints with it, and how many of those pass."""
@@ -66,7 +67,3 @@ class JunkCheck:
                 F.count_if(F.col("verdict") == "ok").alias("accepted_complaints"),
             )
         )
-
-
-def _coarse(verdict: Column) -> Column:
-    return F.when(verdict.isin("empty", "ok"), verdict).otherwise("junk")

@@ -169,9 +169,8 @@ def distinct_estimates(raw: DataFrame) -> DataFrame:
         .select("month", F.inline("fields"))
         .withColumn("period", F.explode(F.array("month", F.lit("all"))))
     )
-    always_listed = local_frame(
-        raw.sparkSession, [(field, "all", 0) for field in TICKET_FIELDS], "column_name string, period string, filled bigint"
-    )
+    zeros = [(field, "all", 0) for field in TICKET_FIELDS]
+    always_listed = local_frame(raw.sparkSession, zeros, "column_name string, period string, filled bigint")
     return (
         monthly.unionByName(always_listed, allowMissingColumns=True)
         .groupBy("column_name", "period")

@@ -87,6 +87,10 @@ def _per_field(metric: str, rule: str, fields) -> str:
     )
 
 
+def _gaps(field: str) -> str:
+    return f"SELECT 'missing_values', '{field}', count(*) FROM tickets_raw WHERE {missing(field)}"
+
+
 def _overall(metric: str, *counted_rules: str) -> str:
     return f"SELECT '{metric}', '*', count(*) FROM violations WHERE rule IN ({quoted(counted_rules)})"
 
@@ -146,9 +150,8 @@ QUALITY_REPORT = f"""
     UNION ALL {_per_field("outliers_clipped", "outlier", NUMBER_FIELDS)}
     UNION ALL {_per_field("invalid_categories", "invalid_category", rules.STANDARDIZED_FIELDS)}
     UNION ALL {_per_field("booleans_standardized", "boolean_recoded", FLAG_FIELDS)}
-""" + each(
-    TICKET_FIELDS, lambda f: f"UNION ALL SELECT 'missing_values', '{f}', count(*) FROM tickets_raw WHERE {missing(f)}", " "
-)
+    UNION ALL {each(TICKET_FIELDS, _gaps, " UNION ALL ")}
+"""
 
 TICKET_ID_VERDICTS = f"""
     WITH {parsed_rows()}, {_VERDICTS} SELECT row_no, verdict, id AS ticket_id, kept_row_no FROM verdicts

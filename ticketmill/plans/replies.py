@@ -37,8 +37,8 @@ def suggest_resolutions_from_text(
     A text in which the embedder knows nothing is near to nothing, so such a complaint gets the fallback answer.
     """
     folder = output_folder(spark, output_dir)
-    is_known = F.exists("embedding", lambda coordinate: coordinate != 0)
-    vectors = store_vectors(spark, data_dir, folder, model).withColumn("embedding", F.when(is_known, F.col("embedding")))
+    unless_zero = F.when(F.exists("embedding", lambda coordinate: coordinate != 0), F.col("embedding"))
+    vectors = store_vectors(spark, data_dir, folder, model).withColumn("embedding", unless_zero)
     cases = vectors.where("kind = 'case'").selectExpr(
         "source_id AS case_id", "text AS page_content", "embedding", "embedding IS NOT NULL AS searchable"
     )

@@ -61,7 +61,8 @@ def as_timestamp(value: str) -> str:
     """A trimmed text as a plausible moment."""
     syntax = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     moment = f"TRY_CAST({value} AS TIMESTAMP)"
-    return f"CASE WHEN regexp_full_match({value}, '{syntax}') AND year({moment}) BETWEEN 1678 AND 2261 THEN {moment} END"
+    is_plausible = f"year({moment}) BETWEEN 1678 AND 2261"
+    return f"CASE WHEN regexp_full_match({value}, '{syntax}') AND {is_plausible} THEN {moment} END"
 
 
 def as_category(value: str, field: str) -> str:

@@ -10,7 +10,7 @@ from ticketmill.plans.retrieval import open_knowledge_index
 from ticketmill.plans.text import open_junk_check
 from ticketmill.plans.triage import open_triage_models
 from ticketmill.schema import EMAIL, KEY, TEXT
-from ticketmill.sources.csv_exports import stream_export_lines
+from ticketmill.sources.csv_exports import watch_folder
 from ticketmill.sources.replay import files_per_batch, replay_table, restore_exports
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table
@@ -18,15 +18,19 @@ from ticketmill.streaming import complaints, tickets
 from ticketmill.workspace import output_folder
 
 
+def ingest_inbox(spark: SparkSession, inbox: str, output_dir: str, batch_files: int = 1000) -> DataFrame:
+    """Ingest the exports that have appeared in a folder since the last run. Refused records stop nothing."""
+    accepted = StoredTable(spark, f"{output_dir}/streamed_records")
+    quarantine = StoredTable(spark, f"{output_dir}/streamed_records_quarantine")
+    tickets.ingest_exports(watch_folder(spark, inbox, batch_files), accepted, quarantine).awaitTermination()
+    return accepted.read()
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the archived exports file by file. Refused files and records go to a quarantine and stop nothing."""
+    """Ingest the archived exports a few files at a time, as if they were arriving in an inbox."""
     folder = output_folder(spark, output_dir)
-    inbox = restore_exports(spark, data_dir, folder, whole_files=True)
-    lines = stream_export_lines(spark, inbox, files_per_batch(spark, inbox, "*.csv"))
-    accepted = StoredTable(spark, f"{folder}/streamed_records")
-    quarantine = StoredTable(spark, f"{folder}/streamed_records_quarantine")
-    tickets.ingest_exports(lines, accepted, quarantine).awaitTermination()
-    return accepted.read()
+    inbox = restore_exports(spark, data_dir, folder)
+    return ingest_inbox(spark, inbox, folder, files_per_batch(spark, inbox, "*.csv/*.txt"))
 
 
 def stream_dedupe_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,6 +116,7 @@ def stream_reply_latency(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 JOBS = (
+    ingest_inbox,
     stream_csv_ingest,
     stream_dedupe_tickets,
     stream_clean_tickets,

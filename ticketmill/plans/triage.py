@@ -65,7 +65,8 @@ def train_triage_models(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def triage_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class scores of the saved models on the export's labelled tickets that are not in the history they learned."""
-    unseen = _scored_export(spark, data_dir, output_dir).join(read_table(spark, data_dir, "ticket_history"), KEY, "anti")
+    history = read_table(spark, data_dir, "ticket_history")
+    unseen = _scored_export(spark, data_dir, output_dir).join(history, KEY, "left_anti")
     return class_report(_per_target(unseen).where("label IS NOT NULL AND prediction IS NOT NULL"), ["target"])
 
 

@@ -41,7 +41,7 @@ class Members:
 
     @cached_property
     def _broadcast(self):
-        return self.spark.sparkContext.broadcast(Points.from_arrow(self.rows.toArrow()))
+        return self.spark.sparkContext.broadcast(self.rows.toArrow())
 
     def match_all(self, queries: DataFrame) -> DataFrame:
         """Hits among all members, which must `fit_in_a_task`."""
@@ -50,8 +50,9 @@ class Members:
         members, measure, k = self._broadcast, self.measure, self.k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            points = Points.from_arrow(members.value)
             for batch in batches:
-                yield from best_hits(pa.table(batch), members.value, measure, k)
+                yield from best_hits(pa.table(batch), points, measure, k)
 
         return queries.repartition(shuffle_partitions(queries), "id").mapInArrow(search, _HITS)
 

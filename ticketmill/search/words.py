@@ -49,7 +49,8 @@ class WordIndex:
         words = self._members.with_cost_to_beat(queries, found).select(
             "id", "to_beat", F.posexplode(F.arrays_zip("indices", "values")).alias("place", "entry")
         )
-        best_possible = F.sqrt(F.sum(F.col("entry.values") ** 2).over(Window.partitionBy("id").orderBy(F.desc("place"))))
+        this_and_commoner = Window.partitionBy("id").orderBy(F.desc("place"))
+        best_possible = F.sqrt(F.sum(F.col("entry.values") ** 2).over(this_and_commoner))
         return checkpoint(
             words.withColumn("needed", best_possible + _TIE_MARGIN >= -F.zeroifnull("to_beat"))
             .where("place > 0 AND needed")

@@ -16,7 +16,9 @@ from ticketmill.functions.csv_syntax import ends_inside_quotes
 from ticketmill.operators.joins import broadcast_if_small
 from ticketmill.workspace import checkpoint
 
+# An export that many tasks have written is a folder of pieces, named like a partition.
 PIECES_COLUMN = "export"
+PIECE_PATTERN = rf"/{PIECES_COLUMN}=([^/]*)\.csv/[^/]*$"
 _BLOCK = ["path", "block"]
 
 
@@ -28,9 +30,8 @@ def pieces_folder(file_name: Column | str) -> Column:
 
 def export_name(path: Column | str) -> Column:
     """The export that a file belongs to: the one its folder of pieces is named for, or else itself."""
-    in_pieces = rf"/{PIECES_COLUMN}=([^/]*)\.csv/[^/]*\z"
     encoded = F.when(
-        F.rlike(path, F.lit(in_pieces)), F.translate(F.regexp_extract(path, in_pieces, 1), "~", "%")
+        F.rlike(path, F.lit(PIECE_PATTERN)), F.translate(F.regexp_extract(path, PIECE_PATTERN, 1), "~", "%")
     ).otherwise(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
     return F.url_decode(encoded)
 

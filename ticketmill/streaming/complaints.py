@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.functions.numbers import seconds_between
 from ticketmill.ml.triage import TriageModels
+from ticketmill.operators.joins import broadcast_if_small, with_group_minimum
 from ticketmill.operators.junk import JunkCheck
 from ticketmill.operators.knowledge import KnowledgeIndex, questions
 from ticketmill.sources.stored import StoredTable
 from ticketmill.streaming.sink import start_stream
-from ticketmill.workspace import cached
+from ticketmill.workspace import cached, checkpoint
 
 _HOUR_COUNTS = ("complaints", "empty_complaints", "junk_complaints")
 
@@ -63,41 +64,37 @@ def attach_cases(complaints: DataFrame, index: KnowledgeIndex, table: StoredTabl
     return start_stream(first_deliveries(questions(complaints).select("complaint_id", "embedding")), table, write)
 
 
-def reply_latency(complaints: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per complaint, the number of replies since its submission, the first of them and the wait for it."""
-    answered = F.when(F.col("received_at") >= F.col("submitted_at"), F.struct("received_at", "reply_id"))
+def reply_latency(events: DataFrame) -> DataFrame:
+    """Per complaint, the number of replies since its submission, the first of them and the wait for it.
+
+    An event is a complaint, with `submitted_at`, or a reply to one, with `reply_id` and `received_at`.
+    """
+    is_reply = F.isnotnull("reply_id")
+    different = events.where(is_reply).union(events.where(~is_reply).distinct())
+    answer = F.when(F.col("received_at") >= F.col("sent_at"), F.struct("received_at", "reply_id"))
     return (
-        complaints.distinct()
-        .join(replies, "complaint_id", "left")
-        .groupBy("complaint_id", "submitted_at")
-        .agg(F.count(answered).alias("replies"), F.min(answered).alias("first"))
-        .withColumns(
-            {
-                "first_reply_id": F.col("first.reply_id"),
-                "wait_seconds": seconds_between("submitted_at", "first.received_at").cast("double"),
-            }
-        )
+        with_group_minimum(different, "complaint_id", "submitted_at", "sent_at", unique_column="reply_id")
+        .where("sent_at IS NOT NULL")
+        .groupBy("complaint_id", F.col("sent_at").alias("submitted_at"))
+        .agg(F.count(answer).alias("replies"), F.min(answer).alias("first"))
+        .withColumn("first_reply_id", F.col("first.reply_id"))
+        .withColumn("wait_seconds", seconds_between("submitted_at", "first.received_at").cast("double"))
         .drop("first")
     )
 
 
-def match_replies(complaints: DataFrame, replies: DataFrame, arrivals: StoredTable, table: StoredTable) -> StreamingQuery:
+def match_replies(complaints: DataFrame, replies: DataFrame, log: StoredTable, table: StoredTable) -> StreamingQuery:
     """Keep the `reply_latency` of every complaint up to date, whichever of it and its replies arrives first.
 
     A stream-stream join would keep all replies to one complaint in one task. Instead, the ids and times of
-    both streams are logged in `arrivals`, and a batch recomputes just the complaints that it mentions.
+    both streams are appended to `log`, and a batch recomputes just the complaints that it mentions.
     """
 
     def write(batch: DataFrame, label: str) -> None:
-        mentioned = arrivals.append(batch, label).select("complaint_id")
+        mentioned = checkpoint(log.append(batch, label).select("complaint_id").distinct())
         lowest, highest = mentioned.agg(F.min("complaint_id"), F.max("complaint_id")).first()
-        known = (
-            arrivals.read()
-            .where(F.col("complaint_id").between(lowest, highest))
-            .join(mentioned.distinct(), "complaint_id", "left_semi")
-        )
-        sent = known.where("reply_id IS NULL").select("complaint_id", "submitted_at")
-        table.upsert(reply_latency(sent, known.where("reply_id IS NOT NULL").drop("submitted_at")), label)
+        in_range = log.read().where(F.col("complaint_id").between(lowest, highest))
+        table.upsert(reply_latency(in_range.join(broadcast_if_small(mentioned), "complaint_id", "left_semi")), label)
 
     events = complaints.select("complaint_id", "submitted_at").unionByName(
         replies.select("complaint_id", "reply_id", "received_at"), allowMissingColumns=True

@@ -23,16 +23,16 @@ from ticketmill.workspace import concurrently
 STATUS_FIELDS = ("status", "priority")
 
 
-def ingest_exports(lines: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> StreamingQuery:
-    """Append the well-formed records of arriving files to one table, and the refused ones to another."""
+def ingest_exports(arrivals: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> StreamingQuery:
+    """For a stream of file paths, append the well-formed records to one table and the refused ones to another."""
 
     def write(batch: DataFrame, label: str) -> None:
-        exports = Exports(batch)
+        exports = Exports.arrived(accepted.spark, [row.path for row in batch.collect()])
         quarantine.append(exports.quarantine(), label)
         accepted.append(exports.accepted().drop("position"), label)
 
-    accepted.create(local_frame(lines.sparkSession, [], ACCEPTED_SCHEMA))
-    return start_stream(lines, accepted, write)
+    accepted.create(local_frame(accepted.spark, [], ACCEPTED_SCHEMA))
+    return start_stream(arrivals, accepted, write)
 
 
 def keep_first_copies(raw: DataFrame, table: StoredTable) -> StreamingQuery:
