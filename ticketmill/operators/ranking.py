@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.operators.joins import shuffle_partitions
 from ticketmill.workspace import checkpoint
 
 
@@ -66,7 +65,8 @@ def with_running_total(
 
     # Only the first and the last group of a range can continue outside it: two rows per partition.
     same_piece = reduce(operator.and_, [F.equal_null(name, f"_carried{name}") for name in piece])
-    joined = ranged.repartitionById(shuffle_partitions(frame), "_range").join(F.broadcast(carried), same_piece, "left")
+    range_per_task = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+    joined = range_per_task.join(F.broadcast(carried), same_piece, "left")
     within = Window.partitionBy(piece)
     earlier_rows = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(

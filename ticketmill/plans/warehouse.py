@@ -170,11 +170,12 @@ def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None =
     batch = target.upsert(with_warehouse_types(cleaned), label=export)
 
     earlier = target.read(before=export).select(KEY, F.lit("updated").alias("action"))
-    actions = batch.select(KEY).join(earlier, KEY, "left").fillna({"action": "inserted"})
+    changed = batch.join(earlier, KEY, "left").fillna({"action": "inserted"})
+    expected = earlier.union(changed.where("action = 'inserted'").select(earlier.columns))
     merged = target.read(through=export)
-    expected = earlier.union(actions.where("action = 'inserted'"))
     require_row_count(*concurrently(spark, partial(count_unique_tickets, merged), expected.count))
-    return merged.join(actions, KEY, "left").fillna({"action": "kept"})
+    kept = target.read(before=export).join(batch, KEY, "left_anti")
+    return changed.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
 JOBS = (
