@@ -3,13 +3,17 @@
 import csv
 import gzip
 import random
+from datetime import datetime
 
 import pytest
 
 from tests.helpers import rows_of
 from ticketmill.cli import JOBS, main
+from ticketmill.plans.exports import import_cases, import_history
+from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.csv_exports import Exports
 from ticketmill.sources.stored import StoredTable
+from ticketmill.sources.tables import read_table
 
 
 def test_records_survive_being_cut_into_blocks_anywhere(spark, tmp_path, settings):
@@ -54,6 +58,23 @@ def test_the_command_writes_a_cleaned_csv_a_quarantine_and_a_report(spark, tmp_p
     (report,) = output.glob("reports/data_quality_report_*.txt")
     assert "33.33%" in report.read_text()
 
+    desk, result = str(tmp_path / "desk"), tmp_path / "result"
+    assert main(["import_history", "--input-path", str(output / "tickets_clean_csv"), "--output-dir", desk]) == 0
+    assert main(["engineer_features", "--data-dir", desk, "--result", str(result), "--format", "csv"]) == 0
+    (features,) = csv.DictReader(next(result.glob("*.csv")).read_text().splitlines())
+    assert (features["ticket_id"], features["high_priority"], len(features)) == ("7", "0", 47)
+
+
+def test_tables_written_by_other_tools_can_be_imported(spark, tmp_path):
+    with open(tmp_path / "tickets.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, TICKET_FIELDS)
+        writer.writeheader()
+        writer.writerow({"ticket_id": 1, "issue_description": 'a, "b"\nc', "ticket_created_date": "2024-02-29"})
+    ticket = import_history(spark, str(tmp_path / "tickets.csv"), str(tmp_path)).first()
+    assert (ticket.ticket_created_date, ticket.customer_segment) == (datetime(2024, 2, 29), None)
+    import_cases(spark, str(tmp_path / "tickets.csv"), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path), "kb_cases")) == [(0, 'a, "b"\nc', None, None)]
+
 
 @pytest.mark.parametrize(
     ("content", "message"), [(None, "does not exist"), ("", "is empty"), ("id,status\n1,Open\n", "ticket_id column")]

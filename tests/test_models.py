@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, run_sql
 from ticketmill.errors import SchemaError
+from ticketmill.ml.blocks import add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.linear import INTERCEPT, LinearSvm, Logistic
@@ -99,14 +100,22 @@ def test_linear_models_reach_the_minimum_of_plain_gradient_descent(spark, awkwar
     np.testing.assert_allclose(attained, objective(best, matrix, truth)[0], rtol=1e-4)
 
 
-def test_boosted_trees_find_an_interaction_whatever_the_layout(spark):
+def test_boosted_trees_find_an_interaction_whatever_the_layout_and_losses(spark, monkeypatch):
+    def add_up_and_lose_the_cache(parts):
+        total = add_up(parts)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached, True)
+        return total
+
     rows = spark.range(1200).selectExpr(
         "id AS ticket_id",
         "array(0, 1) AS indices",
         "array(double(id % 7 - 3), double(id % 5 + 1)) AS values",
         "CASE WHEN id % 7 = 6 THEN 'c' WHEN (id % 7 < 2) = (id % 5 < 2) THEN 'a' ELSE 'b' END AS label",
     )
-    first, second = (Classifier.fit(BoostedTrees(10, 0.3), frame, "label") for frame in (rows, rows.repartition(3)))
+    first = Classifier.fit(BoostedTrees(10, 0.3), rows, "label")
+    monkeypatch.setattr("ticketmill.ml.boosting.add_up", add_up_and_lose_the_cache)
+    second = Classifier.fit(BoostedTrees(10, 0.3), rows.repartition(3), "label")
     assert first.predict(rows).where("prediction != label").isEmpty()
     assert rows_of(first.model.to_frame(spark)) == rows_of(second.model.to_frame(spark))
 

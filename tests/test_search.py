@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_matches_sql, rows_of, table_rows
+from ticketmill import sparse
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.embedding import ModelEmbedder, TextEmbedder
 from ticketmill.ml.voting import NeighbourVote
@@ -35,6 +36,21 @@ def test_a_task_finds_the_exact_neighbours_at_any_magnitude(member_count, scale,
     assert hits["member_id"].to_pylist() == np.concatenate(expected).tolist()
 
 
+def test_sparse_products_equal_dense_ones_in_steps_of_any_size(monkeypatch):
+    def postings(matrix):
+        return sparse.Postings.from_arrow(
+            pa.array([np.flatnonzero(row) for row in matrix]), pa.array([row[row != 0] for row in matrix])
+        )
+
+    monkeypatch.setattr(sparse, "STEP_CELLS", 900)
+    monkeypatch.setattr(sparse, "_PAIRS_PER_STEP", 7)
+    rng = np.random.default_rng(4)
+    left, right = (rng.normal(size=(rows, 80)) * (rng.random((rows, 80)) < 1 / np.arange(2, 82)) for rows in (70, 200))
+    np.testing.assert_allclose(postings(left).dot(postings(right)), left @ right.T, atol=1e-12)
+    np.testing.assert_allclose(postings(right).gram(np.arange(80)), right.T @ right, atol=1e-12)
+    assert not postings(left * 0).dot(postings(right)).any()
+
+
 def test_the_vote_on_sparse_and_dense_features_is_exact(spark, as_if_large):
     rng = np.random.default_rng(2)
     matrix = np.column_stack([rng.choice([0, 0, 0.5, 1], (150, 6)), rng.integers(0, 9, (150, 2))])

@@ -25,6 +25,7 @@ from ticketmill.plans import (
     warehouse,
 )
 from ticketmill.session import build_session
+from ticketmill.sources.csv_tables import CSV_DIALECT
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         _add_options(command, job)
-        command.add_argument("--result", help="write the returned rows to this new Parquet folder, not to the screen")
+        command.add_argument("--result", help="write the returned rows to this new folder, not to the screen")
+        command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="of the result")
         command.add_argument("--master", help="the Spark master, when not run through spark-submit")
     return parser
 
@@ -62,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    job, result_path, result_format = JOBS[options.pop("job")], options.pop("result"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
@@ -72,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 1
     if result_path:
-        result.write.parquet(result_path)
+        result.write.save(result_path, result_format, **(CSV_DIALECT if result_format == "csv" else {}))
     else:
         result.show()
     return 0

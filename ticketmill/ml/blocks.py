@@ -30,16 +30,17 @@ class Block(NamedTuple):
     codes: np.ndarray
 
 
-def deal(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) -> DataFrame:
-    """One partition per block of rows.
+def deal(rows: DataFrame, row_count: int) -> DataFrame:
+    """One partition per block of rows. Blocks grow in number and size together, until they are full.
 
     Rows are dealt by the hash of their id and sorted, so blocks are even however skewed the labels are,
     and are the same on any cluster and after any recomputation.
     """
-    return rows.repartition(max(min_blocks, math.ceil(row_count / BLOCK_ROWS)), KEY).sortWithinPartitions(KEY)
+    block_count = math.ceil(max(MIN_BLOCKS, math.sqrt(row_count) / 32, row_count / BLOCK_ROWS))
+    return rows.repartition(block_count, KEY).sortWithinPartitions(KEY)
 
 
-def to_blocks(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) -> RDD:
+def to_blocks(rows: DataFrame, row_count: int) -> RDD:
     """One `Block` per partition, each a random share of rows with `indices`, `values` and `code`."""
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +55,7 @@ def to_blocks(rows: DataFrame, row_count: int, min_blocks: int = MIN_BLOCKS) ->
             yield Block(number, Postings.from_arrow(batch["indices"], batch["values"]), batch["code"].to_numpy())
 
     ship_library(rows.sparkSession)
-    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count, min_blocks)
+    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count)
     packed = dealt.drop(KEY).mapInArrow(serialize, "layout binary, content binary")
     return packed.rdd.mapPartitionsWithIndex(restore)
 

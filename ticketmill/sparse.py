@@ -4,6 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The most numbers that one step holds in a matrix.
+STEP_CELLS = 4_000_000
+_PAIRS_PER_STEP = 65_536
+# A feature that this share of all pairs has in common is cheaper to multiply densely.
+_COMMON_SHARE = 0.005
+
 
 class Postings(NamedTuple):
     """The entries of `row_count` sparse rows, ordered by feature and then by value."""
@@ -53,20 +59,42 @@ class Postings(NamedTuple):
         """The sum of the rows, each multiplied by its own factor."""
         return np.bincount(self.features, self.values * per_row[self.rows], width)
 
-    def gram(self, features: np.ndarray, slab_rows: int = 8192) -> np.ndarray:
+    def columns(self, features: np.ndarray) -> np.ndarray:
+        """A dense matrix with one line per given feature, holding its value in every row."""
+        matrix = np.zeros((len(features), self.row_count))
+        for column, span in zip(matrix, self.spans(features), strict=True):
+            column[self.rows[span]] = self.values[span]
+        return matrix
+
+    def gram(self, features: np.ndarray) -> np.ndarray:
         """The dot products between some features' columns, made dense a slab of rows at a time."""
-        products = np.zeros((len(features), len(features)))
+        products, slab_rows = np.zeros((len(features), len(features))), STEP_CELLS // len(features)
         for first in range(0, self.row_count, slab_rows):
-            part = self.where((self.rows >= first) & (self.rows < first + slab_rows))
-            columns = np.zeros((len(features), min(slab_rows, self.row_count - first)))
-            for column, span in zip(columns, part.spans(features), strict=True):
-                column[part.rows[span] - first] = part.values[span]
+            slab = self.where((self.rows >= first) & (self.rows < first + slab_rows))
+            slab = slab._replace(row_count=min(slab_rows, self.row_count - first), rows=slab.rows - first)
+            columns = slab.columns(features)
             products += columns @ columns.T
         return products
 
     def dot(self, other: "Postings") -> np.ndarray:
-        """The dot products of these rows with those of `other`, visiting only the features they share."""
-        products = np.zeros((self.row_count, other.row_count))
-        for row, value, span in zip(self.rows.tolist(), self.values.tolist(), other.spans(self.features), strict=True):
-            products[row][other.rows[span]] += value * other.values[span]
+        """The dot products of these rows with those of `other`.
+
+        Features that many pairs share go through a matrix product. The others visit only the pairs that have them.
+        """
+        features, counts = np.unique(self.features, return_counts=True)
+        starts = np.searchsorted(other.features, features)
+        partners = np.searchsorted(other.features, features, "right") - starts
+        is_common = counts * partners > _COMMON_SHARE * self.row_count * other.row_count
+        common, step = features[is_common], max(1, STEP_CELLS // max(self.row_count, other.row_count))
+        products = self.columns(common[:step]).T @ other.columns(common[:step])
+        for first in range(step, len(common), step):
+            products += self.columns(common[first : first + step]).T @ other.columns(common[first : first + step])
+
+        starts, partners = np.repeat(starts, counts), np.repeat(partners * ~is_common, counts)
+        cuts = np.flatnonzero(np.diff(partners.cumsum() // _PAIRS_PER_STEP)) + 1
+        for entries in np.split(np.arange(len(partners)), cuts):
+            sizes = partners[entries]
+            theirs = np.arange(sizes.sum()) + np.repeat(starts[entries] + sizes - sizes.cumsum(), sizes)
+            cells = np.repeat(self.rows[entries] * np.int64(other.row_count), sizes) + other.rows[theirs]
+            np.add.at(products.reshape(-1), cells, np.repeat(self.values[entries], sizes) * other.values[theirs])
         return products
