@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import table_rows
+from tests.helpers import AS_IF_LARGE, changed_settings, table_rows
 from ticketmill.session import LOCAL_DEFAULTS, build_session
 
 JAVA_OPTIONS = "spark.driver.extraJavaOptions"
@@ -30,32 +31,13 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(changes):
-        for key, value in changes.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(changed_settings(spark, changes))
 
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan small inputs like large ones: many partitions, and nothing small enough to broadcast."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.ticketmill.broadcast.maxBytes": "0",
-            "spark.ticketmill.search.tileRows": "16",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,37 @@
-"""Running a job's SQL statement and comparing results."""
+"""Session settings for a test, running a job's SQL statement, and comparing results."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
 
 from tests.awkward import SCHEMAS
 
+# Small inputs are planned like large ones: many partitions, and nothing small enough to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.ticketmill.broadcast.maxBytes": "0",
+    "spark.ticketmill.search.tileRows": "16",
+}
+
+
+@contextmanager
+def changed_settings(spark, changes):
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def table_rows(data_dir, name):
     """The rows of a table as dictionaries, read without Spark."""

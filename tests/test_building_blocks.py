@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows
 from ticketmill.errors import ConfigurationError
 from ticketmill.operators.joins import BROADCAST_SETTING, broadcast_if_small, with_group_minimum
 from ticketmill.operators.quantiles import exact_quantiles
-from ticketmill.operators.ranking import with_running_total
+from ticketmill.operators.ranking import top_rows, with_running_total
 from ticketmill.plans import cleaning
 from ticketmill.sources.tables import local_frame
 from ticketmill.workspace import shared_dir
@@ -61,6 +61,12 @@ def test_a_group_minimum_splits_the_hot_group(skewed, skewed_rows):
     assert largest_task_share(found) < 0.6
 
 
+def test_top_rows_are_the_same_when_merged_in_two_steps(skewed, skewed_rows, monkeypatch):
+    monkeypatch.setattr("ticketmill.operators.ranking.MERGE_WIDTH", 2)
+    found = top_rows(skewed.repartition("number"), [F.desc("value"), "number"], 100).collect()
+    assert found == sorted(skewed_rows, key=lambda row: (-row[2], row[1]))[:100]
+
+
 def test_quantiles_equal_those_of_the_sorted_values(skewed, skewed_rows):
     probabilities = {"lowest": 0.0, "q1": 0.25, "p99": 0.99, "highest": 1.0}
     expected = []

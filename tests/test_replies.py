@@ -41,7 +41,7 @@ def test_each_prompt_is_sent_once_and_failures_are_tried_again(spark, tmp_path):
 
     def run(service):
         calls = StoredTable(spark, str(tmp_path / "calls"))
-        answered = Dispatcher(service, first_pause_seconds=0).answer(prompts, calls)
+        answered = Dispatcher(service, tasks=2, first_pause_seconds=0).answer(prompts, calls)
         return rows_of(answered.select("complaint_id", "answer", "error"))
 
     assert run(failing) == [(1, "A", None), (2, "A", None), (3, None, "TimeoutError: too slow"), (4, NO_SOLUTION, None)]

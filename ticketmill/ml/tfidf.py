@@ -13,8 +13,9 @@ from ticketmill.errors import InputError
 from ticketmill.functions.literals import array_literal
 from ticketmill.functions.text import normalized_tokens, tokens, with_adjacent_pairs, without_words
 from ticketmill.ml.vectors import count_vectors
-from ticketmill.operators.ranking import top_per_key
+from ticketmill.operators.ranking import top_per_key, top_rows
 from ticketmill.sources.tables import local_frame
+from ticketmill.workspace import concurrently
 
 MAX_STOP_WORDS = 20_000
 VOCABULARY_SCHEMA = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
@@ -75,16 +76,11 @@ class TermWeights:
             .select(F.size("different").alias("boundary"), "different", "terms")
             .select("boundary", F.posexplode(F.concat("different", "terms")).alias("place", "term"))
         )
-        commonest = (
-            occurrences.groupBy("term")
-            .agg(
-                F.expr("count_if(place < boundary) AS doc_count"), F.expr("count_if(place >= boundary) AS total_count")
-            )
-            .where(F.col("doc_count") >= min_documents)
-            .orderBy(F.desc("total_count"), "term")
-            .take(max_terms)
+        counts = occurrences.groupBy("term").agg(
+            F.expr("count_if(place < boundary) AS doc_count"), F.expr("count_if(place >= boundary) AS total_count")
         )
-        size = documents.count()
+        kept = top_rows(counts.where(F.col("doc_count") >= min_documents), [F.desc("total_count"), "term"], max_terms)
+        commonest, size = concurrently(documents.sparkSession, kept.collect, documents.count)
         vocabulary = [
             Term(term, index, doc_count, total_count, math.log((1 + size) / (1 + doc_count)) + 1)
             for index, (term, doc_count, total_count) in enumerate(sorted(commonest))

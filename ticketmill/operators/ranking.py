@@ -7,8 +7,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.operators.joins import shuffle_partitions
 from ticketmill.workspace import checkpoint
 
+MERGE_WIDTH = 64
+
+
+def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of a shuffled frame, for counts in the thousands.
+
+    A plain sort and limit sends `count` rows from every partition to one place. Where there are many
+    partitions, their leading rows are first merged into a few.
+    """
+    if shuffle_partitions(frame) > MERGE_WIDTH:
+        place_in_partition = F.monotonically_increasing_id() % 2**33
+        frame = frame.sortWithinPartitions(*order).where(place_in_partition < count).repartition(MERGE_WIDTH)
+    return frame.orderBy(*order).limit(count)
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str

@@ -56,7 +56,11 @@ def _configured_service(spark: SparkSession) -> TextService:
 
 
 def generate_replies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: TextService | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: TextService | None = None,
+    sending_tasks: int | None = None,
 ) -> DataFrame:
     """Ask the text service for a reply to each complaint, and store it with its sources.
 
@@ -66,7 +70,7 @@ def generate_replies(
     """
     folder = output_folder(spark, output_dir)
     prompts = suggest_resolutions(spark, data_dir, folder)
-    dispatcher = Dispatcher(service or _configured_service(spark))
+    dispatcher = Dispatcher(service or _configured_service(spark), sending_tasks)
     replies = dispatcher.answer(prompts, StoredTable(spark, f"{folder}/service_calls"))
     return write_table(replies, folder, "suggested_replies")
 

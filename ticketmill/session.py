@@ -42,7 +42,11 @@ def is_local(master: str) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the preferred runtime settings that the session leaves unset."""
-    for key, value in SQL_DEFAULTS.items():
+    context, defaults = spark.sparkContext, dict(SQL_DEFAULTS)
+    if is_local(context.master):
+        # Stateful streams never merge partitions, and Spark's 200 would each keep a state store.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

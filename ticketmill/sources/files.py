@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,19 +28,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return file_system.globStatus(location) or ()
-
-
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths below a folder match a pattern."""
-    return len(_matches(spark, folder, pattern))
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """Fetch an array in one call; iterating over it would take one call to the JVM per element."""
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern, in name order."""
-    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    found = file_system.globStatus(location)
+    return sorted(_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))) if found else []
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, but fast for very many files."""
+    return _texts(frame.sparkSession, frame._jdf.inputFiles())
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:

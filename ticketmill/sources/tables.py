@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
     """Prepare for costly work per row: deal a table out over all cores if it has too few files to occupy them."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_column) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores, unique_column) if len(files.input_files(table)) < cores else table
 
 
 def read_complaints(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -57,7 +57,10 @@ class Postings(NamedTuple):
 
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         """The sum of the rows, each multiplied by its own factor."""
-        return np.bincount(self.features, self.values * per_row[self.rows], width)
+        bounds = np.searchsorted(self.features, np.arange(width + 1))
+        sums, is_used = np.zeros(width), np.diff(bounds) > 0
+        sums[is_used] = np.add.reduceat(self.values * per_row.take(self.rows), bounds[:-1][is_used])
+        return sums
 
     def columns(self, features: np.ndarray) -> np.ndarray:
         """A dense matrix with one line per given feature, holding its value in every row."""
