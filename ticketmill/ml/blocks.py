@@ -30,14 +30,13 @@ class Block(NamedTuple):
     codes: np.ndarray
 
 
-def deal(rows: DataFrame, row_count: int) -> DataFrame:
-    """One partition per block of rows. Blocks grow in number and size together, until they are full.
+def deal(rows: DataFrame, row_count: int, block_rows: float = BLOCK_ROWS) -> DataFrame:
+    """One partition per block of rows.
 
     Rows are dealt by the hash of their id and sorted, so blocks are even however skewed the labels are,
     and are the same on any cluster and after any recomputation.
     """
-    block_count = math.ceil(max(MIN_BLOCKS, math.sqrt(row_count) / 32, row_count / BLOCK_ROWS))
-    return rows.repartition(block_count, KEY).sortWithinPartitions(KEY)
+    return rows.repartition(max(MIN_BLOCKS, math.ceil(row_count / block_rows)), KEY).sortWithinPartitions(KEY)
 
 
 def to_blocks(rows: DataFrame, row_count: int) -> RDD:
@@ -55,7 +54,8 @@ def to_blocks(rows: DataFrame, row_count: int) -> RDD:
             yield Block(number, Postings.from_arrow(batch["indices"], batch["values"]), batch["code"].to_numpy())
 
     ship_library(rows.sparkSession)
-    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count)
+    # Until they are full, blocks grow in number as fast as in size.
+    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count, min(BLOCK_ROWS, 32 * math.sqrt(row_count)))
     packed = dealt.drop(KEY).mapInArrow(serialize, "layout binary, content binary")
     return packed.rdd.mapPartitionsWithIndex(restore)
 

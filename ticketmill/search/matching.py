@@ -19,6 +19,8 @@ from ticketmill.workspace import checkpoint, ship_library
 
 TILE_SETTING = "spark.ticketmill.search.tileRows"
 DEFAULT_TILE_ROWS = 32_768
+# Every slice of probes needs its own copy of the members, which fewer probes would not repay.
+_MIN_SLICE_ROWS = 2048
 _HITS = "query_id bigint, member_id bigint, cost double, score double"
 
 
@@ -58,12 +60,7 @@ class Members:
 
     def match_cells(self, probes: DataFrame, placed: DataFrame) -> DataFrame:
         """Hits between `probes` and `placed` members that have the same `cell`. Both are evaluated twice."""
-        measure, k = self.measure, self.k
-
-        def slices(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
-
-        grid = broadcast_if_small(checkpoint(slices(probes, "across").join(slices(placed, "down"), "cell")))
+        measure, k, grid = self.measure, self.k, self._grid(probes, placed)
 
         def tiled(side: DataFrame, own: str, other: str):
             """Each row goes to one slice of its own side, and meets every slice of the other."""
@@ -81,6 +78,18 @@ class Members:
 
         return tiled(probes, "across", "down").cogroup(tiled(placed, "down", "across")).applyInArrow(search, _HITS)
 
+    def _grid(self, probes: DataFrame, placed: DataFrame) -> DataFrame:
+        """Per cell, into how many slices its probes (`across`) and its members (`down`) are cut.
+
+        Slices of probes are smaller than a tile allows where that keeps a popular cell from holding up the rest.
+        """
+        asking = probes.groupBy("cell").count()
+        fair_share = F.greatest(F.sum("count") / (4 * shuffle_partitions(probes)), F.lit(_MIN_SLICE_ROWS))
+        slice_rows = asking.agg(F.least(fair_share, F.lit(self.tile_rows))).scalar()
+        across = asking.select("cell", F.ceil(F.col("count") / slice_rows).alias("across"))
+        down = placed.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias("down"))
+        return broadcast_if_small(checkpoint(across.join(down, "cell")))
+
     def ranked(self, hits: DataFrame) -> DataFrame:
         """Each query's k best of the hits from several tasks, with their `hit_rank`."""
         return top_per_key(hits, ["query_id"], ["cost", "member_id"], self.k, "hit_rank")
