@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import rows_of
 from ticketmill.cli import JOBS, main
-from ticketmill.plans.exports import import_cases, import_history
+from ticketmill.plans.exports import import_cases, import_exports, import_history
 from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.csv_exports import Exports
 from ticketmill.sources.stored import StoredTable
@@ -40,6 +40,14 @@ def test_files_are_found_by_pattern_and_may_be_empty_compressed_or_garbled(spark
     assert rows_of(exports.quarantine()) == [("packed.csv.gz", "3,caf\N{REPLACEMENT CHARACTER}", "bad_encoding")]
 
 
+def test_imported_exports_are_numbered_in_file_order(spark, tmp_path, as_if_large):
+    for name, ids in (("b.csv", range(40, 0, -1)), ("a.csv", range(80, 40, -1))):
+        (tmp_path / name).write_text("\n".join(["ticket_id", *map(str, ids)]))
+    import_exports(spark, str(tmp_path), str(tmp_path / "desk"))
+    raw = read_table(spark, str(tmp_path / "desk"), "tickets_raw").orderBy("row_no")
+    assert [int(row.ticket_id) for row in raw.collect()] == list(range(80, 0, -1))
+
+
 def clean(input_path, output_dir):
     return main(["clean_folder", "--input-path", str(input_path), "--output-dir", str(output_dir)])
 

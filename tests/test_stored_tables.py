@@ -45,8 +45,8 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, table, rows, mo
     settings({"spark.ticketmill.table.ticket_history": table.path})
     assert rows_of(read_table(spark, "elsewhere", "ticket_history")) == expected
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 1)
-    table.compact_if_fragmented()
-    assert rows_of(table.all_versions()) == expected
+    table.upsert(rows((4, "c")))
+    assert rows_of(table.all_versions()) == [*expected, (4, "c")]
 
 
 def test_absent_and_damaged_tables_are_named(spark, table, tmp_path):

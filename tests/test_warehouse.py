@@ -9,6 +9,7 @@ from ticketmill.plans import evaluation, evaluation_sql, warehouse, warehouse_sq
 from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table
+from ticketmill.sources.warehouse import open_warehouse
 
 
 def test_bad_loads_are_refused_before_anything_is_written(spark, awkward_dir, tmp_path):
@@ -24,7 +25,6 @@ def test_bad_loads_are_refused_before_anything_is_written(spark, awkward_dir, tm
     ("job", "statement"),
     [
         pytest.param(warehouse.append_new_tickets, warehouse_sql.APPEND_NEW_TICKETS, id="append"),
-        pytest.param(warehouse.upsert_tickets, warehouse_sql.UPSERT_TICKETS, id="upsert"),
         pytest.param(evaluation.record_run_metrics, evaluation_sql.RECORD_RUN_METRICS, id="metrics"),
     ],
 )
@@ -33,6 +33,15 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job, stateme
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
 
 
+def test_an_export_can_be_merged_twice_and_again_after_a_reload(spark, awkward_dir, tmp_path):
+    first, second = (warehouse.upsert_tickets(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert_same_rows(second.collect(), first.replace("inserted", "updated", "action").collect())
+    warehouse.load_warehouse(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(warehouse.upsert_tickets(spark, awkward_dir, str(tmp_path)).collect(), first.collect())
+    statement = f"SELECT * EXCLUDE (action) FROM ({warehouse_sql.UPSERT_TICKETS})"
+    assert_matches_sql(open_warehouse(spark, str(tmp_path)).read(), statement, awkward_dir)
+
+
 def test_a_database_can_be_loaded_and_inspected(spark, sample_dir, settings):
     # Derby is a library inside Spark's own process here; nothing listens on a port.
     url = "jdbc:derby:memory:desk;create=true"

@@ -74,5 +74,6 @@ def without_words(column: str, unwanted: Sequence[str]) -> Column:
 
 def with_adjacent_pairs(column: str) -> Column:
     """An array of words, followed by each pair of neighbours joined by a space."""
-    seconds = f"slice(`{column}`, 2, size(`{column}`))"
-    return F.expr(f"concat(`{column}`, transform({seconds}, (word, place) -> concat(`{column}`[place], ' ', word)))")
+    pair_count = F.greatest(F.size(column) - 1, F.lit(0))
+    firsts, seconds = F.slice(column, 1, pair_count), F.slice(column, 2, pair_count)
+    return F.concat(column, F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second)))

@@ -30,7 +30,7 @@ def normalize_issue_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def junk_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each complaint as empty, without words, gibberish, off topic or ok, with the evidence."""
+    """Mark each complaint as empty, without words, gibberish, off topic or ok, with the evidence."""
     evidence = open_junk_check(spark, data_dir).evidence(read_complaints(spark, data_dir, "complaint_text"))
     return evidence.select("complaint_id", "word_count", "unknown_count", "known_ratio", "has_keyword", "verdict")
 

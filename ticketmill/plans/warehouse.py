@@ -21,7 +21,7 @@ from ticketmill.operators.profiling import table_inventory
 from ticketmill.plans.cleaning import clean_tickets
 from ticketmill.schema import CREATED, KEY, TICKET_FIELDS
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import read_table, table_version, write_table
+from ticketmill.sources.tables import read_table, write_table
 from ticketmill.sources.warehouse import DatabaseTable, open_warehouse
 from ticketmill.workspace import concurrently, output_folder
 
@@ -155,7 +155,7 @@ def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the cleaned export into the warehouse table by id, writing only the export's rows.
 
     A warehouse that does not exist yet is loaded from the history first. Returns the merged table, with
-    an `action` of inserted, updated or kept. An export that is already merged is not written again.
+    an `action` of inserted, updated or kept. Merging the same export again changes no ticket.
     """
     target = open_warehouse(spark, output_folder(spark, output_dir))
     if isinstance(target, DatabaseTable):
@@ -166,16 +166,14 @@ def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None =
             target.replace(with_warehouse_types(read_table(spark, data_dir, "ticket_history")))
 
     cleaned, _ = concurrently(spark, partial(_cleaned_export, spark, data_dir), load_if_absent)
-    export = table_version(spark, data_dir, "tickets_raw")
-    batch = target.upsert(with_warehouse_types(cleaned), label=export)
-
-    earlier = target.read(before=export).select(KEY, F.lit("updated").alias("action"))
-    changed = batch.join(earlier, KEY, "left").fillna({"action": "inserted"})
-    expected = earlier.union(changed.where("action = 'inserted'").select(earlier.columns))
-    merged = target.read(through=export)
-    require_row_count(*concurrently(spark, partial(count_unique_tickets, merged), expected.count))
-    kept = target.read(before=export).join(batch, KEY, "left_anti")
-    return changed.unionByName(kept.withColumn("action", F.lit("kept")))
+    before = target.read()
+    batch = target.upsert(with_warehouse_types(cleaned))
+
+    expected = before.select(KEY).union(batch.select(KEY)).distinct()
+    require_row_count(*concurrently(spark, partial(count_unique_tickets, target.read()), expected.count))
+    changed = batch.join(before.select(KEY, F.lit("updated").alias("action")), KEY, "left")
+    kept = before.join(batch, KEY, "left_anti").withColumn("action", F.lit("kept"))
+    return changed.fillna({"action": "inserted"}).unionByName(kept)
 
 
 JOBS = (

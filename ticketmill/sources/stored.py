@@ -68,16 +68,11 @@ def _write_parquet(rows: DataFrame, folder: str) -> None:
     (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(folder)
 
 
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The commits that make up a table: its last replacement and everything since."""
-    start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
-    return [commit for commit in commits if commit.number >= start]
-
-
 class StoredTable:
     """A Parquet table that can be replaced, appended to and, given a `key`, upserted into.
 
-    Every write costs only as much as its own rows. Upserts take effect when the table is read.
+    A write costs only as much as its own rows. Upserts take effect when the table is read, until so many are
+    pending that the table is compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -113,32 +108,21 @@ class StoredTable:
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, one per key, in place of any stored row with their key, and return them as stored."""
         self._require_key()
+        if self.exists() and len(self._live_commits()) >= MAX_PENDING_UPSERTS:
+            self.compact()
         return self._write(rows, UPSERT, label)
 
     def compact(self) -> None:
-        """Fold all commits into one, which makes a table cheap to read again after many upserts."""
+        """Fold all commits into one, which makes the table cheap to read again."""
         self.replace(self.read())
 
-    def compact_if_fragmented(self) -> None:
-        """Compact once reading the table means merging many upserts."""
-        if sum(commit.kind == UPSERT for commit in _live(list_commits(self.spark, self.path))) > MAX_PENDING_UPSERTS:
-            self.compact()
-
     def all_versions(self) -> DataFrame:
         """The current rows and those that upserts have superseded. Unlike `read`, this never needs a shuffle."""
-        return self._scan([commit.folder for commit in _live(list_commits(self.spark, self.path))])
+        return self._scan([commit.folder for commit in self._live_commits()])
 
-    def read(self, before: str | None = None, through: str | None = None) -> DataFrame:
-        """The current rows, or the rows just `before` or just after (`through`) some labelled work was stored."""
-        commits = list_commits(self.spark, self.path)
-        labels = [commit.label for commit in commits]
-        if before in labels:
-            commits = commits[: labels.index(before)]
-        elif through in labels:
-            commits = commits[: labels.index(through) + 1]
-        if not commits:
-            raise InputError(f"No table has been stored at {self.path}")
-        live = _live(commits)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned frame."""
+        live = self._live_commits()
         inserted = [commit.folder for commit in live if commit.kind != UPSERT]
         upserted = [commit.folder for commit in live if commit.kind == UPSERT]
         if not upserted:
@@ -153,6 +137,14 @@ class StoredTable:
             return latest
         return latest.unionByName(self._scan(inserted).join(changes.select(self.key), self.key, "left_anti"))
 
+    def _live_commits(self) -> list[Commit]:
+        """The last replacement and everything since."""
+        commits = list_commits(self.spark, self.path)
+        if not commits:
+            raise InputError(f"No table has been stored at {self.path}")
+        start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
     def _require_key(self) -> None:
         if not self.key:
             raise InputError(f"Upserts need a key, but the table at {self.path} was opened without one")

@@ -27,7 +27,6 @@ def start_stream(rows: DataFrame, table: StoredTable, write: BatchWriter, mode:
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, label)
-            table.compact_if_fragmented()
 
     interval = rows.sparkSession.conf.get(INTERVAL_SETTING, None)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")

@@ -122,7 +122,6 @@ def clean_rows(
             f"{rows_read - valid_ids}L AS rows_quarantined",
             "count(*) AS rows_retained",
         )
-        tickets.compact_if_fragmented()
         progress.append(counts, label)
 
     return start_stream(with_id(raw), progress, write)
