@@ -48,7 +48,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return write_tables(tmp_path_factory.mktemp("awkward") / "a b+c", **awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from ticketmill.ml.embedding import ModelEmbedder
 from ticketmill.operators import answers
 from ticketmill.operators.answers import Dispatcher, HttpService, TextService, quote_nearest_resolution
 from ticketmill.operators.knowledge import KnowledgeIndex
-from ticketmill.plans.retrieval import open_knowledge_index, read_questions, store_vectors
+from ticketmill.plans.retrieval import read_questions, store_vectors, stored_index_entries
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table, write_table
 from ticketmill.workspace import output_folder
@@ -21,12 +21,19 @@ SERVICE_TOKEN_SETTING = "spark.ticketmill.textService.token"
 
 
 def suggest_resolutions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_distance: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: float | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
-    """Write a prompt for each complaint, with its three nearest cases from the stored index as context."""
+    """Write a prompt for each complaint, with its three nearest cases from the stored index as context.
+
+    Cases beyond the squared distance `max_distance` are left out. A `recall` makes the search approximate.
+    """
     folder = output_folder(spark, output_dir)
-    prompts = open_knowledge_index(spark, data_dir, folder).prompts(read_questions(spark, data_dir), max_distance)
-    return write_table(prompts, folder, "prompts")
+    index = KnowledgeIndex(stored_index_entries(spark, data_dir, folder), recall)
+    return write_table(index.prompts(read_questions(spark, data_dir), max_distance), folder, "prompts")
 
 
 def suggest_resolutions_from_text(
@@ -61,6 +68,7 @@ def generate_replies(
     output_dir: str | None = None,
     service: TextService | None = None,
     sending_tasks: int | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Ask the text service for a reply to each complaint, and store it with its sources.
 
@@ -69,7 +77,7 @@ def generate_replies(
     on the next run.
     """
     folder = output_folder(spark, output_dir)
-    prompts = suggest_resolutions(spark, data_dir, folder)
+    prompts = suggest_resolutions(spark, data_dir, folder, recall=recall)
     dispatcher = Dispatcher(service or _configured_service(spark), sending_tasks)
     replies = dispatcher.answer(prompts, StoredTable(spark, f"{folder}/service_calls"))
     return write_table(replies, folder, "suggested_replies")
@@ -83,7 +91,7 @@ def unwrap_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each customer is shown: the service's latest usable answer, with the cases that it was given."""
-    index = open_knowledge_index(spark, data_dir, output_folder(spark, output_dir))
+    index = KnowledgeIndex(stored_index_entries(spark, data_dir, output_folder(spark, output_dir)))
     latest = answers.latest_answers(read_table(spark, data_dir, "assistant_replies"))
     return (
         index.with_sources(read_questions(spark, data_dir))

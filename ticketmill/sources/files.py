@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,12 @@ def input_files(frame: DataFrame) -> list[str]:
     return _texts(frame.sparkSession, frame._jdf.inputFiles())
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of the `input_files`."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

@@ -17,6 +17,7 @@ from ticketmill.sources.stored import StoredTable
 from ticketmill.workspace import application_dir, output_folder
 
 TABLE_SETTING_PREFIX = "spark.ticketmill.table."
+_SPLIT_BYTES = 128 << 20
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -52,9 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
-    """Prepare for costly work per row: deal a table out over all cores if it has too few files to occupy them."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_column) if len(files.input_files(table)) < cores else table
+    """Prepare for costly work per row: deal a table out over all cores if its scan would leave most of them idle."""
+    spark, paths = table.sparkSession, files.input_files(table)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(paths) <= cores / 2 and sum(files.size(spark, path) for path in paths) <= _SPLIT_BYTES * cores / 2
+    return table.repartition(cores, unique_column) if is_small else table
 
 
 def read_complaints(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
