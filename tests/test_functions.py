@@ -1,11 +1,16 @@
-"""Column expressions on hand-picked values."""
+"""Column expressions on hand-picked and on random values."""
 
+import csv
+import json
+import random
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ticketmill.functions import parsing, text
+from ticketmill.functions.csv_syntax import split_fields
 from ticketmill.functions.numbers import band, rounded_percentage
 from ticketmill.functions.replies import first_block_text, is_block_list
 from ticketmill.rules import BANDINGS
@@ -18,7 +23,8 @@ def check(spark):
 
     def run(expression, expected, column="x string"):
         frame = local_frame(spark, [(value,) for value in expected], column)
-        assert dict(frame.select("*", expression).collect()) == expected
+        found = dict(frame.select("*", expression).collect())
+        assert not [(value, found[value], wanted) for value, wanted in expected.items() if found[value] != wanted]
 
     return run
 
@@ -96,3 +102,41 @@ def test_only_strict_json_arrays_are_block_lists(check):
 def test_the_answer_is_the_first_block_s_text(check):
     expected = {'[{"text": "caf\\u00e9"}, 1]': "café", '[{"a": 1, "a": 2, "text": "b"}]': "b", '[{"text": 5}]': None}
     check(first_block_text(F.col("x")), expected)
+
+
+def random_texts(pieces, longest, count=3000):
+    rng = random.Random(11)
+    return {"".join(rng.choices(pieces, k=rng.randint(1, longest))) for _ in range(count)}
+
+
+def test_random_records_split_as_in_the_standard_library(check):
+    def fields(record):
+        with suppress(csv.Error):
+            return next(csv.reader([record], strict=True))
+
+    check(split_fields(F.col("x")), {record: fields(record) for record in random_texts('"",,a é\\😀', 9)})
+
+
+def test_random_texts_get_the_title_case_of_the_standard_library(check):
+    check(text.title_case("x"), {value: value.title() for value in random_texts("aZéÉñЖж'-_ 1😀", 8)})
+
+
+def test_randomly_damaged_bodies_are_read_as_by_the_standard_library(check):
+    def reading(body):
+        with suppress(ValueError):
+            match json.loads(body):
+                case [{"text": str(answer)}, *_]:
+                    return True, answer
+                case list():
+                    return True, None
+        return False, None
+
+    rng, whole = random.Random(12), '[{"type": "a", "text": "x\\"\\u00e9\\ud83d\\ude00"}, [-1.5e3, true, null]]'
+    bodies = set()
+    for damage in random_texts([*'[]{}",: \n\\0e.', "", "null", '"text"'], 2):
+        for start in rng.sample(range(len(whole) + 1), 12):
+            bodies.add(whole[:start] + damage + whole[start + rng.choice([0, 1, 3]) :])
+    # Half of an escaped surrogate pair has no UTF-8 form to compare.
+    bodies = [body for body in bodies if "\\u00e9\\ud83d\\ude00" in body]
+    is_list = is_block_list(F.col("x"))
+    check(F.struct(is_list, F.when(is_list, first_block_text(F.col("x")))), {body: reading(body) for body in bodies})
