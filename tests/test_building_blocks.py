@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from ticketmill.errors import ConfigurationError
+from ticketmill.functions.literals import local_frame
 from ticketmill.operators.joins import BROADCAST_SETTING, broadcast_if_small, with_group_minimum
 from ticketmill.operators.quantiles import exact_quantiles
 from ticketmill.operators.ranking import top_rows, with_running_total
 from ticketmill.plans import cleaning
-from ticketmill.sources.tables import local_frame
 from ticketmill.workspace import shared_dir
 
 ROWS = 3000

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions import parsing, text
 from ticketmill.functions.csv_syntax import split_fields
+from ticketmill.functions.literals import local_frame
 from ticketmill.functions.numbers import band, rounded_percentage
 from ticketmill.functions.replies import first_block_text, is_block_list
 from ticketmill.rules import BANDINGS
-from ticketmill.sources.tables import local_frame
 
 
 @pytest.fixture

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, run_sql
 from ticketmill.errors import SchemaError
+from ticketmill.functions.literals import local_frame
 from ticketmill.ml.blocks import add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.linear import INTERCEPT, LinearSvm, Logistic
 from ticketmill.ml.tabular import BoostedAttributeModel
 from ticketmill.plans import models, preparation_sql
-from ticketmill.sources.tables import local_frame, read_table
+from ticketmill.sources.tables import read_table
 
 
 def assert_beats_guessing(predictions, leads):

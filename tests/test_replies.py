@@ -6,11 +6,11 @@ import urllib.request
 import uuid
 
 from tests.helpers import rows_of, run_sql
+from ticketmill.functions.literals import local_frame
 from ticketmill.operators.answers import Dispatcher, HttpService
 from ticketmill.plans import replies, replies_sql
 from ticketmill.rules import NO_SOLUTION
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import local_frame
 
 
 def test_without_a_service_replies_quote_their_sources(spark, mixed_dir):

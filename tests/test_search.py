@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, rows_of, table_rows
 from ticketmill import sparse
+from ticketmill.functions.literals import local_frame
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.embedding import ModelEmbedder, TextEmbedder
 from ticketmill.ml.voting import NeighbourVote
@@ -15,7 +16,6 @@ from ticketmill.plans import replies, retrieval, retrieval_sql
 from ticketmill.rules import EMBEDDING_SIZE, NO_SOLUTION
 from ticketmill.search.scoring import Points, best_hits, squared_distance
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import local_frame
 
 
 def usable_vectors(rows, key):

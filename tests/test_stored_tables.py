@@ -4,9 +4,10 @@ import pytest
 
 from tests.helpers import rows_of
 from ticketmill.errors import InputError, LoadError
+from ticketmill.functions.literals import local_frame
 from ticketmill.sources import stored
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import local_frame, read_table
+from ticketmill.sources.tables import read_table
 
 
 @pytest.fixture

@@ -37,6 +37,17 @@ def test_a_stop_after_a_commit_loses_and_doubles_nothing(spark, awkward_dir, tmp
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
 
 
+def test_an_inbox_takes_every_file_once(spark, tmp_path):
+    inbox, output = tmp_path / "in box", tmp_path / "out"
+    inbox.mkdir()
+    for name, content in (("first [1].csv", "ticket_id\n1\n2,surplus\n"), ("é+%.csv", "status,ticket_id\nOpen,3\n")):
+        (inbox / name).write_text(content)
+        accepted = streams.ingest_inbox(spark, str(inbox), str(output))
+    assert rows_of(accepted.select("file_name", "ticket_id")) == [("first [1].csv", "1"), ("é+%.csv", "3")]
+    quarantine = StoredTable(spark, str(output / "streamed_records_quarantine")).read()
+    assert rows_of(quarantine) == [("first [1].csv", "2,surplus", "too_many_fields")]
+
+
 def deliver(folder, *batches):
     """Write one file of raw rows (row_no, ticket_id, status) per batch."""
     folder.mkdir(exist_ok=True)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from ticketmill.errors import SchemaError
+from ticketmill.functions.literals import local_frame
 from ticketmill.ml.imputing import MedianFill, Standardizer
 from ticketmill.ml.training_data import labelled_intake, with_random_split, with_stratified_split
 from ticketmill.plans import preparation
 from ticketmill.schema import NUMBER_FIELDS
 from ticketmill.sources.stored import load_artifacts
-from ticketmill.sources.tables import local_frame, read_table
+from ticketmill.sources.tables import read_table
 
 
 def test_other_column_names_are_recognised_in_order(spark):

@@ -1,11 +1,14 @@
-"""Constant collections and small expression builders."""
+"""Constant collections and tables, and small expression builders."""
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def array_literal(values: Iterable, element_type: str = "string") -> Column:
@@ -18,6 +21,13 @@ def map_literal(mapping: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,string>")
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of a few fitted values. Going through Arrow lets Spark know its size and plan for it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def sql_list(texts: Iterable[str]) -> str:
     """Texts as the items of a SQL `IN` list, which Spark turns into a hash set."""
     escaped = (re.sub(r"['\\$]", lambda found: rf"\u{ord(found[0]):04x}", text) for text in texts)

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.errors import InputError
-from ticketmill.functions.literals import array_literal
+from ticketmill.functions.literals import array_literal, local_frame
 from ticketmill.functions.text import normalized_tokens, tokens, with_adjacent_pairs, without_words
 from ticketmill.ml.vectors import count_vectors
 from ticketmill.operators.ranking import top_per_key, top_rows
-from ticketmill.sources.tables import local_frame
 from ticketmill.workspace import concurrently
 
 MAX_STOP_WORDS = 20_000

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketmill import rules
+from ticketmill.functions.literals import local_frame
 from ticketmill.functions.numbers import clip
 from ticketmill.operators.quantiles import exact_quantiles, finite_values
 from ticketmill.schema import NUMBER_FIELDS
-from ticketmill.sources.tables import local_frame
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 

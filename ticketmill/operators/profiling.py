@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from ticketmill import rules
 from ticketmill.functions import parsing
-from ticketmill.functions.literals import array_literal
+from ticketmill.functions.literals import array_literal, local_frame
 from ticketmill.functions.numbers import ratio_or_zero, rounded_percentage
 from ticketmill.functions.text import matches
 from ticketmill.operators.identity import ID, with_id
 from ticketmill.operators.report import TOP_MISSING
 from ticketmill.schema import TICKET_FIELDS
-from ticketmill.sources.tables import local_frame
 
 # 2^14 registers estimate distinct counts with a standard error below 1%.
 _SKETCH_PRECISION = 14

@@ -1,6 +1,6 @@
-"""The jobs: each reads its tables from a data folder, runs operators and returns its result.
+"""The jobs: each reads its input, runs operators and returns its result. A module lists its own in `JOBS`.
 
-Every job is a function of `(spark, data_dir)`. Jobs that store something also take an `output_dir`,
-and write to a new folder in the cluster's shared directory without one. The `*_sql` modules state
-the same results in plain DuckDB SQL, which the tests compare the jobs with.
+Most are functions of `(spark, data_dir)`. Those that store something also take an `output_dir`, and
+write to a new folder in the cluster's shared directory without one. The `*_sql` modules state the same
+results in plain DuckDB SQL, which the tests compare the jobs with.
 """

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.functions.literals import local_frame
 from ticketmill.operators import chunks, identity, outliers
 from ticketmill.operators.cleaning import CleaningRun, kept_values
 from ticketmill.operators.report import COUNTER_SCHEMA, QualityReport
@@ -14,7 +15,7 @@ from ticketmill.operators.values import breaks, cleaned, fields_breaking, text,
 from ticketmill.rules import CHUNK_ROWS, STANDARDIZED_FIELDS
 from ticketmill.schema import DATE_FIELDS, EMAIL, FLAG_FIELDS, NUMBER_FIELDS, RESOLVED
 from ticketmill.sources import files
-from ticketmill.sources.tables import local_frame, read_table, spread, write_table
+from ticketmill.sources.tables import read_table, spread, write_table
 from ticketmill.workspace import checkpoint, concurrently, output_folder
 
 logger = logging.getLogger(__name__)

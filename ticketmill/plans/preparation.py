@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.functions.literals import local_frame
 from ticketmill.ml import encoding
 from ticketmill.ml.comparison import IntakeFeatures, attributes
 from ticketmill.ml.imputing import MedianFill, ModeFill, Standardizer
@@ -9,7 +10,7 @@ from ticketmill.ml.training_data import labelled_intake, with_random_split, with
 from ticketmill.operators.cleaning import kept_values
 from ticketmill.schema import CATEGORICAL_FIELDS, KEY, NUMBER_FIELDS, TARGETS
 from ticketmill.sources.stored import save_artifacts
-from ticketmill.sources.tables import local_frame, read_table, spread, write_table
+from ticketmill.sources.tables import read_table, spread, write_table
 from ticketmill.workspace import output_folder
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.ml.evaluation import class_report, log_test_scores
+from ticketmill.ml.evaluation import class_report, report_test_scores
 from ticketmill.ml.training_data import with_stratified_split
 from ticketmill.ml.triage import PREDICTIONS, TriageModels, fit_vocabulary
 from ticketmill.operators.cleaning import kept_values
@@ -14,7 +14,7 @@ from ticketmill.plans.text import open_junk_check
 from ticketmill.schema import KEY, TARGETS, TEXT
 from ticketmill.sources.stored import is_published
 from ticketmill.sources.tables import model_path, read_complaints, read_table, write_table
-from ticketmill.workspace import concurrently
+from ticketmill.workspace import concurrently, output_folder
 
 
 def _models_path(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
@@ -54,12 +54,13 @@ def _per_target(scored: DataFrame) -> DataFrame:
 def train_triage_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save boosted trees that tell category and priority from a ticket's text.
 
-    Returns every labelled ticket with its side of the split and both predictions, and logs the test scores.
+    Returns every labelled ticket with its side of the split and both predictions, and saves the test scores.
     """
     models, tickets = _train(spark, data_dir, _models_path(spark, data_dir, output_dir))
     predicted = models.predict(tickets, TEXT).select(KEY, *TARGETS, "split", *PREDICTIONS)
-    stored = write_table(predicted, output_dir, "triage_training_predictions")
-    log_test_scores(_per_target(stored))
+    folder = output_folder(spark, output_dir)
+    stored = write_table(predicted, folder, "triage_training_predictions")
+    write_table(report_test_scores(_per_target(stored)), folder, "triage_test_scores")
     return stored
 
 

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.literals import local_frame
 from ticketmill.operators.joins import broadcast_if_small, broadcast_limit, shuffle_partitions
 from ticketmill.operators.ranking import top_per_key
 from ticketmill.search.scoring import HIT_SCHEMA, Measure, Points, best_hits
-from ticketmill.sources.tables import local_frame
 from ticketmill.workspace import checkpoint, ship_library
 
 TILE_SETTING = "spark.ticketmill.search.tileRows"

@@ -1,13 +1,8 @@
-"""Input tables, and small frames made of fitted values."""
+"""Where a job finds its input tables and saved models, and leaves its output tables."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ticketmill.errors import InputError
 from ticketmill.schema import KEY
@@ -69,10 +64,3 @@ def write_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame
     """Replace a job's output table and return it as stored."""
     spark = rows.sparkSession
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}").replace(rows)
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A frame of a few fitted values. Going through Arrow lets Spark know its size and plan for it."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

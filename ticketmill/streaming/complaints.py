@@ -94,7 +94,8 @@ def match_replies(complaints: DataFrame, replies: DataFrame, log: StoredTable, t
         mentioned = checkpoint(log.append(batch, label).select("complaint_id").distinct())
         lowest, highest = mentioned.agg(F.min("complaint_id"), F.max("complaint_id")).first()
         in_range = log.read().where(F.col("complaint_id").between(lowest, highest))
-        table.upsert(reply_latency(in_range.join(broadcast_if_small(mentioned), "complaint_id", "left_semi")), label)
+        relevant = in_range.join(broadcast_if_small(mentioned), "complaint_id", "left_semi")
+        table.upsert(reply_latency(checkpoint(relevant)), label)
 
     events = complaints.select("complaint_id", "submitted_at").unionByName(
         replies.select("complaint_id", "reply_id", "received_at"), allowMissingColumns=True

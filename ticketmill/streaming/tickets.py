@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketmill.functions.literals import local_frame
 from ticketmill.functions.parsing import is_missing
 from ticketmill.operators.cleaning import cleaned_columns
 from ticketmill.operators.identity import ID, first_copies, id_fault, with_id
@@ -16,7 +17,6 @@ from ticketmill.operators.values import VALUE_RULES, breaks, cleaned, with_value
 from ticketmill.schema import DATE_FIELDS, EMAIL, KEY, NUMBER_FIELDS, TICKET_FIELDS
 from ticketmill.sources.csv_exports import ACCEPTED_SCHEMA, Exports
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import local_frame
 from ticketmill.streaming.sink import start_stream
 from ticketmill.workspace import concurrently
 

@@ -1,4 +1,4 @@
-"""Where intermediate results go: the cluster's shared folder, which outlives any executor."""
+"""How jobs use the cluster: its shared folder, which outlives any executor, its Python workers and idle cores."""
 
 import io
 import tempfile
