@@ -1,6 +1,6 @@
 """The junk check: a real complaint is mostly dictionary words, and at least one is about support."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import dictionary_words, has_content
@@ -20,30 +20,11 @@ class JunkCheck:
 
         `keep` names further short columns to carry along.
         """
-        per_complaint = ["complaint_id", *keep, "has_content", "word_count"]
-        unknown = F.when(F.isnull("is_known"), F.col("word"))
-        verdict = (
-            F.when(~F.col("has_content"), "empty")
-            .when(F.col("word_count") == 0, "no_words")
-            .when(F.col("known_ratio") < MIN_KNOWN_RATIO, "gibberish")
-            .when(~F.col("has_keyword"), "off_topic")
-            .otherwise("ok")
-        )
-        return (
-            complaints.withColumn("words", dictionary_words("complaint_text"))
-            .withColumns({"has_content": has_content("complaint_text"), "word_count": F.size("words")})
-            .select(*per_complaint, F.explode_outer(F.array_distinct("words")).alias("word"))
-            .join(self._dictionary, "word", "left")
-            .join(self._keywords, "word", "left")
-            .groupBy(per_complaint)
-            .agg(
-                F.count(unknown).cast("int").alias("unknown_count"),
-                (F.count("is_keyword") > 0).alias("has_keyword"),
-            )
-            .withColumn("known_ratio", 1 - F.try_divide("unknown_count", "word_count"))
-            .withColumn("verdict", verdict)
-            .drop("has_content")
-        )
+        per_complaint = ["complaint_id", *keep, "has_content"]
+        words = self._looked_up(complaints.withColumn("has_content", has_content("complaint_text")), per_complaint)
+        totals = words.groupBy(per_complaint).agg(*[total.alias(name) for name, total in _totals().items()])
+        verdict = F.when(F.col("has_content"), F.col("verdict")).otherwise("empty")
+        return _with_verdict(totals).withColumn("verdict", verdict).drop("has_content")
 
     def verdicts(self, complaints: DataFrame, *keep: str) -> DataFrame:
         """Per `complaint_id`, the columns in `keep` and a `verdict` of empty, junk or ok."""
@@ -52,18 +33,48 @@ class JunkCheck:
 
     def unknown_words(self, complaints: DataFrame) -> DataFrame:
         """Each word that the dictionary lacks: its uses, the complaints with it, and how many of those pass."""
-        uses = (
-            complaints.select("complaint_id", F.explode(dictionary_words("complaint_text")).alias("word"))
-            .groupBy("complaint_id", "word")
-            .count()
-            .join(self._dictionary, "word", "left_anti")
-        )
+        complaint = Window.partitionBy("complaint_id")
+        words = self._looked_up(complaints, ["complaint_id"])
         return (
-            uses.join(self.verdicts(complaints), "complaint_id")
+            _with_verdict(words.withColumns({name: total.over(complaint) for name, total in _totals().items()}))
+            .where("is_unknown")
             .groupBy("word")
             .agg(
-                F.sum("count").alias("occurrences"),
+                F.sum("uses").alias("occurrences"),
                 F.count("*").alias("complaints"),
                 F.count_if(F.col("verdict") == "ok").alias("accepted_complaints"),
             )
         )
+
+    def _looked_up(self, complaints: DataFrame, columns: list[str]) -> DataFrame:
+        """One row per complaint and different word in it; a complaint without words has a row with none."""
+        return (
+            complaints.select(*columns, F.explode_outer(dictionary_words("complaint_text")).alias("word"))
+            .groupBy(*columns, "word")
+            .agg(F.count("word").alias("uses"))
+            .join(self._dictionary, "word", "left")
+            .join(self._keywords, "word", "left")
+            .withColumn("is_unknown", F.isnotnull("word") & F.isnull("is_known"))
+        )
+
+
+def _totals() -> dict[str, Column]:
+    return {
+        "word_count": F.sum("uses"),
+        "unknown_count": F.count_if("is_unknown"),
+        "has_keyword": F.bool_or(F.isnotnull("is_keyword")),
+    }
+
+
+def _with_verdict(totals: DataFrame) -> DataFrame:
+    verdict = (
+        F.when(F.col("word_count") == 0, "no_words")
+        .when(F.col("known_ratio") < MIN_KNOWN_RATIO, "gibberish")
+        .when(~F.col("has_keyword"), "off_topic")
+        .otherwise("ok")
+    )
+    return (
+        totals.withColumns({name: F.col(name).cast("int") for name in ("word_count", "unknown_count")})
+        .withColumn("known_ratio", 1 - F.try_divide("unknown_count", "word_count"))
+        .withColumn("verdict", verdict)
+    )

@@ -58,16 +58,17 @@ def with_running_total(
     of (keys, order), each range is scanned on its own, and a group that spans several ranges gets the
     subtotals of its earlier ones added.
     """
-    maxima = maxima or {}
+    maxima, range_count = maxima or {}, shuffle_partitions(frame)
     ranged = checkpoint(
         frame.withColumn("_weight", weight)
-        .repartitionByRange(*keys, *order)
+        .repartitionByRange(range_count, *keys, *order)
         .withColumn("_range", F.spark_partition_id())
     )
     piece = [*keys, "_range"]
     subtotals = ranged.groupBy(piece).agg(
         F.sum("_weight").alias("_weight"), *[F.max(column).alias(name) for name, column in maxima.items()]
     )
+    # This window sees one subtotal per range, so it stays tiny even without any key.
     group = Window.partitionBy(*keys)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = subtotals.select(
@@ -80,8 +81,7 @@ def with_running_total(
 
     # Only the first and the last group of a range can continue outside it: two rows per partition.
     same_piece = reduce(operator.and_, [F.equal_null(name, f"_carried{name}") for name in piece])
-    range_per_task = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
-    joined = range_per_task.join(F.broadcast(carried), same_piece, "left")
+    joined = ranged.repartitionById(range_count, "_range").join(F.broadcast(carried), same_piece, "left")
     within = Window.partitionBy(piece)
     earlier_rows = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(

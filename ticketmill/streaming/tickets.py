@@ -27,6 +27,7 @@ def ingest_exports(arrivals: DataFrame, accepted: StoredTable, quarantine: Store
     """For a stream of file paths, append the well-formed records to one table and the refused ones to another."""
 
     def write(batch: DataFrame, label: str) -> None:
+        # A batch holds a bounded number of paths and none of the files' content.
         exports = Exports.arrived(accepted.spark, [row.path for row in batch.collect()])
         quarantine.append(exports.quarantine(), label)
         accepted.append(exports.accepted().drop("position"), label)
