@@ -58,6 +58,8 @@ def test_a_database_can_be_loaded_and_inspected(spark, sample_dir, settings):
     assert_same_rows(warehouse.load_warehouse(spark, sample_dir).collect(), expected)
     columns = warehouse.inspect_catalog(spark, "desk.APP").collect()
     assert [(row.column_name, row.row_count) for row in columns] == [(name, len(expected)) for name in TICKET_FIELDS]
+    with pytest.raises(Exception, match="duplicate key"):
+        warehouse.preview_tickets(spark, sample_dir).write.jdbc(url, "customer_support_tickets", "append")
 
 
 def test_an_unreachable_namespace_is_named(spark, settings):

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.schema import KEY
 from ticketmill.sources.stored import StoredTable
@@ -16,15 +17,21 @@ _JDBC_DEFAULTS = {"dbtable": TABLE_NAME, "batchsize": "1000", "numPartitions": "
 
 
 class DatabaseTable:
-    """The warehouse table in a SQL database. `options` are those of Spark's JDBC source."""
+    """The warehouse table in a database that speaks standard SQL. `options` are those of Spark's JDBC source."""
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str]):
         self.spark = spark
         self.options = {**_JDBC_DEFAULTS, **options, "url": url}
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Drop the table, create it with the types of `rows`, insert them and return them as stored."""
-        rows.write.format("jdbc").options(**self.options).mode("overwrite").save()
+        """Drop the table, create it with the types of `rows`, insert them and return them as stored.
+
+        The primary key is added last, since building its index at once is faster than row by row.
+        """
+        # Spark declares a column NOT NULL only if its expression cannot be null.
+        key = F.coalesce(KEY, F.raise_error(f"A {KEY} is null"), F.lit(0))
+        rows.withColumn(KEY, key).write.format("jdbc").options(**self.options).mode("overwrite").save()
+        self._open(sessionInitStatement=f'ALTER TABLE {self.options["dbtable"]} ADD PRIMARY KEY ("{KEY}")').isEmpty()
         stored = self.read()
         if check:
             check(stored)

@@ -1,5 +1,9 @@
 """Streams of complaints from the web form, and of the text service's replies to them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +23,15 @@ _HOUR_COUNTS = ("complaints", "empty_complaints", "junk_complaints")
 def first_deliveries(complaints: DataFrame) -> DataFrame:
     """Each complaint once, however late it is delivered again. The state holds nothing but ids.
 
-    Copies are first thinned to one per input partition, so that a flood of one complaint meets in no single task.
+    On a stream, `dropDuplicates` shuffles every copy to its id's task. So copies are first thinned where they
+    are read, which keeps a flood of one complaint from meeting in one place.
     """
-    salted = complaints.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates(["complaint_id", "_salt"]).drop("_salt").dropDuplicates(["complaint_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["complaint_id"].to_numpy(), return_index=True)[1])
+
+    return complaints.mapInArrow(thin, complaints.schema).dropDuplicates(["complaint_id"])
 
 
 def triage(complaints: DataFrame, models: TriageModels, junk_check: JunkCheck, table: StoredTable) -> StreamingQuery:
