@@ -223,6 +223,8 @@ def _csv_records(rng):
         "B shuffled+é 100%.csv": ["", "", *export([*rng.sample(TICKET_FIELDS[1:], 20), "extra", KEY, "extra"], 40)],
         "_quoted[1]*": export(TICKET_FIELDS, 30, quote_all=True),
         "sub/marked.csv": [BOM + '"ticket_id",status,status', "907,first,second", "908", '909,"",NA'],
+        "mark_only.csv": [BOM, "ticket_id", "912"],
+        "marks_throughout.csv": [BOM + "ticket_id"] * 150,
         "no_key.csv": ["case_ref, ticket_id", "1,2", '3,"x"y', "4,5,6"],
         "broken_header.csv": ['"ticket_id"x,status', "910,Open"],
         "header_only.csv": [header],

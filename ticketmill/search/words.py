@@ -11,6 +11,9 @@ from ticketmill.workspace import checkpoint
 
 # Scores rank at nine decimals, so a slightly lower one can still tie.
 _TIE_MARGIN = 1e-8
+# A word in fewer documents, such as a typo or an order number, is unlikely to lead to k good hits.
+_RARE_DOCUMENTS = 32
+_PAIR = ["query_id", "member_id"]
 
 
 class WordIndex:
@@ -20,16 +23,15 @@ class WordIndex:
         self._analyzer = analyzer
         different = analyzer.with_terms(documents, "text").select(F.explode(F.array_distinct("terms")).alias("term"))
         idf = F.log((1 + documents.count()) / (1 + F.count("*"))) + 1
-        self._idf = broadcast_if_small(
-            checkpoint(different.groupBy(F.xxhash64("term").alias("word")).agg(idf.alias("idf")))
-        )
-        self._members = Members(self._unit_vectors(documents), similarity, k)
+        by_word = different.groupBy(F.xxhash64("term").alias("word"))
+        self._idf = broadcast_if_small(checkpoint(by_word.agg(F.count("*").alias("documents"), idf.alias("idf"))))
+        self._members = Members(self._unit_vectors(documents).drop("rare_words"), similarity, k)
 
     def most_similar(self, questions: DataFrame) -> DataFrame:
         """(query_id, hit_rank, member_id, score) for the k best documents that share a word with each `text`.
 
         In a large index each word is a cell that holds the documents with that word. A query first searches
-        the cell of its rarest word. A document that shares only its commoner words scores at most their
+        the cells of its rarest words. A document that shares only its commoner words scores at most their
         joint length, so those words are skipped once that falls below the k-th score found (the prefix filter
         of Bayardo, Ma and Srikant 2007). This spares nearly all queries the cells of the commonest words.
         """
@@ -39,27 +41,27 @@ class WordIndex:
         else:
             queries = checkpoint(queries)
             placed = members.rows.withColumn("cell", F.explode("indices"))
-            rarest = queries.withColumn("cell", F.col("indices")[0])
-            found = checkpoint(members.ranked(members.match_cells(rarest, placed)))
+            rarest = queries.withColumn("cell", F.explode(F.slice("indices", 1, F.col("rare_words") + 1)))
+            found = checkpoint(members.ranked(members.match_cells(rarest, placed).dropDuplicates(_PAIR)))
             more = members.match_cells(queries.join(self._words_still_needed(queries, found), "id"), placed)
-            hits = found.drop("hit_rank").unionByName(more).dropDuplicates(["query_id", "member_id"])
+            hits = found.drop("hit_rank").unionByName(more).dropDuplicates(_PAIR)
         return members.ranked(hits).select("query_id", "hit_rank", "member_id", "score")
 
     def _words_still_needed(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         words = self._members.with_cost_to_beat(queries, found).select(
-            "id", "to_beat", F.posexplode(F.arrays_zip("indices", "values")).alias("place", "entry")
+            "id", "to_beat", "rare_words", F.posexplode(F.arrays_zip("indices", "values")).alias("place", "entry")
         )
         this_and_commoner = Window.partitionBy("id").orderBy(F.desc("place"))
         best_possible = F.sqrt(F.sum(F.col("entry.values") ** 2).over(this_and_commoner))
         return checkpoint(
             words.withColumn("needed", best_possible + _TIE_MARGIN >= -F.zeroifnull("to_beat"))
-            .where("place > 0 AND needed")
+            .where("place > rare_words AND needed")
             .selectExpr("id", "entry.indices AS cell")
         )
 
     def _unit_vectors(self, texts: DataFrame) -> DataFrame:
-        """(id, indices, values) of each text with a known word, rarest word first."""
-        entry = F.struct((-F.col("idf")).alias("commonness"), "word", F.expr("count * idf AS weight"))
+        """(id, rare_words, indices, values) of each text with a known word, rarest word first."""
+        entry = F.struct("documents", "word", F.expr("count * idf AS weight"))
         return (
             self._analyzer.with_terms(texts.repartition("id"), "text")
             .select("id", F.explode(F.transform("terms", lambda term: F.xxhash64(term))).alias("word"))
@@ -68,9 +70,10 @@ class WordIndex:
             .join(self._idf, "word")
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .selectExpr("id", "entries.word AS indices", "entries.weight AS weights")
+            .selectExpr("id", "entries.word AS indices", "entries.weight AS weights", "entries.documents")
             .selectExpr(
                 "id",
+                f"size(filter(documents, found -> found < {_RARE_DOCUMENTS})) AS rare_words",
                 "indices",
                 "aggregate(weights, 0D, (total, weight) -> total + weight * weight,"
                 " total -> transform(weights, weight -> weight / sqrt(total))) AS values",

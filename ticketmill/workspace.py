@@ -96,6 +96,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return step()
 
+    # Spark ML registers its picklers on first use, which would silently cut short another thread's `collect`.
+    spark._jvm.org.apache.spark.ml.python.MLSerDe.initialize()
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
         return [future.result() for future in futures]
