@@ -20,7 +20,6 @@ def spark():
             "spark.driver.memory": "6g",
             # The inputs are too small for the optimising compiler to pay off.
             JAVA_OPTIONS: f"{LOCAL_DEFAULTS[JAVA_OPTIONS]} -XX:TieredStopAtLevel=1",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
         },
