@@ -40,6 +40,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
+    """The lengths of the runs that begin at `starts` and cover `total` values."""
+    return np.diff(starts, append=total)
+
+
 class Ragged(NamedTuple):
     """Lists laid end to end: list `i` is `values[offsets[i]:offsets[i + 1]]`."""
 
@@ -47,18 +52,20 @@ class Ragged(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of_lists(cls, lists: pa.Array) -> "Ragged":
-        """The content of an Arrow list array. A null list is empty."""
+    def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """The content of an Arrow list column. A null list is empty."""
+        lists = _in_one_piece(lists)
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
     @classmethod
-    def of_bytes(cls, strings: pa.Array) -> "Ragged":
-        """The bytes of an Arrow string or binary array. A null is empty."""
-        strings = strings.cast(pa.large_binary()).fill_null(b"")
+    def of_bytes(cls, strings: pa.Array | pa.ChunkedArray, kind: type = np.uint8) -> "Ragged":
+        """The bytes of an Arrow string or binary column, read as numbers of one kind. A null is empty."""
+        strings = _in_one_piece(strings.cast(pa.large_binary())).fill_null(b"")
         _, offsets, data = strings.buffers()
         offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
-        return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+        values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
+        return cls(values, (offsets - offsets[0]) // values.itemsize)
 
     @property
     def size(self) -> int:
@@ -80,8 +87,9 @@ class Ragged(NamedTuple):
 
     def take(self, indices: np.ndarray) -> "Ragged":
         """The chosen lists, in the given order."""
-        lengths = self.lengths[indices]
-        return Ragged(self.values[ranges(self.offsets[indices], lengths)], offsets_of(lengths))
+        starts = self.offsets[indices]
+        lengths = self.offsets[1:][indices] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def where(self, is_kept: np.ndarray) -> "Ragged":
         """The same lists with only the marked values."""
@@ -96,3 +104,7 @@ class Ragged(NamedTuple):
         """An Arrow binary array with the raw bytes of each list."""
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
         return pa.Array.from_buffers(pa.binary(), self.size, [None, offsets, pa.py_buffer(self.values)])
+
+
+def _in_one_piece(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -1,8 +1,12 @@
 """Each corpus operator applied, with production settings, to a whole table in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketmill.llm import packing
+from ticketmill.llm import importance, jaccard, language, licenses, packing, sentence_pieces, toxicity
+from ticketmill.llm.embedding_dedup import embedding_duplicates
+from ticketmill.llm.identity import is_held_out, with_ids_in
+from ticketmill.llm.permutation_index import PermutationIndex
 from ticketmill.llm.token_store import TokenStore
 from ticketmill.llm.tokenizing import tokenizer_file
 from ticketmill.sources.tables import read_table, spread
@@ -12,12 +16,22 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 STORE_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns), "doc_id")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _with_fold(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), *scored.drop("doc_id").columns)
+
+
 def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of the documents lies in training sequences of 1,024 tokens."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
@@ -25,6 +39,22 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences and rights notices in every document."""
+    return licenses.scan_licenses(_documents(spark, data_dir)).withColumn("detections", F.to_json("detections"))
+
+
+def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them restores its text."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    documents = _documents(spark, data_dir).withColumn("digest", digest)
+    encoded = sentence_pieces.encode_pieces(documents, model, keep=["doc_id", "digest"])
+    decoded = sentence_pieces.decode_pieces(encoded, model, keep=encoded.columns)
+    n_tokens, is_restored = F.size("ids").cast("long"), F.col("digest") == digest
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", is_restored.alias("round_trip"))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as possible; one row per piece of a document."""
     return sequence_layout(_documents(spark, data_dir), tokenizer_dir)
@@ -37,3 +67,45 @@ def store_token_ids(
     store = TokenStore(spark, f"{output_folder(spark, output_dir)}/token_store")
     store.write(read_table(spark, data_dir, "documents"), tokenizer_file(STORE_VOCABULARY, tokenizer_dir), END_ID)
     return store.documents(with_ids=False)
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85."""
+    return jaccard.jaccard_classes(_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def find_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.9, and mark the one to keep of each group."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to those labelled good, and draw as large a share as the labels call good.
+
+    Only labels that are not held out are used. Without any, all documents with words are drawn.
+    """
+    documents, labels = _documents(spark, data_dir), training_labels(spark, data_dir)
+    is_good = F.col("quality") == 1
+    log_ratios = importance.fit_log_ratios(with_ids_in(documents, labels.where(is_good)), documents)
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    weighed = importance.weigh_documents(documents, log_ratios)
+    return _with_fold(importance.resample(weighed, round(share * documents.count())))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    documents = _documents(spark, data_dir, "lang")
+    model = language.fit_languages(documents.where(~is_held_out()))
+    return _with_fold(language.identify_languages(documents, model))
+
+
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that are not held out."""
+    model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return _with_fold(toxicity.score_toxicity(_documents(spark, data_dir), model))

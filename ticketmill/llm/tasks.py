@@ -48,10 +48,34 @@ def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: st
     return frame.mapInArrow(task, schema)
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a task to each group. The caller must have bounded the groups."""
-    ship_library(frame.sparkSession)
-    return frame.groupBy(*keys).applyInArrow(lambda group: task(group), schema)
+def map_groups(frame: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
+    """Apply a task to each group of integer keys. The caller must have bounded the groups.
+
+    Unlike `applyInArrow`, this sends many groups to Python in one batch, so small groups cost little.
+    """
+
+    def each_group(batches: Batches) -> Batches:
+        for group in runs(batches, keys):
+            yield from task(group)
+
+    return map_batches(frame.repartition(*keys).sortWithinPartitions(*keys), each_group, schema)
+
+
+def runs(batches: Batches, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Each run of rows with equal integer keys, also where it spans several batches."""
+    pending, pending_key = [], None
+    for batch in batches:
+        columns = [batch[key].to_numpy() for key in keys]
+        starts = np.unique(np.concatenate([run_starts(column) for column in columns]))
+        for start, end in pairwise([*starts, len(batch)]):
+            key = [column[start] for column in columns]
+            if pending and key != pending_key:
+                yield pa.Table.from_batches(pending)
+                pending = []
+            pending.append(batch.slice(start, end - start))
+            pending_key = key
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def annotate(
@@ -83,3 +107,15 @@ def retain(documents: DataFrame, is_kept: Callable[[pa.Array], np.ndarray]) -> D
 
     documents = documents.withColumn("text", F.col("text").cast("string"))
     return map_batches(documents, task, documents.schema)
+
+
+def sum_counts(documents: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """The sum, over all texts, of `size` counters. Each task sums its own first, and the cluster the rest."""
+
+    def task(batches: Batches) -> Batches:
+        counts = sum((count(batch["text"]) for batch in slices(batches)), np.zeros(size, np.int64))
+        yield pa.record_batch({"counter": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    counted = map_batches(documents.select(F.col("text").cast("string")), task, "counter long, count long")
+    summed = counted.groupBy("counter").sum("count").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
