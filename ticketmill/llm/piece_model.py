@@ -9,6 +9,7 @@ would leave the two neighbouring pieces apart, and is impossible otherwise. Exac
 is the one that merging yields.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from ticketmill.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_s
 from ticketmill.llm.tokenizing import WordCache
 
 SPACE = "▁"
+_TRAINER_FIELD, _KIND_FIELD = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
 
@@ -34,7 +36,7 @@ class PieceModel:
         pieces, is_byte = library.id_to_piece(ids), np.array(library.is_byte(ids))
         is_plain = ~(is_byte | library.is_control(ids) | library.is_unknown(ids) | library.is_unused(ids))
         plain = {pieces[number]: number for number in np.flatnonzero(is_plain).tolist()}
-        kind = _field(_field(serialized, 2) or b"", 3) or _UNIGRAM
+        *_, kind = _UNIGRAM, *_field(b"".join(_field(serialized, _TRAINER_FIELD)), _KIND_FIELD)
         if kind not in (_UNIGRAM, _BPE) or any(SPACE in piece.lstrip(SPACE) for piece in plain):
             raise InputError("Only unigram and BPE models whose pieces stay within a word are supported")
 
@@ -190,8 +192,8 @@ def _merge_trees(pieces: dict[str, int], scores: np.ndarray) -> tuple[np.ndarray
     return ranks, halves
 
 
-def _field(message: bytes, wanted: int) -> bytes | int | None:
-    """One field of a protocol buffer message. The library does not tell the kind of a model."""
+def _field(message: bytes, wanted: int) -> Iterator[bytes | int]:
+    """The values of one field of a protocol buffer message. The library does not tell the kind of a model."""
     position = 0
 
     def varint() -> int:
@@ -206,5 +208,4 @@ def _field(message: bytes, wanted: int) -> bytes | int | None:
         if wire_type:
             value, position = message[position : position + value], position + value
         if number == wanted:
-            return value
-    return None
+            yield value

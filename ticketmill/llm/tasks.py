@@ -95,18 +95,20 @@ def annotate(
             *passed, values = batch.columns
             yield pa.record_batch([*passed, *compute(values)], names=result.names)
 
-    return map_batches(inputs.toDF(*[f"c{place}" for place in range(len(kept) + 1)]), task, result)
+    return map_batches(_numbered(inputs), task, result)
 
 
 def retain(documents: DataFrame, is_kept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, with all their columns, whose `text` passes a test. Nothing is shuffled."""
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    text = documents.columns.index("text")
 
     def task(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            yield batch.filter(is_kept(batch["text"]))
+        for batch in slices(batches, text):
+            yield batch.filter(is_kept(batch.column(text)))
 
-    documents = documents.withColumn("text", F.col("text").cast("string"))
-    return map_batches(documents, task, documents.schema)
+    numbered = _numbered(documents)
+    return map_batches(numbered, task, numbered.schema).toDF(*documents.columns)
 
 
 def sum_counts(documents: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -119,3 +121,8 @@ def sum_counts(documents: DataFrame, count: Callable[[pa.Array], np.ndarray], si
     counted = map_batches(documents.select(F.col("text").cast("string")), task, "counter long, count long")
     summed = counted.groupBy("counter").sum("count").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
+
+
+def _numbered(frame: DataFrame) -> DataFrame:
+    """`mapInArrow` cannot take column names that repeat or hold dots."""
+    return frame.toDF(*[f"c{place}" for place in range(len(frame.columns))])

@@ -26,9 +26,9 @@ WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 HIDDEN_UNITS = 8
 EMBEDDING_WIDTH = 4
-GRAM_BYTES = (4, 5, 6)
+GRAM_BYTES = (4, 5, 6, 8)
 TELLING_FEATURES = 4096
-COMMON_WORDS = 1024
+COMMON_WORDS = 64
 
 _WORD_BYTES = byte_classes(LETTERS + DIGITS)
 _WINDOWS_PER_PASS = 1024
