@@ -33,6 +33,13 @@ def changed_settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far, from the scheduler's own counters."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def table_rows(data_dir, name):
     """The rows of a table as dictionaries, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -47,7 +47,8 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, table, rows, mo
     assert rows_of(read_table(spark, "elsewhere", "ticket_history")) == expected
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 1)
     table.upsert(rows((4, "c")))
-    assert rows_of(table.all_versions()) == [*expected, (4, "c")]
+    assert rows_of(table.read()) == [*expected, (4, "c")]
+    assert [commit.kind for commit in stored.list_commits(spark, table.path)[-2:]] == [stored.REPLACE, stored.UPSERT]
 
 
 def test_absent_and_damaged_tables_are_named(spark, table, tmp_path):

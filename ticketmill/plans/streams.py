@@ -1,6 +1,6 @@
 """Backfills: the streaming queries, fed with the stored tables and run until they have caught up.
 
-Run again with the same `output_dir`, a job resumes where it stopped.
+Run again with the same `output_dir`, a job resumes where it stopped and takes up the rows added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +12,30 @@ from ticketmill.plans.text import open_junk_check
 from ticketmill.plans.triage import open_triage_models
 from ticketmill.schema import EMAIL, KEY, TEXT
 from ticketmill.sources.csv_exports import watch_folder
-from ticketmill.sources.replay import files_per_batch, replay_table, restore_exports
+from ticketmill.sources.replay import replay_exports, replay_table
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import read_table
+from ticketmill.sources.tables import read_table, write_table
 from ticketmill.streaming import complaints, tickets
 from ticketmill.workspace import output_folder
 
 
+def _ingest(arrivals: DataFrame, inbox: str, folder: str) -> DataFrame:
+    accepted = StoredTable(arrivals.sparkSession, f"{folder}/streamed_records")
+    quarantine = StoredTable(arrivals.sparkSession, f"{folder}/streamed_records_quarantine")
+    tickets.ingest_exports(arrivals, inbox, accepted, quarantine).awaitTermination()
+    return accepted.read()
+
+
 def ingest_inbox(spark: SparkSession, inbox: str, output_dir: str, batch_files: int = 1000) -> DataFrame:
     """Ingest the exports that have appeared in a folder since the last run. Refused records stop nothing."""
-    accepted = StoredTable(spark, f"{output_dir}/streamed_records")
-    quarantine = StoredTable(spark, f"{output_dir}/streamed_records_quarantine")
-    tickets.ingest_exports(watch_folder(spark, inbox, batch_files), accepted, quarantine).awaitTermination()
-    return accepted.read()
+    return _ingest(watch_folder(spark, inbox, batch_files), inbox, output_dir)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the archived exports a few files at a time, as if they were arriving in an inbox."""
     folder = output_folder(spark, output_dir)
-    inbox = restore_exports(spark, data_dir, folder)
-    return ingest_inbox(spark, inbox, folder, files_per_batch(spark, inbox, "*.csv/*.txt"))
+    inbox = f"{folder}/replay/inbox"
+    return _ingest(replay_exports(spark, data_dir, inbox), inbox, folder)
 
 
 def stream_dedupe_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,8 +43,9 @@ def stream_dedupe_tickets(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     raw = replay_table(spark, data_dir, "tickets_raw", folder, KEY, "row_no", "received_at", EMAIL, "status", TEXT)
     table = StoredTable(spark, f"{folder}/streamed_first_copies", [KEY])
-    tickets.keep_first_copies(raw, table).awaitTermination()
-    return table.read()
+    copies = StoredTable(spark, f"{folder}/streamed_copy_counts", [KEY])
+    tickets.keep_first_copies(raw, table, copies).awaitTermination()
+    return table.read().join(copies.read(), KEY)
 
 
 def stream_clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,10 +116,9 @@ def stream_reply_latency(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     sent = replay_table(spark, data_dir, "complaints", folder, "complaint_id", "submitted_at")
     replies = replay_table(spark, data_dir, "assistant_replies", folder, "complaint_id", "reply_id", "received_at")
-    arrivals = StoredTable(spark, f"{folder}/reply_arrivals")
-    table = StoredTable(spark, f"{folder}/reply_latency", ["complaint_id"])
-    complaints.match_replies(sent, replies, arrivals, table).awaitTermination()
-    return table.read()
+    subtotals = StoredTable(spark, f"{folder}/reply_subtotals")
+    complaints.match_replies(sent, replies, subtotals).awaitTermination()
+    return write_table(complaints.reply_latency(subtotals.read()), folder, "reply_latency")
 
 
 JOBS = (

@@ -1,5 +1,9 @@
 """Spark sessions and the settings that the jobs prefer."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied only where the session has no explicit value, so cluster settings always win.
@@ -33,22 +37,35 @@ LOCAL_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_borrowing = threading.Lock()
+
 
 def is_local(master: str) -> bool:
     """Whether a master runs everything in one process."""
     return master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the preferred runtime settings that the session leaves unset."""
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """The preferred runtime settings that the session leaves unset."""
     context, defaults = spark.sparkContext, dict(SQL_DEFAULTS)
     if is_local(context.master):
         # Stateful streams never merge partitions, and Spark's 200 would each keep a state store.
         defaults["spark.sql.shuffle.partitions"] = str(2 * context.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def borrowed_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the preferred settings for the length of a block, and leave the caller's session as it was."""
+    with _borrowing:
+        defaults = _unset_defaults(spark)
+        try:
+            for key, value in defaults.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -65,4 +82,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     )
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    for key, value in _unset_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark

@@ -5,21 +5,32 @@ own header. So the exports are read as plain lines, block by block, and stitched
 
 Whether a line continues a record depends on everything before it, but only through one bit: inside
 quotes or not. A line either keeps that bit, flips it or sets it, and so does any run of lines. That
-lets each block be scanned alone for both values of the bit, after which a scan over the blocks of a
-file tells which of the two applies.
+lets each block be scanned where it is read, for both values of the bit, after which a scan over the
+blocks of a file tells which of the two applies. Only the few records at the edges are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.csv_syntax import ends_inside_quotes
 from ticketmill.operators.joins import broadcast_if_small
-from ticketmill.workspace import checkpoint
+from ticketmill.workspace import checkpoint, ship_library
+
+RECORD_BYTES_SETTING = "spark.ticketmill.csv.maxRecordBytes"
+DEFAULT_RECORD_BYTES = 16 << 20
 
 # An export that many tasks have written is a folder of pieces, named like a partition.
 PIECES_COLUMN = "export"
 PIECE_PATTERN = rf"/{PIECES_COLUMN}=([^/]*)\.csv/[^/]*$"
 _BLOCK = ["path", "block"]
+_RECORD = ["file_name", "position"]
+_SEGMENTS = "path string, block long, line_no long, text binary, start_0 long, exit_0 long, start_1 long, exit_1 long"
 
 
 def pieces_folder(file_name: Column | str) -> Column:
@@ -28,83 +39,113 @@ def pieces_folder(file_name: Column | str) -> Column:
     return F.concat(F.translate(encoded, "%", "~"), F.lit(".csv"))
 
 
-def export_name(path: Column | str) -> Column:
-    """The export that a file belongs to: the one its folder of pieces is named for, or else itself."""
+def export_name(path: Column | str, root_depth: int) -> Column:
+    """The export that a file belongs to: the one its folder of pieces is named for, or its path below the root."""
+    relative = F.regexp_replace(path, rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{{root_depth}}}/", "")
     encoded = F.when(
         F.rlike(path, F.lit(PIECE_PATTERN)), F.translate(F.regexp_extract(path, PIECE_PATTERN, 1), "~", "%")
-    ).otherwise(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    ).otherwise(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return F.url_decode(encoded)
 
 
 def located_lines(text_scan: DataFrame) -> DataFrame:
-    """(path, block, line) from a batch or streaming scan of text files."""
+    """(path, block, line) from a scan of text files."""
     return text_scan.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def _with_entry_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Chain steps that leave the bit at `exit_0` or `exit_1`, for an incoming 0 or 1.
+def assemble_records(lines: DataFrame, root_depth: int, is_reused: bool = True) -> DataFrame:
+    """The non-empty records (file_name, position, record, is_too_long) of `located_lines`, still in scan order.
 
-    Adds `entry_0` and `entry_1`: the bit that reaches each step if the window starts with 0 or 1.
+    A quote that is never closed would swallow the rest of its file. So lines that add up to more than the
+    session's limit for a record are not joined: each is returned by itself, marked as too long.
     """
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    flipped = steps.withColumn("flips", F.zeroifnull(F.sum(F.expr("int(exit_0 > exit_1)")).over(earlier)))
-    last_set = F.last(F.expr("CASE WHEN exit_0 = exit_1 THEN exit_0 + flips END"), ignorenulls=True).over(earlier)
-    return flipped.withColumn("last_set", last_set).withColumns(
-        {f"entry_{start}": F.expr(f"(coalesce(last_set, {start}) + flips) % 2") for start in (0, 1)}
+    limit = int(lines.sparkSession.conf.get(RECORD_BYTES_SETTING, str(DEFAULT_RECORD_BYTES)))
+    ship_library(lines.sparkSession)
+    exits = [ends_inside_quotes(F.col("line"), bool(bit)).cast("int").alias(f"exit_{bit}") for bit in (0, 1)]
+    segments = lines.select(*_BLOCK, F.col("line").cast("binary"), *exits).mapInArrow(_segments, _SEGMENTS)
+    segments = checkpoint(segments) if is_reused else segments
+    placed = segments.join(broadcast_if_small(checkpoint(_block_offsets(segments, root_depth))), _BLOCK).selectExpr(
+        "file_name",
+        "coalesce(offset + if(incoming = 1, start_1, start_0), open_record) AS position",
+        "offset + line_no AS line_position",
+        "if(incoming = 1, exit_1, exit_0) = 0 AS is_closed",
+        "CAST(text AS string) AS record",
+    )
+    is_whole = F.expr(f"position = line_position AND is_closed AND octet_length(record) <= {limit}")
+    whole = placed.where(is_whole).select(*_RECORD, "record", F.lit(False).alias("is_too_long"))
+    record = F.col("record")
+    has_windows_ending = record.endswith("\r") & ~ends_inside_quotes(record, False)
+    return (
+        whole.union(_stitched(checkpoint(placed.where(~is_whole)), limit))
+        .withColumn("record", F.when(has_windows_ending, F.left(record, F.length(record) - 1)).otherwise(record))
+        .where(record != "")
     )
 
 
-def _block_offsets(scanned: DataFrame) -> DataFrame:
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that belong together however their block began.
+
+    For each incoming bit of the block, a segment has the line at which its record starts, null if that lies before
+    the block, and the bit that it leaves.
+    """
+    block = None
+    for batch in batches:
+        changes = np.diff(batch["path"].dictionary_encode().indices) | np.diff(batch["block"])
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            lines = batch.slice(first, end - first)
+            if block != [lines[name][0] for name in _BLOCK]:
+                block, lines_before = [lines[name][0] for name in _BLOCK], 0
+                exits, starts = np.array([[0], [1]]), np.array([[-1], [-1]])
+            bits = np.hstack([exits[:, -1:], _exit_bits(exits[:, -1:], lines)])
+            entries, exits, numbers = bits[:, :-1], bits[:, 1:], lines_before + np.arange(len(lines))
+            starts = np.maximum.accumulate(np.where(entries == 0, numbers, starts[:, -1:]), axis=1)
+            edges = np.union1d([0, len(lines)], np.flatnonzero((entries == 0).any(axis=0)))
+            heads, tails = edges[:-1], edges[1:] - 1
+            columns = {name: lines[name].take(heads) for name in _BLOCK} | {"line_no": numbers[heads]}
+            columns["text"] = pc.binary_join(pa.ListArray.from_arrays(edges, lines["line"]), b"\n")
+            for bit in (0, 1):
+                columns[f"start_{bit}"] = pa.array(starts[bit, heads], mask=starts[bit, heads] < 0)
+                columns[f"exit_{bit}"] = exits[bit, tails]
+            yield pa.record_batch(columns)
+            lines_before += len(lines)
+
+
+def _exit_bits(incoming: np.ndarray, lines: pa.RecordBatch) -> np.ndarray:
+    """The bit after each line, in one row per incoming bit: the last value set, turned by the flips since."""
+    exit_0, exit_1 = lines["exit_0"].to_numpy(), lines["exit_1"].to_numpy()
+    flips = np.cumsum(exit_0 > exit_1)
+    last_set = np.maximum.accumulate(np.where(exit_0 == exit_1, np.arange(len(lines)), -1))
+    return (np.where(last_set >= 0, (exit_0 + flips)[last_set], incoming) + flips) % 2
+
+
+def _block_offsets(segments: DataFrame, root_depth: int) -> DataFrame:
     """Per block: its export, the position of its line 0, its incoming bit and the record it continues."""
-    summaries = scanned.groupBy(_BLOCK).agg(
-        *[F.expr(f"max_by(if(entry_{start} = 1, exit_1, exit_0), line_no) AS exit_{start}") for start in (0, 1)],
-        *[F.expr(f"max(if(entry_{start} = 0, line_no, NULL)) AS last_start_{start}") for start in (0, 1)],
+    summaries = segments.groupBy(_BLOCK).agg(
+        *[F.max_by(f"exit_{bit}", "line_no").alias(f"exit_{bit}") for bit in (0, 1)],
+        *[F.max(f"start_{bit}").alias(f"last_start_{bit}") for bit in (0, 1)],
     )
-    in_file = Window.partitionBy("path").orderBy("block")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     in_export = Window.partitionBy("file_name").orderBy(_BLOCK)
-    placed = summaries.withColumn("file_name", export_name("path")).withColumn(
-        "offset", F.shiftleft(F.row_number().over(in_export).cast("bigint"), 32)
-    )
-    last_start = F.expr("offset + if(entry_0 = 1, last_start_1, last_start_0)")
-    open_record = F.max(last_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return _with_entry_state(placed, in_file).select(
-        *_BLOCK, "file_name", "offset", F.col("entry_0").alias("incoming"), open_record.alias("open_record")
+    last_set = F.last(F.expr("CASE WHEN exit_0 = exit_1 THEN exit_0 + flips END"), ignorenulls=True).over(earlier)
+    last_start = F.expr("offset + if(incoming = 1, last_start_1, last_start_0)")
+    return (
+        summaries.withColumn("file_name", export_name("path", root_depth))
+        .withColumn("offset", F.shiftleft(F.row_number().over(in_export).cast("bigint"), 32))
+        .withColumn("flips", F.zeroifnull(F.sum(F.expr("int(exit_0 > exit_1)")).over(earlier)))
+        .withColumn("incoming", (F.zeroifnull(last_set) + F.col("flips")) % 2)
+        .select(*_BLOCK, "file_name", "offset", "incoming", F.max(last_start).over(earlier).alias("open_record"))
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """The non-empty records (file_name, position, record) of `located_lines`, still in scan order."""
-    in_block = Window.partitionBy(_BLOCK).orderBy("scan_order")
-    steps = lines.withColumn("scan_order", F.monotonically_increasing_id()).withColumns(
-        {f"exit_{start}": ends_inside_quotes(F.col("line"), bool(start)).cast("int") for start in (0, 1)}
-    )
-    scanned = _with_entry_state(steps.withColumn("line_no", F.row_number().over(in_block)), in_block)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = {
-        f"start_{start}": F.max(F.expr(f"if(entry_{start} = 0, line_no, NULL)")).over(so_far) for start in (0, 1)
-    }
-    placed = (
-        scanned.withColumns(starts)
-        .join(broadcast_if_small(checkpoint(_block_offsets(scanned))), _BLOCK)
-        .selectExpr(
-            "file_name",
-            "coalesce(offset + if(incoming = 1, start_1, start_0), open_record) AS position",
-            "offset + line_no AS line_position",
-            "if(incoming = 1, entry_1, entry_0) = 0 AND exit_0 = 0 AS is_whole",
-            "line",
-        )
-    )
-    single = placed.where("is_whole").selectExpr("file_name", "position", "line AS record")
-    in_order = F.array_sort(F.collect_list(F.struct("line_position", "line")))
-    stitched = (
-        placed.where("NOT is_whole")
-        .groupBy("file_name", "position")
-        .agg(F.array_join(in_order.line, "\n").alias("record"))
-    )
-    record = F.col("record")
-    has_windows_ending = record.endswith("\r") & ~ends_inside_quotes(record, False)
-    return (
-        single.unionByName(stitched)
-        .withColumn("record", F.when(has_windows_ending, F.left(record, F.length(record) - 1)).otherwise(record))
-        .where(record != "")
+def _stitched(fragments: DataFrame, limit: int) -> DataFrame:
+    """Join the fragments of each record, after making sure that they stay within the limit."""
+    length = F.sum(F.octet_length("record") + 1) - 1
+    too_long = fragments.groupBy(_RECORD).agg(length.alias("length")).where(F.col("length") > limit)
+    in_order = F.array_sort(F.collect_list(F.struct("line_position", "record")))
+    joined = fragments.join(too_long, _RECORD, "left_anti").groupBy(_RECORD).agg(F.array_join(in_order.record, "\n"))
+    apart = (
+        fragments.join(too_long, _RECORD, "left_semi")
+        .select("*", F.posexplode(F.split("record", "\n")).alias("number", "line"))
+        .selectExpr("file_name", "line_position + number", "line", "true")
     )
+    return joined.withColumn("is_too_long", F.lit(False)).union(apart)

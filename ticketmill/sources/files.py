@@ -23,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many steps lead from the root of its file system to a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

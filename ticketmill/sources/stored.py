@@ -83,12 +83,16 @@ class StoredTable:
         """Whether anything has been committed."""
         return is_published(self.spark, self.path)
 
+    def version(self) -> str:
+        """A label that changes with every commit."""
+        return self._live_commits()[-1].folder.rpartition("/")[2]
+
     def has(self, label: str) -> bool:
         """Whether the work with this label is already stored."""
         return any(commit.label == label for commit in list_commits(self.spark, self.path))
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], object] | None = None
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
@@ -105,21 +109,22 @@ class StoredTable:
         """Add rows and return them as stored."""
         return self._write(rows, APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, one per key, in place of any stored row with their key, and return them as stored."""
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
+        """Add rows, one per key, in place of any stored row with their key, and return them as stored.
+
+        `check` is as for `replace`.
+        """
         self._require_key()
         if self.exists() and len(self._live_commits()) >= MAX_PENDING_UPSERTS:
             self.compact()
-        return self._write(rows, UPSERT, label)
+        return self._write(rows, UPSERT, label, check)
 
     def compact(self) -> None:
         """Fold all commits into one, which makes the table cheap to read again."""
         self.replace(self.read())
 
-    def all_versions(self) -> DataFrame:
-        """The current rows and those that upserts have superseded. Unlike `read`, this never needs a shuffle."""
-        return self._scan([commit.folder for commit in self._live_commits()])
-
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
         live = self._live_commits()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.errors import InputError
 from ticketmill.schema import KEY
-from ticketmill.session import apply_defaults
 from ticketmill.sources import files
 from ticketmill.sources.stored import StoredTable
 from ticketmill.workspace import application_dir, output_folder
@@ -37,7 +36,7 @@ def model_path(spark: SparkSession, data_dir: str, output_dir: str | None, name:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table, which may be plain Parquet or a ticket table stored by another job."""
-    path = table_path(apply_defaults(spark), data_dir, name)
+    path = table_path(spark, data_dir, name)
     try:
         if not files.exists(spark, path):
             raise InputError(f"Table {name} was not found at {path}")

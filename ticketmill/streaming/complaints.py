@@ -1,37 +1,35 @@
 """Streams of complaints from the web form, and of the text service's replies to them."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.functions.numbers import seconds_between
 from ticketmill.ml.triage import TriageModels
-from ticketmill.operators.joins import broadcast_if_small, with_group_minimum
 from ticketmill.operators.junk import JunkCheck
 from ticketmill.operators.knowledge import KnowledgeIndex, questions
 from ticketmill.sources.stored import StoredTable
-from ticketmill.streaming.sink import start_stream
-from ticketmill.workspace import cached, checkpoint
+from ticketmill.streaming.sink import BatchWriter, start_stream, start_stream_with_memory
+from ticketmill.workspace import cached
 
 _HOUR_COUNTS = ("complaints", "empty_complaints", "junk_complaints")
+# Over how many tasks the replies to one complaint are spread. A running stream's state depends on it.
+_REPLY_SALTS = 8
 
 
-def first_deliveries(complaints: DataFrame) -> DataFrame:
-    """Each complaint once, however late it is delivered again. The state holds nothing but ids.
+def _for_first_deliveries(complaints: DataFrame, table: StoredTable, write: BatchWriter) -> StreamingQuery:
+    """Pass each complaint to `write` once, however late it is delivered again.
 
-    On a stream, `dropDuplicates` shuffles every copy to its id's task. So copies are first thinned where they
-    are read, which keeps a flood of one complaint from meeting in one place.
+    The state counts the deliveries of each id, and a complaint is new if its batch holds all of them. Unlike
+    `dropDuplicates` on a stream, this folds a flood of one complaint before the shuffle.
     """
+    deliveries = F.count("*").alias("deliveries")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["complaint_id"].to_numpy(), return_index=True)[1])
+    def write_new(batch: DataFrame, totals: DataFrame, label: str) -> None:
+        folded = batch.groupBy("complaint_id").agg(deliveries, F.first(F.struct("*")).alias("complaint"))
+        write(folded.join(totals, totals.columns, "left_semi").select("complaint.*"), label)
 
-    return complaints.mapInArrow(thin, complaints.schema).dropDuplicates(["complaint_id"])
+    return start_stream_with_memory(complaints, complaints.groupBy("complaint_id").agg(deliveries), table, write_new)
 
 
 def triage(complaints: DataFrame, models: TriageModels, junk_check: JunkCheck, table: StoredTable) -> StreamingQuery:
@@ -40,7 +38,7 @@ def triage(complaints: DataFrame, models: TriageModels, junk_check: JunkCheck, t
     def write(batch: DataFrame, label: str) -> None:
         table.append(models.triage(batch, junk_check, "submitted_at"), label)
 
-    return start_stream(first_deliveries(complaints), table, write)
+    return _for_first_deliveries(complaints, table, write)
 
 
 def count_junk(complaints: DataFrame, junk_check: JunkCheck, table: StoredTable) -> StreamingQuery:
@@ -60,7 +58,7 @@ def count_junk(complaints: DataFrame, junk_check: JunkCheck, table: StoredTable)
         share = F.expr("(empty_complaints + junk_complaints) / complaints")
         table.replace(hours.withColumn("rejected_share", share), label)
 
-    return start_stream(first_deliveries(complaints), table, write)
+    return _for_first_deliveries(complaints, table, write)
 
 
 def attach_cases(complaints: DataFrame, index: KnowledgeIndex, table: StoredTable) -> StreamingQuery:
@@ -70,43 +68,36 @@ def attach_cases(complaints: DataFrame, index: KnowledgeIndex, table: StoredTabl
         with cached(batch):
             table.append(index.with_sources(batch).select("complaint_id", "case_ids", "context"), label)
 
-    return start_stream(first_deliveries(questions(complaints).select("complaint_id", "embedding")), table, write)
+    return _for_first_deliveries(questions(complaints).select("complaint_id", "embedding"), table, write)
 
 
-def reply_latency(events: DataFrame) -> DataFrame:
-    """Per complaint, the number of replies since its submission, the first of them and the wait for it.
+def match_replies(complaints: DataFrame, replies: DataFrame, subtotals: StoredTable) -> StreamingQuery:
+    """Match replies to complaints, whichever arrives first, and append what each batch adds to a complaint.
 
-    An event is a complaint, with `submitted_at`, or a reply to one, with `reply_id` and `received_at`.
+    The join keeps ids and times as state, so a batch costs only its own rows. `reply_latency` reads the result.
     """
-    is_reply = F.isnotnull("reply_id")
-    different = events.where(is_reply).union(events.where(~is_reply).distinct())
-    answer = F.when(F.col("received_at") >= F.col("sent_at"), F.struct("received_at", "reply_id"))
+
+    def write(batch: DataFrame, label: str) -> None:
+        by_complaint = batch.groupBy("complaint_id", "submitted_at")
+        subtotals.append(by_complaint.agg(F.count("reply").alias("replies"), F.min("reply").alias("first")), label)
+
+    sent = complaints.select("complaint_id", "submitted_at").dropDuplicates(["complaint_id"])
+    salted = replies.select("*", F.pmod(F.hash("reply_id"), F.lit(_REPLY_SALTS)).alias("salt"))
+    matches = (
+        sent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_REPLY_SALTS - 1))))
+        .join(salted.select("complaint_id", "salt", "received_at", "reply_id"), ["complaint_id", "salt"])
+        .where("received_at >= submitted_at")
+        .select(*sent.columns, F.struct("received_at", "reply_id").alias("reply"))
+    )
+    return start_stream(matches.unionByName(sent, allowMissingColumns=True), subtotals, write)
+
+
+def reply_latency(subtotals: DataFrame) -> DataFrame:
+    """Per complaint, the number of replies since its submission, the first of them and the wait for it."""
     return (
-        with_group_minimum(different, "complaint_id", "submitted_at", "sent_at", unique_column="reply_id")
-        .where("sent_at IS NOT NULL")
-        .groupBy("complaint_id", F.col("sent_at").alias("submitted_at"))
-        .agg(F.count(answer).alias("replies"), F.min(answer).alias("first"))
+        subtotals.groupBy("complaint_id", "submitted_at")
+        .agg(F.sum("replies").alias("replies"), F.min("first").alias("first"))
         .withColumn("first_reply_id", F.col("first.reply_id"))
         .withColumn("wait_seconds", seconds_between("submitted_at", "first.received_at").cast("double"))
         .drop("first")
     )
-
-
-def match_replies(complaints: DataFrame, replies: DataFrame, log: StoredTable, table: StoredTable) -> StreamingQuery:
-    """Keep the `reply_latency` of every complaint up to date, whichever of it and its replies arrives first.
-
-    A stream-stream join would keep all replies to one complaint in one task. Instead, the ids and times of
-    both streams are appended to `log`, and a batch recomputes just the complaints that it mentions.
-    """
-
-    def write(batch: DataFrame, label: str) -> None:
-        mentioned = checkpoint(log.append(batch, label).select("complaint_id").distinct())
-        lowest, highest = mentioned.agg(F.min("complaint_id"), F.max("complaint_id")).first()
-        in_range = log.read().where(F.col("complaint_id").between(lowest, highest))
-        relevant = in_range.join(broadcast_if_small(mentioned), "complaint_id", "left_semi")
-        table.upsert(reply_latency(checkpoint(relevant)), label)
-
-    events = complaints.select("complaint_id", "submitted_at").unionByName(
-        replies.select("complaint_id", "reply_id", "received_at"), allowMissingColumns=True
-    )
-    return start_stream(events, table, write)

@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketmill.session import borrowed_defaults
 from ticketmill.sources.stored import StoredTable
+from ticketmill.workspace import cached
 
 INTERVAL_SETTING = "spark.ticketmill.stream.interval"
 
@@ -31,4 +34,27 @@ def start_stream(rows: DataFrame, table: StoredTable, write: BatchWriter, mode:
     interval = rows.sparkSession.conf.get(INTERVAL_SETTING, None)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(store).start()
+    # A query keeps the settings that it starts with.
+    with borrowed_defaults(rows.sparkSession):
+        return writer.foreachBatch(store).start()
+
+
+def start_stream_with_memory(
+    rows: DataFrame, memory: DataFrame, table: StoredTable, write: Callable[[DataFrame, DataFrame, str], object]
+) -> StreamingQuery:
+    """Like `start_stream`, but `write` also gets the entries of `memory` that the batch has touched.
+
+    `memory` is an aggregate of the same stream, such as the lowest row number of each id. Only that is kept as
+    state, never the rows themselves; a hot key is folded before the shuffle; and a batch reads nothing that
+    earlier ones have stored.
+    """
+
+    def split(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            batch.count()
+            write(*[batch.where(F.isnotnull(part)).select(f"{part}.*") for part in batch.columns], label)
+
+    both = rows.select(F.struct("*").alias("row")).unionByName(
+        memory.select(F.struct("*").alias("memory")), allowMissingColumns=True
+    )
+    return start_stream(both, table, split, "update")

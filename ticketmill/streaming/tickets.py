@@ -13,22 +13,23 @@ from ticketmill.functions.parsing import is_missing
 from ticketmill.operators.cleaning import cleaned_columns
 from ticketmill.operators.identity import ID, first_copies, id_fault, with_id
 from ticketmill.operators.outliers import Bounds
+from ticketmill.operators.ranking import first_per_key
 from ticketmill.operators.values import VALUE_RULES, breaks, cleaned, with_values
-from ticketmill.schema import DATE_FIELDS, EMAIL, KEY, NUMBER_FIELDS, TICKET_FIELDS
+from ticketmill.schema import KEY, TICKET_FIELDS
 from ticketmill.sources.csv_exports import ACCEPTED_SCHEMA, Exports
 from ticketmill.sources.stored import StoredTable
-from ticketmill.streaming.sink import start_stream
+from ticketmill.streaming.sink import start_stream, start_stream_with_memory
 from ticketmill.workspace import concurrently
 
 STATUS_FIELDS = ("status", "priority")
 
 
-def ingest_exports(arrivals: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> StreamingQuery:
-    """For a stream of file paths, append the well-formed records to one table and the refused ones to another."""
+def ingest_exports(arrivals: DataFrame, inbox: str, accepted: StoredTable, quarantine: StoredTable) -> StreamingQuery:
+    """For the files arriving in an inbox, append well-formed records to one table and refused ones to another."""
 
     def write(batch: DataFrame, label: str) -> None:
         # A batch holds a bounded number of paths and none of the files' content.
-        exports = Exports.arrived(accepted.spark, [row.path for row in batch.collect()])
+        exports = Exports.arrived(accepted.spark, inbox, [row.path for row in batch.collect()])
         quarantine.append(exports.quarantine(), label)
         accepted.append(exports.accepted().drop("position"), label)
 
@@ -36,21 +37,20 @@ def ingest_exports(arrivals: DataFrame, accepted: StoredTable, quarantine: Store
     return start_stream(arrivals, accepted, write)
 
 
-def keep_first_copies(raw: DataFrame, table: StoredTable) -> StreamingQuery:
-    """Keep each valid id's row with the lowest `row_no` so far, and the number of its `copies`.
+def keep_first_copies(raw: DataFrame, table: StoredTable, copies: StoredTable) -> StreamingQuery:
+    """Keep each valid id's row with the lowest `row_no` so far in one table, and its number of `copies` in another.
 
-    Spark's `dropDuplicates` would keep the row that happens to arrive first. An aggregate corrects itself
-    when an earlier row comes late, and folds the copies of a hot id before they are shuffled.
+    Spark's `dropDuplicates` would keep the row that happens to arrive first. Remembering the lowest number lets
+    an earlier row that comes late take its place.
     """
-    others = [name for name in raw.columns if name != KEY]
-    firsts = (
-        with_id(raw)
-        .where(F.isnotnull(ID))
-        .groupBy(F.col(ID).alias(KEY))
-        .agg(F.min_by(F.struct(*others), "row_no").alias("first"), F.count("*").alias("copies"))
-        .select(KEY, "first.*", "copies")
-    )
-    return start_stream(firsts, table, table.upsert, "update")
+
+    def write(batch: DataFrame, seen: DataFrame, label: str) -> None:
+        table.upsert(first_per_key(batch, [KEY], ["row_no"]).join(seen, [KEY, "row_no"], "left_semi"), label)
+        copies.upsert(seen.drop("row_no"), label)
+
+    rows = with_id(raw).where(F.isnotnull(ID)).withColumn(KEY, F.col(ID)).select(raw.columns)
+    memory = rows.groupBy(KEY).agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
+    return start_stream_with_memory(rows, memory, copies, write)
 
 
 def track_status(raw: DataFrame, table: StoredTable) -> StreamingQuery:
@@ -81,7 +81,7 @@ def count_faults(raw: DataFrame, table: StoredTable) -> StreamingQuery:
         return total([breaks(rule, field) for rule in rules for field in VALUE_RULES[rule]])
 
     counters = (
-        with_values(with_id(raw), (EMAIL, *NUMBER_FIELDS, *DATE_FIELDS))
+        with_values(with_id(raw), TICKET_FIELDS[1:])
         .groupBy(F.col("received_at").cast("date").alias("arrival_day"))
         .agg(
             F.count("*").alias("rows_read"),
@@ -101,17 +101,12 @@ def clean_rows(
 ) -> StreamingQuery:
     """Keep the cleaned form of each valid id's lowest row in `tickets`, with that `row_no`.
 
-    Whole tickets would make the state store a second copy of the table. So the table is the memory: a batch
-    looks up the stored row numbers in its own range of ids, and writes only the rows that come before them.
+    The state holds each id's lowest row number, and a batch writes only the rows that have just become that.
     """
 
-    def write(batch: DataFrame, label: str) -> None:
-        rows_read, valid_ids, lowest, highest = batch.agg(F.count("*"), F.count(ID), F.min(ID), F.max(ID)).first()
-        firsts = first_copies(batch.select(raw.columns))
-        if tickets.exists():
-            seen = tickets.all_versions().where(F.col(KEY).between(lowest, highest))
-            seen = seen.selectExpr(f"{KEY} AS seen_id", "row_no AS seen_row_no")
-            firsts = firsts.join(seen, F.expr(f"seen_id = {ID} AND seen_row_no <= row_no"), "left_anti")
+    def write(batch: DataFrame, lowest: DataFrame, label: str) -> None:
+        rows_read, valid_ids = batch.agg(F.count("*"), F.count(ID)).first()
+        firsts = first_copies(batch.select(raw.columns)).join(lowest, [ID, "row_no"], "left_semi")
         kept = with_values(firsts, TICKET_FIELDS[1:]).select(*cleaned_columns(bounds), "row_no")
         refused = batch.where(F.isnull(ID)).select(*raw.columns, id_fault().alias("reason"))
         written, _ = concurrently(
@@ -125,4 +120,5 @@ def clean_rows(
         )
         progress.append(counts, label)
 
-    return start_stream(with_id(raw), progress, write)
+    rows = with_id(raw)
+    return start_stream_with_memory(rows, rows.groupBy(ID).agg(F.min("row_no").alias("row_no")), progress, write)
