@@ -7,11 +7,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import rows_of, shuffled_bytes
 from ticketmill.cli import JOBS, main
-from ticketmill.plans.exports import import_cases, import_exports, import_history
+from ticketmill.errors import LoadError
+from ticketmill.plans.exports import import_cases, import_exports, import_history, reconcile_csv_run
 from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.csv_exports import Exports
+from ticketmill.sources.csv_tables import read_csv, write_cleaned_csv
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table
 
@@ -40,6 +42,50 @@ def test_files_are_found_by_pattern_and_may_be_empty_compressed_or_garbled(spark
     assert rows_of(exports.quarantine()) == [("packed.csv.gz", "3,caf\N{REPLACEMENT CHARACTER}", "bad_encoding")]
 
 
+def test_equal_base_names_keep_their_own_headers_and_no_matched_file_vanishes(spark, tmp_path):
+    contents = {"d 1/x.csv": "ticket_id,status\n1,Open", "d2/x.csv": "status,ticket_id\nClosed,2", "d2/_x.csv": "x"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    exports = Exports.read(spark, str(tmp_path), "*/*.csv")
+    accepted = exports.accepted().select("file_name", "ticket_id", "status")
+    assert rows_of(accepted) == [("d 1/x.csv", "1", "Open"), ("d2/x.csv", "2", "Closed")]
+    verdicts = dict(exports.file_checks().select("file_name", "verdict").collect())
+    assert verdicts == dict(zip(contents, ["ok", "ok", "hidden_name"]))
+    assert rows_of(exports.quarantine()) == [("d2/_x.csv", None, "hidden_name")]
+
+
+@pytest.mark.parametrize("block_bytes", ["700", "1m"])
+def test_an_unclosed_quote_builds_no_long_value_and_loses_no_line(spark, tmp_path, settings, block_bytes):
+    swallowed = ['2,"stray', *[f"{number},Open" for number in range(3, 300)], '300,Open"']
+    (tmp_path / "x.csv").write_text("\n".join(["ticket_id,status", "1,Open", *swallowed, '301,"two\nlines"']))
+    settings({"spark.ticketmill.csv.maxRecordBytes": "1000", "spark.sql.files.maxPartitionBytes": block_bytes})
+    exports = Exports.read(spark, str(tmp_path))
+    assert rows_of(exports.accepted().select("ticket_id", "status")) == [("1", "Open"), ("301", "two\nlines")]
+    assert sorted(exports.quarantine().collect()) == [("x.csv", line, "too_long") for line in sorted(swallowed)]
+
+
+def test_lines_are_not_shuffled(spark, tmp_path):
+    rng = random.Random(6)
+    records = [f'{number},"{rng.randbytes(50).hex()}\n{rng.randbytes(50).hex()}","a,b"' for number in range(5000)]
+    (tmp_path / "x.csv").write_text("\n".join(["ticket_id,issue_description,status", *records]))
+    before = shuffled_bytes(spark)
+    assert Exports.read(spark, str(tmp_path)).accepted().count() == 5000
+    assert 0 < shuffled_bytes(spark) - before < 20_000
+
+
+def test_the_balance_notices_a_cleaned_csv_that_has_lost_a_row(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("ticket_id\n1\n1\n2\n3,surplus\n")
+    output = tmp_path / "out"
+    assert clean(tmp_path / "x.csv", output) == 0
+    assert rows_of(reconcile_csv_run(spark, "unused", str(output))) == [("x.csv", 1, 4, 1, 3, 1, 1, 2)]
+    assert "Corrupt rows" in next(output.glob("reports/csv_run_balance_*.txt")).read_text()
+    cleaned = str(output / "tickets_clean_csv")
+    write_cleaned_csv(read_csv(spark, cleaned).limit(1), cleaned)
+    with pytest.raises(LoadError, match="cleaned CSV has 1 records where the balance has 2"):
+        reconcile_csv_run(spark, "unused", str(output))
+
+
 def test_imported_exports_are_numbered_in_file_order(spark, tmp_path, as_if_large):
     for name, ids in (("b.csv", range(40, 0, -1)), ("a.csv", range(80, 40, -1))):
         (tmp_path / name).write_text("\n".join(["ticket_id", *map(str, ids)]))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
 from ticketmill.errors import InputError, LoadError
+from ticketmill.operators.loading import require_row_count
 from ticketmill.plans import evaluation, evaluation_sql, warehouse, warehouse_sql
 from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table
-from ticketmill.sources.warehouse import open_warehouse
+from ticketmill.sources.warehouse import open_warehouse, table_names
 
 
 def test_bad_loads_are_refused_before_anything_is_written(spark, awkward_dir, tmp_path):
@@ -61,6 +62,20 @@ def test_a_database_can_be_loaded_and_inspected(spark, sample_dir, settings):
     with pytest.raises(Exception, match="duplicate key"):
         warehouse.preview_tickets(spark, sample_dir).write.jdbc(url, "customer_support_tickets", "append")
 
+    database = open_warehouse(spark, "unused")
+    with pytest.raises(LoadError):
+        database.replace(warehouse.preview_tickets(spark, sample_dir), lambda rows: require_row_count(rows.count(), 6))
+    assert (database.read().count(), table_names(database)) == (len(expected), ["CUSTOMER_SUPPORT_TICKETS"])
+
+
+def test_the_audit_shows_the_loaded_table_without_naming_customers(spark, awkward_dir, settings, capsys):
+    warehouse.audit_loaded_warehouse(spark, awkward_dir)
+    shown = capsys.readouterr().err
+    assert "warehouse: customer_support_tickets" in shown and "(hidden)" in shown
+    settings({"spark.ticketmill.warehouse.location": "jdbc:nowhere:desk"})
+    with pytest.raises(InputError, match="warehouse cannot be reached"):
+        warehouse.audit_loaded_warehouse(spark, awkward_dir)
+
 
 def test_an_unreachable_namespace_is_named(spark, settings):
     settings({"spark.sql.catalog.lost": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"})

@@ -14,6 +14,7 @@ from ticketmill.operators.identity import ID, first_copies, id_verdicts, with_id
 from ticketmill.operators.outliers import Bounds, fit_bounds, is_outlier
 from ticketmill.operators.report import QualityReport
 from ticketmill.operators.values import VALUE_RULES, breaks, cleaned, parsed, with_values
+from ticketmill.rules import CHUNK_ROWS
 from ticketmill.schema import KEY, NUMBER_FIELDS, TICKET_FIELDS
 from ticketmill.workspace import checkpoint, concurrently
 
@@ -31,6 +32,20 @@ def kept_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_values(first_copies(raw), fields).select(*[cleaned(field).alias(field) for field in (KEY, *fields)])
 
 
+def file_balance(checks: DataFrame, accepted: DataFrame, quarantine: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each checked export file, how many of its records were corrupt, read, removed and retained."""
+    balance = checks.selectExpr("file_name", "header_columns AS total_columns", "data_records")
+    counted = {"corrupt_rows": quarantine, "rows_read": accepted, "rows_retained": first_copies(accepted, order)}
+    for name, rows in counted.items():
+        balance = balance.join(rows.groupBy("file_name").agg(F.count("*").alias(name)), "file_name", "left")
+    return balance.fillna(0).selectExpr(
+        "* EXCEPT (rows_retained)",
+        f"ceil(rows_read / {CHUNK_ROWS}) AS chunks",
+        "rows_read - rows_retained AS rows_removed",
+        "rows_retained",
+    )
+
+
 class CleaningRun:
     """The cleaning of one raw table, whose rows count as earlier or later by the columns in `order`.
 

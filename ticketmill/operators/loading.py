@@ -55,11 +55,28 @@ def conversion_problems(tickets: DataFrame) -> DataFrame:
     )
 
 
-def count_unique_tickets(tickets: DataFrame) -> int:
-    """The number of rows, after making sure that the ticket id is filled and unique."""
-    rows, filled, distinct = tickets.agg(F.count("*"), F.count(KEY), F.count_distinct(KEY)).first()
+def merge_effects(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """Per stored column, its filled values, and what an export would do to those of the tickets that it repeats."""
+    pairs = stored.alias("old").join(export.alias("new"), F.expr(f"old.{KEY} = new.{KEY}"), "left")
+    columns = [
+        f"""struct(
+            '{name}' AS column_name, {position} AS ordinal_position, '{kind}' AS data_type,
+            count(old.{name}) AS non_null,
+            count_if(new.{KEY} IS NOT NULL AND old.{name} <=> new.{name}) AS unchanged,
+            count_if(old.{name} IS NULL AND new.{name} IS NOT NULL) AS filled,
+            count_if(new.{KEY} IS NOT NULL AND old.{name} IS NOT NULL AND new.{name} IS NULL) AS emptied,
+            count_if(old.{name} != new.{name}) AS changed
+        )"""
+        for position, (name, kind) in enumerate(stored.dtypes, start=1)
+    ]
+    return pairs.selectExpr(f"inline(array({', '.join(columns)}))")
+
+
+def count_unique(table: DataFrame, key: str = KEY) -> int:
+    """The number of rows, after making sure that the key is filled and unique."""
+    rows, filled, distinct = table.agg(F.count("*"), F.count(key), F.count_distinct(key)).first()
     if distinct != rows:
-        raise LoadError(f"{KEY} is no primary key: {rows - filled} rows lack it and {filled - distinct} repeat one")
+        raise LoadError(f"{key} is no primary key: {rows - filled} rows lack it and {filled - distinct} repeat one")
     return rows
 
 

@@ -1,11 +1,13 @@
 """The data-quality report of a cleaning run."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
 
 from ticketmill.operators.values import VALUE_RULES
+from ticketmill.rules import CHUNK_ROWS
 from ticketmill.schema import KEY, NUMBER_FIELDS
 
 WHOLE_TABLE = "*"
@@ -61,11 +63,13 @@ class QualityReport:
         ]
 
     def render(self) -> str:
-        """The report as text: two headline rates, then each metric with its worst columns."""
+        """The report as text: two headline rates and the size of the input, then each metric with its worst columns."""
         cells = self.rows_read * len(self.missing)
         lines = [
             ("Missing cells", _percentage(sum(self.missing.values()), cells, 3)),
             ("Retention", _percentage(self.rows_retained, self.rows_read, 2)),
+            ("Columns", f"{len(self.missing)}"),
+            (f"Chunks of {CHUNK_ROWS:,} rows", f"{math.ceil(self.rows_read / CHUNK_ROWS):,}"),
         ]
         for metric, rows in groupby(self.counters(), key=lambda counter: counter[0]):
             columns = Counter({column: value for _, column, value in rows})
@@ -75,7 +79,12 @@ class QualityReport:
                 for column, value in columns.most_common(TOP_MISSING)
                 if value and column != WHOLE_TABLE
             ]
-        return "Ticket data quality\n\n" + "".join(f"{name:<36}{value:>18}\n" for name, value in lines)
+        return render_lines("Ticket data quality", lines)
+
+
+def render_lines(title: str, lines: list[tuple[str, str]]) -> str:
+    """Names and values in two columns under a title."""
+    return f"{title}\n\n" + "".join(f"{name:<36}{value:>18}\n" for name, value in lines)
 
 
 def _percentage(part: int, whole: int, decimals: int) -> str:

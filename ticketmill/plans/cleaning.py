@@ -25,12 +25,16 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tickets_raw")
 
 
+def save_text(spark: SparkSession, content: str, folder: str, name: str) -> None:
+    """Store a report under a time-stamped name, and log it."""
+    path = f"{folder}/reports/{name}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}.txt"
+    files.write_file(spark, path, content.encode())
+    logger.info("Saved to %s\n%s", path, content)
+
+
 def save_report(spark: SparkSession, report: QualityReport, folder: str) -> DataFrame:
     """Store a run's counters as a table, and its text under a time-stamped name. Returns the counters."""
-    rendered = report.render()
-    path = f"{folder}/reports/data_quality_report_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}.txt"
-    files.write_file(spark, path, rendered.encode())
-    logger.info("Saved to %s\n%s", path, rendered)
+    save_text(spark, report.render(), folder, "data_quality_report")
     return write_table(local_frame(spark, report.counters(), COUNTER_SCHEMA), folder, "quality_counters")
 
 

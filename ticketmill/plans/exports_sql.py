@@ -2,6 +2,7 @@
 
 from ticketmill.plans.cleaning_sql import CLEANED, fences_of, parsed_rows
 from ticketmill.plans.sql_terms import each, present, quoted
+from ticketmill.rules import CHUNK_ROWS
 from ticketmill.schema import TICKET_FIELDS
 
 
@@ -61,3 +62,16 @@ CSV_FILE_CHECKS = f"""
         list_filter(found, lambda name: NOT list_contains(wanted, name)) AS unknown_columns
     FROM described
 """
+
+RECONCILE_CSV_RUN = f"""
+    WITH {_RECORDS}, {parsed_rows("accepted")},
+    taken AS (
+        SELECT file_name, count(*) AS rows_in, count(*) FILTER (row_no IN (SELECT row_no FROM kept)) AS rows_out
+        FROM accepted GROUP BY file_name
+    )
+    SELECT file_name, header_columns AS total_columns, data_records,
+        data_records - coalesce(rows_in, 0) AS corrupt_rows, coalesce(rows_in, 0) AS rows_read,
+        ceil(rows_read / {CHUNK_ROWS})::BIGINT AS chunks, coalesce(rows_in - rows_out, 0) AS rows_removed,
+        coalesce(rows_out, 0) AS rows_retained
+    FROM ({CSV_FILE_CHECKS}) LEFT JOIN taken USING (file_name)
+"""

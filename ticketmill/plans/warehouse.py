@@ -1,6 +1,8 @@
 """Jobs that build and maintain the feature table and the typed warehouse table."""
 
 import logging
+import sys
+from contextlib import redirect_stdout
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -13,16 +15,17 @@ from ticketmill.operators.cleaning import CleaningRun
 from ticketmill.operators.features import with_features
 from ticketmill.operators.loading import (
     conversion_problems,
-    count_unique_tickets,
+    count_unique,
+    merge_effects,
     require_row_count,
     with_warehouse_types,
 )
 from ticketmill.operators.profiling import table_inventory
 from ticketmill.plans.cleaning import clean_tickets
-from ticketmill.schema import CREATED, KEY, TICKET_FIELDS
+from ticketmill.schema import CREATED, EMAIL, KEY, TICKET_FIELDS
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table, write_table
-from ticketmill.sources.warehouse import DatabaseTable, open_warehouse
+from ticketmill.sources.warehouse import DatabaseTable, open_warehouse, table_names
 from ticketmill.workspace import concurrently, output_folder
 
 logger = logging.getLogger(__name__)
@@ -47,7 +50,7 @@ def load_tickets(tickets: DataFrame, target: StoredTable | DatabaseTable, strict
     Values that do not fit their type are rounded or nulled and logged; a `strict` load refuses them.
     """
     typed = with_warehouse_types(tickets)
-    checks = partial(count_unique_tickets, tickets), lambda: conversion_problems(tickets).collect()
+    checks = partial(count_unique, tickets), lambda: conversion_problems(tickets).collect()
     expected, found = concurrently(tickets.sparkSession, *checks)
     problems = ", ".join(f"{row.column_name} {row.problem}: {row.bad_values}" for row in sorted(found))
     if problems and strict:
@@ -75,12 +78,18 @@ def warehouse_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_problems(read_table(spark, data_dir, "ticket_history"))
 
 
+def _show_preview(tickets: DataFrame) -> None:
+    """Print a few tickets. Job output ends up in logs, so it must not name a customer."""
+    hidden = {field: F.when(F.isnotnull(field), "(hidden)") for field in ("customer_name", EMAIL)}
+    with redirect_stdout(sys.stderr):
+        tickets.limit(PREVIEW_ROWS).withColumns(hidden).show()
+
+
 def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the desk's tables with their columns, types and fill counts, and log a preview of the tickets."""
+    """List the desk's tables with their columns, types and fill counts, and show a preview of the tickets."""
     opened = concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in DESK_TABLES])
     tables = dict(zip(DESK_TABLES, opened, strict=True))
-    for row in tables["ticket_history"].take(PREVIEW_ROWS):
-        logger.info("Preview: %s", row.asDict())
+    _show_preview(tables["ticket_history"])
     return table_inventory(tables)
 
 
@@ -151,6 +160,30 @@ def append_new_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     return target.read()
 
 
+def _loaded_tickets(target: StoredTable | DatabaseTable, data_dir: str) -> DataFrame:
+    """The warehouse table, which is loaded from the history if it does not exist yet."""
+    try:
+        if target.exists():
+            return target.read()
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError("The warehouse cannot be reached; check its location in the session's settings") from error
+    return load_tickets(read_table(target.spark, data_dir, "ticket_history"), target)
+
+
+def audit_loaded_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show the warehouse's tables and a few loaded tickets, and count per column what a merge would overwrite.
+
+    This is a dry run of `upsert_tickets`: the loaded table stays as it is.
+    """
+    target = open_warehouse(spark, output_folder(spark, output_dir))
+    cleaned, loaded = concurrently(
+        spark, partial(_cleaned_export, spark, data_dir), partial(_loaded_tickets, target, data_dir)
+    )
+    print("Tables in the warehouse:", ", ".join(table_names(target)), file=sys.stderr)
+    _show_preview(loaded)
+    return merge_effects(loaded, with_warehouse_types(cleaned))
+
+
 def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the cleaned export into the warehouse table by id, writing only the export's rows.
 
@@ -161,16 +194,14 @@ def upsert_tickets(spark: SparkSession, data_dir: str, output_dir: str | None =
     if isinstance(target, DatabaseTable):
         raise ConfigurationError("Merging needs a warehouse folder; a database can only be reloaded")
 
-    def load_if_absent() -> None:
-        if not target.exists():
-            target.replace(with_warehouse_types(read_table(spark, data_dir, "ticket_history")))
+    cleaned, before = concurrently(
+        spark, partial(_cleaned_export, spark, data_dir), partial(_loaded_tickets, target, data_dir)
+    )
 
-    cleaned, _ = concurrently(spark, partial(_cleaned_export, spark, data_dir), load_if_absent)
-    before = target.read()
-    batch = target.upsert(with_warehouse_types(cleaned))
+    def verify(written: DataFrame) -> None:
+        require_row_count(*concurrently(spark, partial(count_unique, written), cleaned.count))
 
-    expected = before.select(KEY).union(batch.select(KEY)).distinct()
-    require_row_count(*concurrently(spark, partial(count_unique_tickets, target.read()), expected.count))
+    batch = target.upsert(with_warehouse_types(cleaned), check=verify)
     changed = batch.join(before.select(KEY, F.lit("updated").alias("action")), KEY, "left")
     kept = before.join(batch, KEY, "left_anti").withColumn("action", F.lit("kept"))
     return changed.fillna({"action": "inserted"}).unionByName(kept)
@@ -182,6 +213,7 @@ JOBS = (
     warehouse_load_check,
     inspect_warehouse,
     inspect_catalog,
+    audit_loaded_warehouse,
     preview_tickets,
     refresh_all_tables,
     append_new_tickets,

@@ -80,6 +80,18 @@ def _columns(table: str) -> str:
         WHERE table_name = '{table}'"""
 
 
+def _merge_effects(field: str) -> str:
+    old, new = f"stored.{field}", f"batch.{field}"
+    return f"""
+        SELECT '{field}' AS column_name, {TICKET_FIELDS.index(field) + 1} AS ordinal_position,
+            replace(replace(lower(typeof(min({old}))), 'varchar', 'string'), 'integer', 'int') AS data_type,
+            (SELECT count({field}) FROM stored) AS non_null,
+            count(*) FILTER ({old} IS NOT DISTINCT FROM {new}) AS unchanged,
+            count({new}) FILTER ({old} IS NULL) AS filled, count({old}) FILTER ({new} IS NULL) AS emptied,
+            count(*) FILTER ({old} <> {new}) AS changed
+        FROM stored JOIN batch ON stored.ticket_id = batch.ticket_id"""
+
+
 ENGINEER_FEATURES = features_of("ticket_history")
 
 LOAD_WAREHOUSE = _warehouse_rows("ticket_history")
@@ -114,3 +126,8 @@ UPSERT_TICKETS = f"""
     SELECT *, if(ticket_id IN (SELECT ticket_id FROM stored), 'updated', 'inserted') AS action FROM batch
     UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN batch USING (ticket_id)
 """
+
+AUDIT_LOADED_WAREHOUSE = f"""
+    WITH {CLEANING}, batch AS MATERIALIZED ({_warehouse_rows("cleaned")}), stored AS MATERIALIZED ({LOAD_WAREHOUSE})
+    {each(TICKET_FIELDS, _merge_effects, " UNION ALL ")}
+"""

@@ -1,12 +1,15 @@
 """Where the warehouse table lives: in a Parquet folder, or in a database reached through JDBC."""
 
+import uuid
 from collections.abc import Callable, Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.schema import KEY
-from ticketmill.sources.stored import StoredTable
+from ticketmill.sources import files
+from ticketmill.sources.stored import StoredTable, is_published
 
 LOCATION_SETTING = "spark.ticketmill.warehouse.location"
 JDBC_SETTING_PREFIX = "spark.ticketmill.warehouse.jdbc."
@@ -23,19 +26,42 @@ class DatabaseTable:
         self.spark = spark
         self.options = {**_JDBC_DEFAULTS, **options, "url": url}
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Drop the table, create it with the types of `rows`, insert them and return them as stored.
+    def exists(self) -> bool:
+        """Whether the table is there."""
+        return self.options["dbtable"].rpartition(".")[2].strip('"').lower() in map(str.lower, self.table_names())
 
-        The primary key is added last, since building its index at once is faster than row by row.
+    def table_names(self) -> list[str]:
+        """The names of the database's tables."""
+        with closing(self._connect()) as connection:
+            listing, names = connection.getMetaData().getTables(None, None, "%", None), []
+            while listing.next():
+                if listing.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                    names.append(listing.getString("TABLE_NAME"))
+            return names
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> DataFrame:
+        """Make `rows`, with their types and a primary key, the whole table, and return them as stored.
+
+        They are inserted into a new table, which gets its key and is checked. Only then does it take the old
+        table's place, in one transaction, so a load that fails leaves the warehouse as it was.
         """
+        name = self.options["dbtable"]
+        schema, dot, bare_name = name.rpartition(".")
+        staging = f"{schema}{dot}ticket_load_{uuid.uuid4().hex[:12]}"
+        loaded = DatabaseTable(self.spark, self.options["url"], self.options | {"dbtable": staging})
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
         # Spark declares a column NOT NULL only if its expression cannot be null.
         key = F.coalesce(KEY, F.raise_error(f"A {KEY} is null"), F.lit(0))
-        rows.withColumn(KEY, key).write.format("jdbc").options(**self.options).mode("overwrite").save()
-        self._open(sessionInitStatement=f'ALTER TABLE {self.options["dbtable"]} ADD PRIMARY KEY ("{KEY}")').isEmpty()
-        stored = self.read()
-        if check:
-            check(stored)
-        return stored
+        try:
+            rows.withColumn(KEY, key).write.format("jdbc").options(**loaded.options).save()
+            self._execute(f'ALTER TABLE {staging} ADD PRIMARY KEY ({dialect.quoteIdentifier(KEY)})')
+            if check:
+                check(loaded.read())
+            self._execute(*[f"DROP TABLE {name}"] * self.exists(), dialect.renameTable(staging, bare_name))
+        finally:
+            if loaded.exists():
+                self._execute(f"DROP TABLE {staging}")
+        return self.read()
 
     def read(self) -> DataFrame:
         """The table, read in parallel by ranges of ticket ids."""
@@ -48,6 +74,30 @@ class DatabaseTable:
     def _open(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(**(self.options | options)).load()
 
+    def _connect(self):
+        """A connection made as Spark's JDBC source makes its own."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(self.options))
+        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options).apply(-1)
+
+    def _execute(self, *statements: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+def table_names(table: StoredTable | DatabaseTable) -> list[str]:
+    """All tables of the warehouse that holds this one, in name order."""
+    if isinstance(table, DatabaseTable):
+        return sorted(table.table_names())
+    beside = files.glob(table.spark, files.qualified(table.spark, table.path).rpartition("/")[0], "*")
+    return [path.rpartition("/")[2] for path in beside if is_published(table.spark, path)]
+
 
 def configured_database(spark: SparkSession) -> DatabaseTable | None:
     """The database that the session's settings name as the warehouse, if they do."""
