@@ -6,15 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, run_sql
-from ticketmill.errors import SchemaError
+from tests.helpers import rows_of, run_sql, table_rows
+from ticketmill.errors import InputError, SchemaError
 from ticketmill.functions.literals import local_frame
 from ticketmill.ml.blocks import add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
+from ticketmill.ml.comparison import Comparison
+from ticketmill.ml.decision_tree import DecisionTree
 from ticketmill.ml.linear import INTERCEPT, LinearSvm, Logistic
 from ticketmill.ml.tabular import BoostedAttributeModel
 from ticketmill.plans import models, preparation_sql
+from ticketmill.plans.preparation import training_texts
+from ticketmill.schema import TARGETS
 from ticketmill.sources.tables import read_table
 
 
@@ -28,6 +32,11 @@ def assert_beats_guessing(predictions, leads):
 def test_boosted_attribute_models_learn_and_can_be_loaded(spark, sample_dir, awkward_dir, tmp_path):
     predictions = models.train_tabular_boosted(spark, sample_dir, str(tmp_path)).collect()
     assert_beats_guessing(predictions, {"category": 0.1, "priority": 0.15})
+    labelled = [row for row in table_rows(sample_dir, "ticket_history") if None not in map(row.get, TARGETS)]
+    expected = [(row["ticket_id"], target, row[target]) for row in labelled for target in TARGETS]
+    assert sorted(row[:3] for row in predictions) == sorted(expected)
+    fifths = Counter({key: round(size / 5) for key, size in Counter(row[1:] for row in expected).items()})
+    assert Counter(row[1:3] for row in predictions if row.split == "test") == fifths
     loaded = BoostedAttributeModel.load(spark, str(tmp_path / "attribute_model_priority"), "priority")
     again, odd = (
         dict(loaded.predict(read_table(spark, folder, "ticket_history")).select("ticket_id", "prediction").collect())
@@ -43,7 +52,32 @@ def test_the_boosted_attribute_model_needs_the_columns_that_it_drops(spark, awkw
 
 
 def test_attribute_trees_learn(spark, sample_dir):
-    assert_beats_guessing(models.train_tabular_tree(spark, sample_dir).collect(), {"category": 0.05, "priority": 0.15})
+    predictions, history = models.train_tabular_tree(spark, sample_dir).collect(), table_rows(sample_dir, "ticket_history")
+    assert_beats_guessing(predictions, {"category": 0.05, "priority": 0.15})
+    for target in TARGETS:
+        expected = sorted((row["ticket_id"], row[target]) for row in history if row[target] is not None)
+        own = [row for row in predictions if row.target == target]
+        assert sorted((row.ticket_id, row.label) for row in own) == expected
+        assert abs(sum(row.split == "test" for row in own) - len(own) / 5) <= 2 * len(own) ** 0.5
+
+
+class Constant:
+    """A learner that always predicts the first label."""
+
+    def fit(self, rows, class_sizes):
+        return self
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", F.lit(0))
+
+
+def test_the_macro_f1_of_a_comparison_is_the_plain_mean_over_labels(spark, sample_dir):
+    comparison = Comparison(training_texts(spark, sample_dir))
+    for row in comparison.scores({"constant": Constant()}).collect():
+        sizes = dict(comparison.test.groupBy(row.target).count().collect())
+        first = comparison.train.agg(F.min(row.target)).first()[0]
+        right = sizes.setdefault(first, 0)
+        assert (row.correct, row.macro_f1) == (right, round(2 * right / (right + row.test_rows) / len(sizes), 4))
 
 
 @pytest.mark.parametrize(
@@ -57,7 +91,7 @@ def test_compared_models_share_a_split_and_learn(spark, sample_dir, job):
     assert len({(row.target, row.model) for row in scores}) == len(scores) == 4
     for row in scores:
         assert (row.train_rows, row.test_rows) == (len(labels) - test_rows, test_rows)
-        assert row.accuracy == round(row.correct / test_rows, 4) < 0.95
+        assert row.accuracy == round(row.correct / test_rows, 4) < 0.95 and 0 < row.macro_f1 < 1
         # The unscaled numbers drown the words in a neighbour's distance.
         assert row.model == "knn" or row.accuracy >= max(counts[row.target].values()) / len(labels) + 0.1
 
@@ -121,7 +155,60 @@ def test_boosted_trees_find_an_interaction_whatever_the_layout_and_losses(spark,
     assert rows_of(first.model.to_frame(spark)) == rows_of(second.model.to_frame(spark))
 
 
-@pytest.mark.parametrize("learner", [BoostedTrees(3, 0.3), Logistic(2), LinearSvm(2)], ids=lambda it: type(it).__name__)
+def test_boosted_trees_find_a_signal_too_rare_for_any_one_block(spark, monkeypatch):
+    monkeypatch.setattr("ticketmill.ml.blocks.BLOCK_ROWS", 100)
+    ids = spark.range(800).selectExpr("id AS ticket_id")
+    one_per_block = [row[1] for row in ids.groupBy(F.pmod(F.hash("ticket_id"), F.lit(8))).min("ticket_id").collect()]
+    rows = ids.withColumn("is_rare", F.col("ticket_id").isin(one_per_block)).selectExpr(
+        "ticket_id",
+        "if(is_rare, array(0, 1), array(0)) AS indices",
+        "if(is_rare, array(1D, 1D), array(1D)) AS values",
+        "if(is_rare, 'rare', 'usual') AS label",
+    )
+    assert Classifier.fit(BoostedTrees(96, 0.1), rows, "label").predict(rows).where("prediction != label").isEmpty()
+
+
+def depth_of(tree, node):
+    return 0 if node < 0 else 1 + max(depth_of(tree, branch) for branch in tree.branches[node])
+
+
+@pytest.mark.parametrize(("learner", "depth"), [(DecisionTree(task_rows=390), 50), (DecisionTree(7, task_rows=390), 7)])
+def test_a_tree_grows_as_deep_as_it_must_or_may(spark, learner, depth):
+    rows = spark.range(400).selectExpr(
+        "id AS ticket_id",
+        "if(id < 150, array(id % 50), array()) AS indices",
+        "if(id < 150, array(0.5D), array()) AS values",
+        "if(id < 150, 'has a word', 'has none') AS label",
+    )
+    fitted = Classifier.fit(learner, rows, "label")
+    assert depth_of(fitted.model, fitted.model.root) == depth
+    assert fitted.predict(rows).where("prediction != label").count() == 3 * (50 - depth)
+
+
+def test_a_tree_without_a_limit_tells_all_different_rows_apart(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS ticket_id",
+        "array(-7, id % 9) AS indices",
+        "array(1 + id / 1e9, double(hash(id) % 5)) AS values",
+        "string(pmod(hash(id, 1), 3) * (id % 2)) AS label",
+    )
+    fitted = Classifier.fit(DecisionTree(task_rows=2990), rows, "label")
+    assert fitted.predict(rows).where("prediction != label").isEmpty()
+
+
+def test_only_the_measured_size_of_a_model_limits_its_labels(spark, settings):
+    rows = spark.range(1100).selectExpr(
+        "id AS ticket_id", "array(0) AS indices", "array(1D) AS values", "string(id) AS label"
+    )
+    assert len(Classifier.fit(DecisionTree(1), rows, "label").labels) == 1100
+    settings({"spark.ticketmill.model.maxBytes": "1000"})
+    with pytest.raises(InputError, match="labels of label take"):
+        Classifier.fit(DecisionTree(1), rows, "label")
+
+
+@pytest.mark.parametrize(
+    "learner", [BoostedTrees(3, 0.3), DecisionTree(), Logistic(2), LinearSvm(2)], ids=lambda it: type(it).__name__
+)
 def test_one_class_without_features_or_no_rows_at_all(spark, learner):
     schema = "ticket_id bigint, indices array<int>, values array<double>, label string"
     rows = local_frame(spark, [(1, [], [], ""), (2, [], [], "")], schema)

@@ -12,35 +12,57 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.errors import InputError
+from ticketmill.operators.joins import measured_bytes
 from ticketmill.schema import KEY
 from ticketmill.sparse import Postings
 from ticketmill.workspace import ship_library
 
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 100_000
 MIN_BLOCKS = 4
+MODEL_BYTES_SETTING = "spark.ticketmill.model.maxBytes"
+DEFAULT_MODEL_BYTES = 512 << 20
+_UNMEASURED_ROWS = 100_000
+_MERGE_WIDTH = 16
 
 
 class Block(NamedTuple):
     """The features and class codes of some training rows."""
 
-    number: int
     postings: Postings
     codes: np.ndarray
 
+    COLUMNS = ("indices", "values", "code")
 
-def deal(rows: DataFrame, row_count: int, block_rows: float = BLOCK_ROWS) -> DataFrame:
-    """One partition per block of rows.
+    @classmethod
+    def from_arrow(cls, rows: pa.RecordBatch) -> "Block":
+        """Convert rows with the `COLUMNS`."""
+        return cls(Postings.from_arrow(rows["indices"], rows["values"]), rows["code"].to_numpy())
+
+
+def require_model_size(spark: SparkSession, size: int, what: str) -> None:
+    """Fail if part of a model is too large to be held by the application and by every executor."""
+    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if size > limit:
+        raise InputError(f"The {what} take {size} bytes, more than the {limit} that {MODEL_BYTES_SETTING} allows")
 
-    Rows are dealt by the hash of their id and sorted, so blocks are even however skewed the labels are,
-    and are the same on any cluster and after any recomputation.
-    """
-    return rows.repartition(max(MIN_BLOCKS, math.ceil(row_count / block_rows)), KEY).sortWithinPartitions(KEY)
+
+def collect_model_part(rows: DataFrame, what: str) -> pa.Table:
+    """Fetch all rows of a table that becomes part of a model. A long one is measured before it is fetched."""
+    fetched = rows.limit(_UNMEASURED_ROWS).toArrow()
+    is_whole = len(fetched) < _UNMEASURED_ROWS
+    require_model_size(rows.sparkSession, fetched.nbytes if is_whole else measured_bytes(rows), what)
+    return fetched if is_whole else rows.toArrow()
 
 
 def to_blocks(rows: DataFrame, row_count: int) -> RDD:
-    """One `Block` per partition, each a random share of rows with `indices`, `values` and `code`."""
+    """One `Block` per partition.
+
+    Rows are dealt by the hash of their id and sorted, so blocks are even however skewed the labels are,
+    and are the same on any cluster and after any recomputation.
+    """
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -48,19 +70,17 @@ def to_blocks(rows: DataFrame, row_count: int) -> RDD:
             parts = [whole.schema.serialize(), whole.serialize()]
             yield pa.record_batch([[part.to_pybytes()] for part in parts], ["layout", "content"])
 
-    def restore(number: int, serialized: Iterator) -> Iterator[Block]:
-        for layout, content in serialized:
-            batch = pa.ipc.read_record_batch(pa.py_buffer(content), pa.ipc.read_schema(pa.py_buffer(layout)))
-            yield Block(number, Postings.from_arrow(batch["indices"], batch["values"]), batch["code"].to_numpy())
+    def restore(layout: bytes, content: bytes) -> Block:
+        schema = pa.ipc.read_schema(pa.py_buffer(layout))
+        return Block.from_arrow(pa.ipc.read_record_batch(pa.py_buffer(content), schema))
 
     ship_library(rows.sparkSession)
-    # Until they are full, blocks grow in number as fast as in size.
-    dealt = deal(rows.select(KEY, "indices", "values", "code"), row_count, min(BLOCK_ROWS, 32 * math.sqrt(row_count)))
-    packed = dealt.drop(KEY).mapInArrow(serialize, "layout binary, content binary")
-    return packed.rdd.mapPartitionsWithIndex(restore)
+    dealt = rows.repartition(max(MIN_BLOCKS, math.ceil(row_count / BLOCK_ROWS)), KEY).sortWithinPartitions(KEY)
+    packed = dealt.select(*Block.COLUMNS).mapInArrow(serialize, "layout binary, content binary")
+    return packed.rdd.map(lambda row: restore(*row))
 
 
 def add_up(parts: RDD):
-    """The sum of one value per block, merged on the executors 64 at a time."""
-    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), 64)))
+    """The sum of one value per block, merged on the executors a few at a time."""
+    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), _MERGE_WIDTH)))
     return parts.treeReduce(lambda first, second: first + second, depth)

@@ -1,17 +1,16 @@
 """Models on a handled ticket's attributes. They use outcomes too, so they suit relabelling, not triage."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.errors import InputError
-from ticketmill.ml.classifiers import Classifier, DecisionTree
-from ticketmill.ml.encoding import MISSING_LEVEL, level_names
+from ticketmill.ml.classifiers import Classifier
+from ticketmill.ml.decision_tree import DecisionTree
+from ticketmill.ml.encoding import MISSING_LEVEL
 from ticketmill.ml.imputing import MedianFill, ModeFill, Standardizer, value_counts
 from ticketmill.ml.triage import PRODUCTION_TREES, forest_artifacts, forest_from_artifacts
-from ticketmill.ml.vectors import count_vectors
 from ticketmill.schema import CATEGORICAL_FIELDS, KEY, NUMBER_FIELDS, TARGETS, require_columns
 from ticketmill.sources.stored import load_artifacts, save_artifacts
 from ticketmill.workspace import checkpoint
@@ -21,20 +20,29 @@ UNUSED_FIELDS = (
     "ticket_id", "customer_name", "customer_email", "resolution_notes", "ticket_created_date", "ticket_resolved_date",
 )
 TREE_DEPTH = 15
-MAX_TREE_LEVELS = 100_000
 
 
 def _feature_key(column_name: Column, level: Column | str) -> Column:
     return F.xxhash64(column_name, level)
 
 
-@dataclass(frozen=True)
-class BoostedAttributeModel:
-    """Boosted trees on filled numbers and one-hot categories, the whole issue text being one category.
+def _with_entries(tickets: DataFrame, numbers: Collection[str], categories: Collection[str]) -> DataFrame:
+    """Add numbers and one-hot categories as `indices` and `values`.
 
     A level's feature is a 64-bit hash of its column and value. There can be as many levels as tickets,
     yet no dictionary of them has to be joined or broadcast, and an unseen value matches no split.
     """
+    keys = [*[F.xxhash64(F.lit(name)) for name in numbers], *[_feature_key(F.lit(name), name) for name in categories]]
+    return tickets.withColumns({"indices": F.array(*keys), "values": F.array(*numbers, *[F.lit(1.0)] * len(categories))})
+
+
+def _for_training(encoded: DataFrame, target: str) -> DataFrame:
+    return checkpoint(encoded.select(KEY, target, "indices", "values"))
+
+
+@dataclass(frozen=True)
+class BoostedAttributeModel:
+    """Boosted trees on filled numbers and one-hot categories, the whole issue text being one category."""
 
     target: str
     numbers: MedianFill
@@ -48,8 +56,8 @@ class BoostedAttributeModel:
         types = tickets.drop(*UNUSED_FIELDS, *TARGETS).dtypes
         numbers = MedianFill.fit(tickets, [name for name, kind in types if kind != "string"], default=0.0)
         categories = ModeFill.fit(tickets, [name for name, kind in types if kind == "string"])
-        classifier = Classifier.fit(PRODUCTION_TREES, cls._encode(tickets, numbers, categories), target)
-        return cls(target, numbers, categories, classifier)
+        rows = _for_training(cls._encode(tickets, numbers, categories), target)
+        return cls(target, numbers, categories, Classifier.fit(PRODUCTION_TREES, rows, target))
 
     def predict(self, tickets: DataFrame) -> DataFrame:
         """The tickets with their gaps filled and a `prediction`."""
@@ -76,11 +84,7 @@ class BoostedAttributeModel:
 
     @staticmethod
     def _encode(tickets: DataFrame, numbers: MedianFill, categories: ModeFill) -> DataFrame:
-        number_keys = [F.xxhash64(F.lit(name)) for name in numbers.medians]
-        level_keys = [_feature_key(F.lit(name), name) for name in categories.modes]
-        values = F.array(*numbers.medians, *[F.lit(1.0)] * len(level_keys))
-        filled = categories.apply(numbers.apply(tickets))
-        return filled.withColumns({"indices": F.array(*number_keys, *level_keys), "values": values})
+        return _with_entries(categories.apply(numbers.apply(tickets)), numbers.medians, categories.modes)
 
 
 @dataclass(frozen=True)
@@ -89,28 +93,22 @@ class AttributeTree:
 
     numbers: MedianFill
     scales: Standardizer
-    levels: list[str]
     classifier: Classifier
 
     @classmethod
     def fit(cls, tickets: DataFrame, target: str) -> "AttributeTree":
-        """Learn fill values, scales, levels and the tree from some labelled tickets."""
+        """Learn fill values, scales and the tree from some labelled tickets."""
         numbers = MedianFill.fit(tickets, NUMBER_FIELDS, default=0.0)
         scales = Standardizer.fit(numbers.apply(tickets), NUMBER_FIELDS)
-        found = value_counts(tickets.fillna(MISSING_LEVEL, CATEGORICAL_FIELDS), CATEGORICAL_FIELDS)
-        levels = sorted(f"{row.column_name}={row.level}" for row in found.take(MAX_TREE_LEVELS + 1))
-        if len(levels) > MAX_TREE_LEVELS:
-            raise InputError(f"More than {MAX_TREE_LEVELS} levels are too many for one tree; use the boosted model")
-        rows = checkpoint(cls._encode(tickets, numbers, scales, levels).select(KEY, target, "features"))
-        return cls(numbers, scales, levels, Classifier.fit(DecisionTree(TREE_DEPTH), rows, target))
+        rows = _for_training(cls._encode(tickets, numbers, scales), target)
+        return cls(numbers, scales, Classifier.fit(DecisionTree(TREE_DEPTH), rows, target))
 
     def predict(self, tickets: DataFrame) -> DataFrame:
         """The tickets as the tree sees them, with a `prediction`."""
-        predicted = self.classifier.predict(self._encode(tickets, self.numbers, self.scales, self.levels))
+        predicted = self.classifier.predict(self._encode(tickets, self.numbers, self.scales))
         return predicted.select(*tickets.columns, "prediction")
 
     @staticmethod
-    def _encode(tickets: DataFrame, numbers: MedianFill, scales: Standardizer, levels: list[str]) -> DataFrame:
+    def _encode(tickets: DataFrame, numbers: MedianFill, scales: Standardizer) -> DataFrame:
         filled = scales.apply(numbers.apply(tickets)).fillna(MISSING_LEVEL, CATEGORICAL_FIELDS)
-        one_hot = count_vectors(filled, level_names(CATEGORICAL_FIELDS), levels, "levels")
-        return VectorAssembler(inputCols=[*NUMBER_FIELDS, "levels"], outputCol="features").transform(one_hot)
+        return _with_entries(filled, NUMBER_FIELDS, CATEGORICAL_FIELDS)

@@ -9,14 +9,13 @@ from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.errors import InputError
 from ticketmill.functions.literals import array_literal, local_frame
 from ticketmill.functions.text import normalized_tokens, tokens, with_adjacent_pairs, without_words
+from ticketmill.ml.blocks import collect_model_part
 from ticketmill.ml.vectors import count_vectors
 from ticketmill.operators.ranking import top_per_key, top_rows
 from ticketmill.workspace import concurrently
 
-MAX_STOP_WORDS = 20_000
 VOCABULARY_SCHEMA = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
 
 
@@ -40,10 +39,8 @@ class Analyzer(NamedTuple):
     @classmethod
     def without(cls, stop_words: DataFrame, word_pairs: bool = False) -> "Analyzer":
         """An analyzer that leaves out the words of a table. The list becomes part of every model fitted with it."""
-        words = stop_words.select("word").take(MAX_STOP_WORDS + 1)
-        if len(words) > MAX_STOP_WORDS:
-            raise InputError(f"A stop list may hold at most {MAX_STOP_WORDS} words")
-        return cls(tuple(sorted(row.word for row in words)), word_pairs)
+        words = collect_model_part(stop_words.select("word"), "stop words")["word"].to_pylist()
+        return cls(tuple(sorted(words)), word_pairs)
 
     def with_terms(self, frame: DataFrame, text: Column | str) -> DataFrame:
         """Add the array `terms`, which is empty for a null text."""

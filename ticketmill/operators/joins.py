@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.workspace import checkpoint
+
 BROADCAST_SETTING = "spark.ticketmill.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -12,14 +14,18 @@ def broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of a frame's rows as JSON, which is generous."""
+    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a lookup table and mark it for broadcast if it fits the limit.
 
     A larger table is joined by a shuffle, whose hot keys adaptive execution splits. The frame is
     evaluated here and again in the join, so pass a stored or checkpointed one.
     """
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(frame) if size <= broadcast_limit(frame) else frame
+    return F.broadcast(frame) if measured_bytes(frame) <= broadcast_limit(frame) else frame
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -32,6 +38,22 @@ def salt(frame: DataFrame, unique_column: str) -> Column:
     return F.pmod(F.xxhash64(unique_column), F.lit(4 * shuffle_partitions(frame)))
 
 
+class Lookup:
+    """A table with one row per `key`, measured once, for joins with rows of which many may ask for one key."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table, self._key = table, key
+        self._is_small = measured_bytes(table) <= broadcast_limit(table)
+
+    def attach_to(self, rows: DataFrame, unique_column: str) -> DataFrame:
+        """The inner join. Where the table cannot be broadcast, an entry is copied once per salt that asks for it."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._key)
+        salted = checkpoint(rows.withColumn("_salt", salt(rows, unique_column)))
+        copies = salted.select(self._key, "_salt").distinct().join(self._table, self._key)
+        return salted.join(copies, [self._key, "_salt"]).drop("_salt")
+
+
 def with_group_minimum(frame: DataFrame, key: str, column: str, name: str, unique_column: str) -> DataFrame:
     """Give each row the smallest `column` among the rows with its key; null where the key is null.
 

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # The most numbers that one step holds in a matrix.
 STEP_CELLS = 4_000_000
@@ -27,6 +28,12 @@ class Postings(NamedTuple):
         order = np.lexsort((weights, features))
         return cls(len(indices), features[order], weights[order], rows[order])
 
+    def to_arrow(self) -> list[pa.Array]:
+        """Undo `from_arrow`."""
+        order = self.rows.argsort(kind="stable")
+        offsets = self.rows[order].searchsorted(np.arange(self.row_count + 1))
+        return [pa.ListArray.from_arrays(offsets, column[order]) for column in (self.features, self.values)]
+
     def where(self, keep: np.ndarray) -> "Postings":
         """The entries that a mask selects."""
         kept = np.flatnonzero(keep)
