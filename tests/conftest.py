@@ -11,6 +11,11 @@ from ticketmill.session import LOCAL_DEFAULTS, build_session
 JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any job that lets it touch the zone-less timestamps.

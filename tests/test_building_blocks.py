@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from ticketmill.errors import ConfigurationError
 from ticketmill.functions.literals import local_frame
-from ticketmill.operators.joins import BROADCAST_SETTING, broadcast_if_small, with_group_minimum
+from ticketmill.operators.joins import BROADCAST_SETTING, Lookup, broadcast_if_small, with_group_minimum
 from ticketmill.operators.quantiles import exact_quantiles
 from ticketmill.operators.ranking import top_rows, with_running_total
 from ticketmill.plans import cleaning
@@ -93,3 +93,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_lookup_that_cannot_be_broadcast_spreads_its_hot_key(spark, as_if_large):
+    rows = spark.range(8000).selectExpr("id", "if(id % 10 < 9, 0, id) AS key")
+    joined = Lookup(spark.range(8000).selectExpr("id AS key", "-id AS value"), "key").attach_to(rows, "id")
+    sizes = joined.where("value + key = 0").rdd.glom().map(len).collect()
+    assert sum(sizes) == 8000 and max(sizes) < 4000

@@ -5,6 +5,8 @@ import json
 import urllib.request
 import uuid
 
+import pytest
+
 from tests.helpers import rows_of, run_sql
 from ticketmill.functions.literals import local_frame
 from ticketmill.operators.answers import Dispatcher, HttpService
@@ -32,7 +34,7 @@ def test_each_prompt_is_sent_once_and_failures_are_tried_again(spark, tmp_path):
 
     def failing(prompt):
         if prompt == "b":
-            raise TimeoutError("too slow")
+            raise ValueError("too odd")
         return working(prompt)
 
     listed = [(1, "a", ["x"], None), (2, "a", ["x"], None), (3, "b", ["y"], None), (4, "c", [], NO_SOLUTION)]
@@ -41,14 +43,41 @@ def test_each_prompt_is_sent_once_and_failures_are_tried_again(spark, tmp_path):
 
     def run(service):
         calls = StoredTable(spark, str(tmp_path / "calls"))
-        answered = Dispatcher(service, tasks=2, first_pause_seconds=0).answer(prompts, calls)
+        answered = Dispatcher(service, tasks=2, name="one service", first_pause_seconds=0).answer(prompts, calls)
         return rows_of(answered.select("complaint_id", "answer", "error"))
 
-    assert run(failing) == [(1, "A", None), (2, "A", None), (3, None, "TimeoutError: too slow"), (4, NO_SOLUTION, None)]
+    assert run(failing) == [(1, "A", None), (2, "A", None), (3, None, "ValueError: too odd"), (4, NO_SOLUTION, None)]
     assert run(working) == [(1, "A", None), (2, "A", None), (3, "B", None), (4, NO_SOLUTION, None)]
     assert sorted(file.read_text() for file in sent.iterdir()) == ["a", "b"]
 
 
+def test_a_real_service_is_asked_after_an_offline_run(spark, awkward_dir, tmp_path):
+    def real(prompt):
+        return "a real answer"
+
+    offline = replies.generate_replies(spark, awkward_dir, str(tmp_path))
+    assert rows_of(offline.select("service").distinct()) == [("fallback",), ("quote_nearest_resolution",)]
+    online = replies.generate_replies(spark, awkward_dir, str(tmp_path), real).where("service != 'fallback'")
+    assert rows_of(online.select("service", "answer").distinct()) == [(real.__qualname__, "a real answer")]
+
+
+def test_a_stopped_run_keeps_its_finished_calls(spark, tmp_path):
+    class StoppingTable(StoredTable):
+        def append(self, rows):
+            if self.exists():
+                raise RuntimeError("stopped for the test")
+            return super().append(rows)
+
+    prompts = spark.range(30).selectExpr("id AS complaint_id", "string(id) AS prompt", "string(NULL) AS fallback_answer")
+    with pytest.raises(RuntimeError, match="stopped"):
+        first = Dispatcher(lambda prompt: "early", name="one service", prompts_per_commit=10)
+        first.answer(prompts, StoppingTable(spark, str(tmp_path)))
+    calls = StoredTable(spark, str(tmp_path))
+    finished = calls.read().count()
+    answered = Dispatcher(lambda prompt: "late", name="one service").answer(prompts, calls)
+    assert rows_of(answered.groupBy("answer").count()) == [("early", finished), ("late", 30 - finished)]
+
+
 def test_the_http_service_posts_the_prompt_with_its_token(monkeypatch):
     def respond(request, timeout):
         assert request.get_header("Authorization") == "Bearer made-up"

@@ -4,18 +4,21 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, rows_of, table_rows
+from tests.helpers import assert_matches_sql, rows_of, run_sql, table_rows
 from ticketmill import sparse
+from ticketmill.errors import ConfigurationError
 from ticketmill.functions.literals import local_frame
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.embedding import ModelEmbedder, TextEmbedder
 from ticketmill.ml.voting import NeighbourVote
 from ticketmill.plans import replies, retrieval, retrieval_sql
 from ticketmill.rules import EMBEDDING_SIZE, NO_SOLUTION
+from ticketmill.search.cells import Cells
+from ticketmill.search.matching import once_per_point
 from ticketmill.search.scoring import Points, best_hits, squared_distance
-from ticketmill.sources.stored import StoredTable
 
 
 def usable_vectors(rows, key):
@@ -83,6 +86,27 @@ def test_the_approximate_search_keeps_its_recall(spark, request, as_if_large, ta
     assert np.mean(near_enough) >= 0.9
 
 
+def test_a_second_search_uses_the_stored_cells_and_probe_count(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticketmill.search.approximate.CALIBRATION_QUERIES", 2)
+    first = rows_of(retrieval.retrieve_similar_cases_approx(spark, awkward_dir, str(tmp_path)))
+    monkeypatch.delattr(Cells, "fit")
+    monkeypatch.delattr("ticketmill.search.approximate.sample")
+    assert rows_of(retrieval.retrieve_similar_cases_approx(spark, awkward_dir, str(tmp_path))) == first
+
+
+def test_an_empty_index_gives_no_approximate_hits(spark, empty_dir):
+    assert retrieval.retrieve_similar_cases_approx(spark, empty_dir).isEmpty()
+
+
+def test_equal_queries_are_searched_once(spark, as_if_large):
+    def search(distinct):
+        assert distinct.count() == 3
+        return distinct.selectExpr("id AS query_id", "1 AS hit_rank", "id AS member_id", "vector[0] AS score")
+
+    found = once_per_point(spark.range(90).selectExpr("id", "array(double(id % 3)) AS vector"), search)
+    assert sorted(found.collect()) == [(number, 1, number % 3, number % 3) for number in range(90)]
+
+
 def test_own_vectors_lead_a_complaint_to_the_case_that_it_repeats(spark, sample_dir, tmp_path):
     prompts = replies.suggest_resolutions_from_text(spark, sample_dir, str(tmp_path)).collect()
     issues = {row["issue_description"] for row in table_rows(sample_dir, "kb_cases")}
@@ -90,9 +114,67 @@ def test_own_vectors_lead_a_complaint_to_the_case_that_it_repeats(spark, sample_
     assert len(found) >= 10 and np.mean(found) >= 0.8
     assert {(len(row.sources), row.fallback_answer) for row in prompts} == {(3, None), (0, NO_SOLUTION)}
 
-    stored = StoredTable(spark, str(tmp_path / "text_vectors")).read().withColumnRenamed("embedding", "stored")
-    again = TextEmbedder.load(spark, str(tmp_path / "embedder")).embed(stored, "text")
-    assert again.where("embedding != stored").isEmpty()
+
+def test_a_case_file_is_embedded_once_and_answers_later_complaints(spark, tmp_path, monkeypatch):
+    case_file = tmp_path / "cases.csv"
+    case_file.write_text("issue_description,resolution_notes\nprinter jams,open the tray\nlogin fails,reset it\n")
+    for text, expected in (("my PRINTER jams", "open the tray"), ("the login fails", "reset it"), ("zzz", NO_SOLUTION)):
+        pq.write_table(pa.table({"complaint_id": [1], "complaint_text": [text]}), tmp_path / "complaints.parquet")
+        (reply,) = replies.answer_from_case_file(spark, str(tmp_path), str(tmp_path / "out"), str(case_file)).collect()
+        assert reply.answer.endswith(expected)
+        monkeypatch.setattr(TextEmbedder, "fit", None)
+
+
+def test_awkward_cases_survive_their_file_and_are_ranked_by_their_own_vectors(spark, awkward_dir):
+    vectors = {row[:2]: np.array(row[2]) for row in retrieval.embed_texts(spark, awkward_dir).collect()}
+    documents = {row[0]: row[1] for row in run_sql(retrieval_sql.BUILD_KNOWLEDGE_INDEX, awkward_dir)[1]}
+    answers = replies.answer_from_case_file(spark, awkward_dir).collect()
+    assert sorted(row.complaint_id for row in answers) == sorted(key for kind, key in vectors if kind == "complaint")
+    for row in answers:
+        query = vectors["complaint", row.complaint_id]
+        cases = [case for case in sorted(documents) if query.any() and vectors["case", case].any()]
+        nearest = sorted(cases, key=lambda case: np.square(vectors["case", case] - query).sum())[:3]
+        assert (row.case_ids, row.sources) == (nearest, [documents[case] for case in nearest])
+
+
+def test_an_update_embeds_only_new_documents(spark, mixed_dir, tmp_path):
+    def encode(texts):
+        with open(tmp_path / "embedded", "a") as log:
+            log.write("." * sum(text.startswith("Issue: ") for text in texts))
+        return np.ones((len(texts), EMBEDDING_SIZE))
+
+    for _ in range(2):
+        entries = retrieval.update_knowledge_index(spark, mixed_dir, str(tmp_path), ModelEmbedder(lambda: encode))
+    statement = f"""
+        SELECT origin, source_id, page_content, if(origin = 'case', 1, 2) AS embedded_in_run
+        FROM ({retrieval_sql.REFRESH_KNOWLEDGE_BASE})
+    """
+    assert_matches_sql(entries.drop("embedding", "searchable"), statement, mixed_dir)
+    assert len((tmp_path / "embedded").read_text()) == entries.count()
+    with pytest.raises(ConfigurationError, match="another embedder"):
+        replies.answer_from_knowledge_index(spark, mixed_dir, str(tmp_path))
+
+
+def test_added_tickets_are_found_and_cases_keep_their_vectors(spark, mixed_dir, tmp_path):
+    entries = retrieval.update_knowledge_index(spark, mixed_dir, str(tmp_path)).collect()
+    vectors = {row[:2]: row.embedding for row in retrieval.embed_texts(spark, mixed_dir).collect()}
+    assert all(row.embedding == vectors[row[:2]] for row in entries if row.origin == "case")
+    answers = replies.answer_from_knowledge_index(spark, mixed_dir, str(tmp_path)).collect()
+    used = {source for row in answers for source in row.sources}
+    assert {row.origin for row in entries if row.page_content in used} == {"case", "ticket"}
+
+
+def test_a_model_of_the_wrong_width_fails_clearly(spark, awkward_dir):
+    model = ModelEmbedder(lambda: lambda texts: np.ones((len(texts), 768)))
+    for job in (retrieval.embed_texts, replies.suggest_resolutions_from_text):
+        with pytest.raises(ConfigurationError, match="768 numbers, but the index needs 384"):
+            job(spark, awkward_dir, model=model)
+
+
+def test_every_rare_term_of_a_large_vocabulary_changes_an_embedding(spark):
+    documents = spark.range(100_000).selectExpr("id", "concat('error code', id) AS text")
+    embedded = TextEmbedder.fit(documents, "text").embed(documents.where("id % 200 = 0"), "text")
+    assert embedded.select("embedding").distinct().count() == 500
 
 
 def test_awkward_texts_get_unit_or_zero_vectors_whatever_their_case(spark, awkward_dir):

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql, table_rows
@@ -52,8 +53,12 @@ def test_only_real_complaints_get_predictions(mixed_dir, triaged, trained):
     assert all(len(different) == 1 for different in outcomes.values())
 
 
-def test_the_stream_agrees_with_the_batch(spark, mixed_dir, models_dir, triaged):
-    streamed = streams.stream_triage_complaints(spark, mixed_dir, models_dir)
+def test_the_stream_agrees_with_the_batch_after_its_table_has_grown(spark, mixed_dir, models_dir, triaged, settings):
+    complaints, path = pq.read_table(f"{mixed_dir}/complaints.parquet"), f"{models_dir}/complaints.parquet"
+    settings({"spark.ticketmill.table.complaints": path})
+    for table in (complaints[::3], complaints):
+        pq.write_table(table, path)
+        streamed = streams.stream_triage_complaints(spark, mixed_dir, models_dir)
     assert_same_rows(streamed.drop("submitted_at").collect(), triaged)
 
 
@@ -73,6 +78,14 @@ def test_every_new_ticket_with_a_text_is_scored_and_reported_on(spark, mixed_dir
     assert overall.recall == pytest.approx(sum(row.category == row.predicted_category for row in unseen) / len(unseen))
 
 
+def test_new_tickets_are_scored_far_better_than_by_guessing(spark, sample_dir, models_dir):
+    scored = triage.score_new_tickets(spark, sample_dir, models_dir).collect()
+    for target, lead in (("category", 0.3), ("priority", 0.15)):
+        labelled = [row for row in scored if row[target] is not None]
+        accuracy = sum(row[target] == row[f"predicted_{target}"] for row in labelled) / len(labelled)
+        assert max(Counter(row[target] for row in labelled).values()) / len(labelled) + lead <= accuracy < 0.95
+
+
 def test_every_absent_artifact_is_named(spark, tmp_path):
     save_artifacts(spark, str(tmp_path), dict.fromkeys(["analyzer", "category_labels"], spark.range(1)))
     with pytest.raises(MissingArtifactsError) as failure:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.numbers import finite
+from ticketmill.operators.joins import Lookup
 from ticketmill.schema import KEY
 from ticketmill.search.vectors import VectorIndex
 from ticketmill.workspace import checkpoint
@@ -19,8 +20,9 @@ def vote(hits: DataFrame, labelled: DataFrame, label: str) -> DataFrame:
 
     A tie goes to the lowest label.
     """
+    choices = Lookup(labelled.select(F.col(KEY).alias("member_id"), F.col(label).alias("choice")), "member_id")
     ballots = (
-        hits.join(labelled.select(F.col(KEY).alias("member_id"), F.col(label).alias("choice")), "member_id")
+        choices.attach_to(hits, "query_id")
         .groupBy(F.col("query_id").alias(KEY))
         .agg(F.sort_array(F.collect_list(F.struct("hit_rank", "member_id", "choice"))).alias("voters"))
     )

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.ml.embedding import ModelEmbedder
-from ticketmill.operators import answers
+from ticketmill.operators import answers, knowledge
 from ticketmill.operators.answers import Dispatcher, HttpService, TextService, quote_nearest_resolution
-from ticketmill.operators.knowledge import KnowledgeIndex
-from ticketmill.plans.retrieval import read_questions, store_vectors, stored_index_entries
+from ticketmill.plans.exports import import_cases
+from ticketmill.plans.retrieval import TEXT_INDEX, open_index, read_questions, update_knowledge_index
+from ticketmill.search.text_index import TextIndex
+from ticketmill.sources import files
+from ticketmill.sources.csv_tables import write_csv
 from ticketmill.sources.stored import StoredTable
-from ticketmill.sources.tables import read_table, write_table
+from ticketmill.sources.tables import read_complaints, read_table, table_version, write_table
 from ticketmill.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
 SERVICE_URL_SETTING = "spark.ticketmill.textService.url"
 SERVICE_TOKEN_SETTING = "spark.ticketmill.textService.token"
+_CASE_INDEX, _CASE_FILE_INDEX = "case_text_index", "case_file_index"
+_REPLY = ("service", "answer", "no_solution", "error")
 
 
 def suggest_resolutions(
@@ -32,8 +37,13 @@ def suggest_resolutions(
     Cases beyond the squared distance `max_distance` are left out. A `recall` makes the search approximate.
     """
     folder = output_folder(spark, output_dir)
-    index = KnowledgeIndex(stored_index_entries(spark, data_dir, folder), recall)
-    return write_table(index.prompts(read_questions(spark, data_dir), max_distance), folder, "prompts")
+    prompts = open_index(spark, data_dir, folder, recall).prompts(read_questions(spark, data_dir), max_distance)
+    return write_table(prompts, folder, "prompts").drop("case_ids")
+
+
+def _prompts_from_text(index: TextIndex, data_dir: str, folder: str, recall: float | None = None) -> DataFrame:
+    questions = knowledge.questions(read_complaints(index.entries.spark, data_dir, "complaint_text"))
+    return write_table(index.prompts(questions, recall), folder, "prompts_from_text")
 
 
 def suggest_resolutions_from_text(
@@ -44,15 +54,10 @@ def suggest_resolutions_from_text(
     A text in which the embedder knows nothing is near to nothing, so such a complaint gets the fallback answer.
     """
     folder = output_folder(spark, output_dir)
-    unless_zero = F.when(F.exists("embedding", lambda coordinate: coordinate != 0), F.col("embedding"))
-    vectors = store_vectors(spark, data_dir, folder, model).withColumn("embedding", unless_zero)
-    cases = vectors.where("kind = 'case'").selectExpr(
-        "source_id AS case_id", "text AS page_content", "embedding", "embedding IS NOT NULL AS searchable"
-    )
-    questions = vectors.where("kind = 'complaint'").selectExpr(
-        "source_id AS complaint_id", "text AS complaint_text", "embedding"
-    )
-    return write_table(KnowledgeIndex(cases).prompts(questions), folder, "prompts_from_text")
+    index, documents = TextIndex(spark, f"{folder}/{_CASE_INDEX}", model), read_table(spark, data_dir, "kb_cases")
+    documents = knowledge.case_documents(documents)
+    index.build(documents, documents, table_version(spark, data_dir, "kb_cases"))
+    return _prompts_from_text(index, data_dir, folder).drop("case_ids")
 
 
 def _configured_service(spark: SparkSession) -> TextService:
@@ -62,6 +67,12 @@ def _configured_service(spark: SparkSession) -> TextService:
     return quote_nearest_resolution
 
 
+def _ask(prompts: DataFrame, folder: str, service: TextService | None, tasks: int | None = None) -> DataFrame:
+    spark = prompts.sparkSession
+    dispatcher = Dispatcher(service or _configured_service(spark), tasks)
+    return dispatcher.answer(prompts, StoredTable(spark, f"{folder}/service_calls"))
+
+
 def generate_replies(
     spark: SparkSession,
     data_dir: str,
@@ -72,15 +83,61 @@ def generate_replies(
 ) -> DataFrame:
     """Ask the text service for a reply to each complaint, and store it with its sources.
 
-    Equal prompts are sent once, and a prompt answered in an earlier run is not sent again. A complaint
-    without sources gets the fallback answer; one whose calls all failed gets an `error` and is tried again
-    on the next run.
+    Equal prompts are sent once, and a prompt that the same service answered in an earlier run is not sent again.
+    Each row names its `service`. A complaint without sources gets the fallback answer; one whose calls all failed
+    gets an `error` and is tried again on the next run.
     """
     folder = output_folder(spark, output_dir)
-    prompts = suggest_resolutions(spark, data_dir, folder, recall=recall)
-    dispatcher = Dispatcher(service or _configured_service(spark), sending_tasks)
-    replies = dispatcher.answer(prompts, StoredTable(spark, f"{folder}/service_calls"))
-    return write_table(replies, folder, "suggested_replies")
+    replies = _ask(suggest_resolutions(spark, data_dir, folder, recall=recall), folder, service, sending_tasks)
+    return write_table(replies.select("complaint_id", "sources", *_REPLY), folder, "suggested_replies")
+
+
+def _answer_from(
+    index: TextIndex, data_dir: str, folder: str, service: TextService | None, recall: float | None
+) -> DataFrame:
+    replies = _ask(_prompts_from_text(index, data_dir, folder, recall), folder, service)
+    return write_table(replies.select("complaint_id", "case_ids", "sources", *_REPLY), folder, "answers")
+
+
+def answer_from_case_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    case_file: str | None = None,
+    service: TextService | None = None,
+    model: ModelEmbedder | None = None,
+    recall: float | None = None,
+) -> DataFrame:
+    """From a CSV of solved cases to an answer for every complaint, without any given vector.
+
+    The file is imported and embedded once; later runs embed only the complaints, until the file changes. Without
+    a `case_file`, the `kb_cases` table is laid out as one. Replies are as for `generate_replies`.
+    """
+    folder = output_folder(spark, output_dir)
+    if not case_file:
+        cases = read_table(spark, data_dir, "kb_cases").select("case_id", "issue_description", "resolution_notes")
+        case_file = write_csv(cases, f"{folder}/case_file", table_version(spark, data_dir, "kb_cases"))
+    index, version = TextIndex(spark, f"{folder}/{_CASE_FILE_INDEX}", model), files.fingerprint(spark, case_file)
+    if not index.entries.has(version):
+        documents = knowledge.case_documents(import_cases(spark, case_file, f"{folder}/imported"))
+        index.build(documents, documents, version)
+    return _answer_from(index, data_dir, folder, service, recall)
+
+
+def answer_from_knowledge_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: TextService | None = None,
+    model: ModelEmbedder | None = None,
+    recall: float | None = None,
+) -> DataFrame:
+    """Answer every complaint from the index of cases and solved tickets that `update_knowledge_index` keeps."""
+    folder = output_folder(spark, output_dir)
+    index = TextIndex(spark, f"{folder}/{TEXT_INDEX}", model)
+    if not index.entries.exists():
+        update_knowledge_index(spark, data_dir, folder, model)
+    return _answer_from(index, data_dir, folder, service, recall).drop("case_ids")
 
 
 def unwrap_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +148,7 @@ def unwrap_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each customer is shown: the service's latest usable answer, with the cases that it was given."""
-    index = KnowledgeIndex(stored_index_entries(spark, data_dir, output_folder(spark, output_dir)))
+    index = open_index(spark, data_dir, output_dir)
     latest = answers.latest_answers(read_table(spark, data_dir, "assistant_replies"))
     return (
         index.with_sources(read_questions(spark, data_dir))
@@ -100,4 +157,12 @@ def assemble_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-JOBS = (suggest_resolutions, suggest_resolutions_from_text, generate_replies, unwrap_replies, assemble_responses)
+JOBS = (
+    suggest_resolutions,
+    suggest_resolutions_from_text,
+    generate_replies,
+    answer_from_case_file,
+    answer_from_knowledge_index,
+    unwrap_replies,
+    assemble_responses,
+)

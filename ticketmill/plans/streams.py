@@ -5,9 +5,8 @@ Run again with the same `output_dir`, a job resumes where it stopped and takes u
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators.knowledge import KnowledgeIndex
 from ticketmill.operators.outliers import fit_bounds, or_sensible_range
-from ticketmill.plans.retrieval import stored_index_entries
+from ticketmill.plans.retrieval import open_index
 from ticketmill.plans.text import open_junk_check
 from ticketmill.plans.triage import open_triage_models
 from ticketmill.schema import EMAIL, KEY, TEXT
@@ -106,8 +105,7 @@ def stream_suggest_resolutions(spark: SparkSession, data_dir: str, output_dir: s
     folder = output_folder(spark, output_dir)
     arriving = replay_table(spark, data_dir, "complaints", folder, "complaint_id", "complaint_text", "embedding")
     table = StoredTable(spark, f"{folder}/streamed_suggestions")
-    index = KnowledgeIndex(stored_index_entries(spark, data_dir, folder))
-    complaints.attach_cases(arriving, index, table).awaitTermination()
+    complaints.attach_cases(arriving, open_index(spark, data_dir, folder), table).awaitTermination()
     return table.read()
 
 

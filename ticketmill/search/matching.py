@@ -4,16 +4,16 @@ A member table of a checked size is broadcast. A larger one is divided into cell
 are sent to the cells that can matter to them, and full cells are cut into tiles of a bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.literals import local_frame
-from ticketmill.operators.joins import broadcast_if_small, broadcast_limit, shuffle_partitions
-from ticketmill.operators.ranking import top_per_key
+from ticketmill.operators.joins import Lookup, broadcast_if_small, broadcast_limit, shuffle_partitions
+from ticketmill.operators.ranking import first_per_key, top_per_key
 from ticketmill.search.scoring import HIT_SCHEMA, Measure, Points, best_hits
 from ticketmill.workspace import checkpoint, ship_library
 
@@ -24,31 +24,48 @@ _MIN_SLICE_ROWS = 2048
 _HITS = "query_id bigint, member_id bigint, cost double, score double"
 
 
+def _point(rows: DataFrame) -> Column:
+    """A 128-bit digest of all that a row is compared by."""
+    return F.struct(*[F.xxhash64(F.lit(seed), *rows.drop("id").columns) for seed in (0, 1)]).alias("point")
+
+
+def once_per_point(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search for one of each set of equal queries, and give its `Members.result` to all of them."""
+    distinct = checkpoint(first_per_key(queries.select("*", _point(queries)), ["point"], ["id"]))
+    hit = F.struct("hit_rank", "member_id", "score")
+    hits = search(distinct.drop("point")).groupBy(F.col("query_id").alias("id")).agg(F.collect_list(hit).alias("hits"))
+    by_point = Lookup(checkpoint(hits.join(distinct, "id").select("point", "hits")), "point")
+    return by_point.attach_to(queries.select("id", _point(queries)), "id").selectExpr("id AS query_id", "inline(hits)")
+
+
 class Members:
     """The stored side of a top-k search: rows with an `id` and the columns that `measure` compares."""
 
     def __init__(self, rows: DataFrame, measure: Measure, k: int):
-        self.spark, self.measure, self.k = rows.sparkSession, measure, k
+        self.spark, self.rows, self.measure, self.k = rows.sparkSession, rows, measure, k
         ship_library(self.spark)
         self.tile_rows = int(self.spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
         parts = {name: 4 if kind in ("array<float>", "array<int>") else 8 for name, kind in rows.dtypes if name != "id"}
-
-        # Equal members tie for every query, so only the k lowest ids among them can ever be returned.
-        digest = {f"_digest_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (0, 1)}
-        leading = top_per_key(rows.withColumns(digest), list(digest), ["id"], k, "_copy")
-        self.rows = checkpoint(leading.select(rows.columns))
         row_bytes = sum((F.size(name) * width for name, width in parts.items()), F.lit(16))
         self.count, size = self.rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
         self.fit_in_a_task = self.count <= self.tile_rows and size <= broadcast_limit(rows)
 
+    @classmethod
+    def thinned(cls, rows: DataFrame, measure: Measure, k: int) -> "Members":
+        """Equal members tie for every query, so only the k lowest ids among them can ever be returned."""
+        leading = top_per_key(rows.select("*", _point(rows)), ["point"], ["id"], k, "_copy")
+        return cls(checkpoint(leading.select(rows.columns)), measure, k)
+
     @cached_property
     def _broadcast(self):
         return self.spark.sparkContext.broadcast(self.rows.toArrow())
 
     def match_all(self, queries: DataFrame) -> DataFrame:
-        """Hits among all members, which must `fit_in_a_task`."""
+        """Hits among all members: broadcast if they `fit_in_a_task`, and otherwise as the tiles of a single cell."""
         if not self.count:
             return local_frame(self.spark, [], _HITS)
+        if not self.fit_in_a_task:
+            return self.match_cells(*[side.withColumn("cell", F.lit(0)) for side in (queries, self.rows)])
         members, measure, k = self._broadcast, self.measure, self.k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +111,10 @@ class Members:
         """Each query's k best of the hits from several tasks, with their `hit_rank`."""
         return top_per_key(hits, ["query_id"], ["cost", "member_id"], self.k, "hit_rank")
 
+    def result(self, hits: DataFrame) -> DataFrame:
+        """(query_id, hit_rank, member_id, score) of each query's k best hits."""
+        return self.ranked(hits).select("query_id", "hit_rank", "member_id", "score")
+
     def with_cost_to_beat(self, queries: DataFrame, ranked: DataFrame) -> DataFrame:
         """Add `to_beat`, the cost of each query's k-th hit so far. It is null if there are fewer."""
         last = ranked.where(F.col("hit_rank") == self.k).selectExpr("query_id AS id", "cost AS to_beat")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.ml.tfidf import Analyzer
-from ticketmill.operators.joins import broadcast_if_small
+from ticketmill.operators.joins import Lookup
 from ticketmill.search.matching import Members
 from ticketmill.search.scoring import similarity
 from ticketmill.workspace import checkpoint
@@ -24,8 +24,8 @@ class WordIndex:
         different = analyzer.with_terms(documents, "text").select(F.explode(F.array_distinct("terms")).alias("term"))
         idf = F.log((1 + documents.count()) / (1 + F.count("*"))) + 1
         by_word = different.groupBy(F.xxhash64("term").alias("word"))
-        self._idf = broadcast_if_small(checkpoint(by_word.agg(F.count("*").alias("documents"), idf.alias("idf"))))
-        self._members = Members(self._unit_vectors(documents).drop("rare_words"), similarity, k)
+        self._idf = Lookup(checkpoint(by_word.agg(F.count("*").alias("documents"), idf.alias("idf"))), "word")
+        self._members = Members.thinned(self._unit_vectors(documents).drop("rare_words"), similarity, k)
 
     def most_similar(self, questions: DataFrame) -> DataFrame:
         """(query_id, hit_rank, member_id, score) for the k best documents that share a word with each `text`.
@@ -45,7 +45,7 @@ class WordIndex:
             found = checkpoint(members.ranked(members.match_cells(rarest, placed).dropDuplicates(_PAIR)))
             more = members.match_cells(queries.join(self._words_still_needed(queries, found), "id"), placed)
             hits = found.drop("hit_rank").unionByName(more).dropDuplicates(_PAIR)
-        return members.ranked(hits).select("query_id", "hit_rank", "member_id", "score")
+        return members.result(hits)
 
     def _words_still_needed(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         words = self._members.with_cost_to_beat(queries, found).select(
@@ -62,12 +62,14 @@ class WordIndex:
     def _unit_vectors(self, texts: DataFrame) -> DataFrame:
         """(id, rare_words, indices, values) of each text with a known word, rarest word first."""
         entry = F.struct("documents", "word", F.expr("count * idf AS weight"))
-        return (
+        counts = (
             self._analyzer.with_terms(texts.repartition("id"), "text")
             .select("id", F.explode(F.transform("terms", lambda term: F.xxhash64(term))).alias("word"))
             .groupBy("id", "word")
             .count()
-            .join(self._idf, "word")
+        )
+        return (
+            self._idf.attach_to(counts, "id")
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
             .selectExpr("id", "entries.word AS indices", "entries.weight AS weights", "entries.documents")

@@ -34,7 +34,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     )
 
 
+def write_csv(rows: DataFrame, path: str, label: str | None = None) -> str:
+    """Replace the CSV at `path`, in one commit, and return the folder of its files."""
+    return publish(rows.sparkSession, path, rows.write.options(**CSV_DIALECT).csv, label=label)
+
+
 def write_cleaned_csv(tickets: DataFrame, path: str) -> DataFrame:
-    """Replace the cleaned CSV at `path`, in one commit, and return its rows as written."""
-    spark = tickets.sparkSession
-    return read_csv(spark, publish(spark, path, tickets.write.options(**CSV_DIALECT).csv), CLEANED_SCHEMA)
+    """Replace the cleaned CSV at `path` and return its rows as written."""
+    return read_csv(tickets.sparkSession, write_csv(tickets, path), CLEANED_SCHEMA)

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -80,6 +82,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     states = []
     for path in paths:
         file_system, location = _locate(spark, path)
+        if not file_system.exists(location):
+            raise InputError(f"The input {path} does not exist")
         status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
         states.append(
             (status.getPath().toString(), status.getModificationTime(), content.getFileCount(), content.getLength())

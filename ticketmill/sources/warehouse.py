@@ -17,6 +17,8 @@ TABLE_NAME = "customer_support_tickets"
 
 # Rows per insert statement, and the most connections that one load opens at a time.
 _JDBC_DEFAULTS = {"dbtable": TABLE_NAME, "batchsize": "1000", "numPartitions": "16"}
+_STANDARD_RENAME = "ALTER TABLE {} RENAME TO {}"
+_RENAME = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 
 
 class DatabaseTable:
@@ -50,14 +52,15 @@ class DatabaseTable:
         staging = f"{schema}{dot}ticket_load_{uuid.uuid4().hex[:12]}"
         loaded = DatabaseTable(self.spark, self.options["url"], self.options | {"dbtable": staging})
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        rename = _RENAME.get(self.options["url"].split(":")[1], _STANDARD_RENAME).format(staging, bare_name)
         # Spark declares a column NOT NULL only if its expression cannot be null.
         key = F.coalesce(KEY, F.raise_error(f"A {KEY} is null"), F.lit(0))
         try:
             rows.withColumn(KEY, key).write.format("jdbc").options(**loaded.options).save()
-            self._execute(f'ALTER TABLE {staging} ADD PRIMARY KEY ({dialect.quoteIdentifier(KEY)})')
+            self._execute(f"ALTER TABLE {staging} ADD PRIMARY KEY ({dialect.quoteIdentifier(KEY)})")
             if check:
                 check(loaded.read())
-            self._execute(*[f"DROP TABLE {name}"] * self.exists(), dialect.renameTable(staging, bare_name))
+            self._execute(*[f"DROP TABLE {name}"] * self.exists(), rename)
         finally:
             if loaded.exists():
                 self._execute(f"DROP TABLE {staging}")
