@@ -124,7 +124,7 @@ def _screen(documents: DataFrame, classes: DataFrame, width: int, least: Fractio
     many as settle a document of which two fifths are original. Within a fragment 32 bits name an n-gram; a
     collision only lets a document pass that the next step then rules out.
     """
-    fragments = _batches_for(classes.agg(F.sum("n_shingles")).first()[0])
+    fragments, tallies = map(_batches_for, classes.agg(F.sum("n_shingles"), F.sum("n_shingles") / 8).first())
     leading = math.ceil(fragments * (1 - least) * 5 / 2)
 
     def scatter(batches: Batches) -> Batches:
@@ -149,14 +149,22 @@ def _screen(documents: DataFrame, classes: DataFrame, width: int, least: Fractio
         alone = order[starts[run_lengths(starts, len(order)) == 1]]
         alone = alone[Ragged.of_bytes(fragment["is_single"], bool).values[alone]]
         doc_ids, own = np.unique(Ragged.of_bytes(fragment["holders"], np.int64).values[alone], return_counts=True)
+        tally = _fragment_of(mix(doc_ids.view(np.uint64)), tallies)
+        order = np.argsort(tally, kind="stable")
+        yield pa.record_batch(_by_fragment(tally[order], doc_ids=doc_ids[order], own=own[order].astype(np.int32)))
+
+    def sum_own(tally: pa.Table) -> Batches:
+        doc_ids, own = Ragged.of_bytes(tally["doc_ids"], np.int64), Ragged.of_bytes(tally["own"], np.int32)
+        doc_ids, _, own = _totals(doc_ids.values, own.values)
         yield pa.record_batch({"doc_id": doc_ids, "own": own})
 
     entries = map_batches(documents, scatter, "fragment long, names binary, holders binary, is_single binary")
-    own = map_groups(entries, ["fragment"], count_own, "doc_id long, own long")
+    counts = map_groups(entries, ["fragment"], count_own, "fragment long, doc_ids binary, own binary")
+    own = map_groups(counts, ["fragment"], sum_own, "doc_id long, own int")
     shared = F.col("n_shingles") - F.zeroifnull("own")
     return (
         classes.where("n_shingles > 0")
-        .join(own.groupBy("doc_id").agg(F.sum("own").alias("own")), "doc_id", "left")
+        .join(own, "doc_id", "left")
         .where(shared * least.denominator >= F.col("n_shingles") * least.numerator)
     )
 
