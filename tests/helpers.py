@@ -45,10 +45,10 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=SCHEMAS):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
@@ -68,9 +68,9 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows where {len(expected)} were expected"
 
 
-def assert_matches_sql(frame, statement, data_dir):
+def assert_matches_sql(frame, statement, data_dir, tables=SCHEMAS):
     """Check that a job's result has the columns and rows of its SQL statement."""
-    columns, rows = run_sql(statement, data_dir)
+    columns, rows = run_sql(statement, data_dir, tables)
     assert frame.columns == columns, f"{frame.columns} where {columns} were expected"
     assert_same_rows(frame.collect(), rows)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
 from ticketmill.errors import InputError, LoadError
 from ticketmill.operators.loading import require_row_count
-from ticketmill.plans import evaluation, evaluation_sql, warehouse, warehouse_sql
+from ticketmill.plans import evaluation, evaluation_sql, exports, exports_sql, warehouse, warehouse_sql
 from ticketmill.schema import TICKET_FIELDS
+from ticketmill.sources import files
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table
 from ticketmill.sources.warehouse import open_warehouse, table_names
@@ -81,3 +82,24 @@ def test_an_unreachable_namespace_is_named(spark, settings):
     settings({"spark.sql.catalog.lost": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"})
     with pytest.raises(InputError, match="lost.public cannot be reached"):
         warehouse.inspect_catalog(spark, "lost.public")
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "statement"),
+    [
+        pytest.param(warehouse.refresh_all_tables, "ticket_features", warehouse_sql.REFRESH_ALL_TABLES, id="refresh"),
+        pytest.param(exports.clean_csv_exports, "tickets_clean_csv", exports_sql.CLEAN_CSV_EXPORTS, id="csv"),
+    ],
+)
+def test_a_job_that_was_stopped_before_a_commit_can_be_run_again(spark, awkward_dir, tmp_path, job, output, statement):
+    write_file = files.write_file
+
+    def stop_or_commit(session, path, content):
+        if f"/{output}/" in path:
+            raise RuntimeError("stopped for the test")
+        write_file(session, path, content)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(RuntimeError, match="stopped for the test"):
+        patched.setattr(files, "write_file", stop_or_commit)
+        job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)

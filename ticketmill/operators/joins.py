@@ -38,6 +38,16 @@ def salt(frame: DataFrame, unique_column: str) -> Column:
     return F.pmod(F.xxhash64(unique_column), F.lit(4 * shuffle_partitions(frame)))
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, unique_column: str) -> DataFrame:
+    """An inner join that spreads the rows of a hot key: its entry is copied once per salt that asks for it.
+
+    `rows` is evaluated twice, so pass a stored or checkpointed frame.
+    """
+    salted = rows.withColumn("_salt", salt(rows, unique_column))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 class Lookup:
     """A table with one row per `key`, measured once, for joins with rows of which many may ask for one key."""
 
@@ -46,12 +56,10 @@ class Lookup:
         self._is_small = measured_bytes(table) <= broadcast_limit(table)
 
     def attach_to(self, rows: DataFrame, unique_column: str) -> DataFrame:
-        """The inner join. Where the table cannot be broadcast, an entry is copied once per salt that asks for it."""
+        """The inner join: by broadcast if the table is small enough, and salted otherwise."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._key)
-        salted = checkpoint(rows.withColumn("_salt", salt(rows, unique_column)))
-        copies = salted.select(self._key, "_salt").distinct().join(self._table, self._key)
-        return salted.join(copies, [self._key, "_salt"]).drop("_salt")
+        return salted_join(checkpoint(rows), self._table, self._key, unique_column)
 
 
 def with_group_minimum(frame: DataFrame, key: str, column: str, name: str, unique_column: str) -> DataFrame:
