@@ -5,12 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import table_rows
+from tests.helpers import assert_matches_sql
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, smallest_reachable
-from ticketmill.llm import queries
+from ticketmill.llm import queries, queries_sql
 from ticketmill.llm.components import connected_components
 from ticketmill.llm.jaccard import drop_near_duplicates, jaccard_classes
+from ticketmill.llm.tiles import into_tiles
 
 
 def brute_force(texts, width, percent):
@@ -42,6 +44,7 @@ def test_heaps_chains_boilerplate_and_odd_texts_match_brute_force(spark, as_if_l
     texts = [
         *ODD_TEXTS * 2,
         *[edited(rng, base, rng.randint(0, 4)) for _ in range(120)],
+        *[f"{base} {number}" for number in range(50)],
         *[f"{prose(rng, rng.randint(1, 40))}\n{boilerplate}" for _ in range(60)],
         *[" ".join(numbers[start : start + 100]) for start in range(0, 200, 6)],
         *[long, edited(rng, long, 400), long[: len(long) // 2]],
@@ -72,8 +75,15 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
-    assert sorted(queries.join_similar_documents(spark, sample_dir).collect()) == brute_force(texts, 4, 85)
+    found = queries.join_similar_documents(spark, sample_dir)
+    assert_matches_sql(found, queries_sql.JOIN_SIMILAR_DOCUMENTS, sample_dir, ["documents"])
+
+
+def test_a_core_is_sent_only_to_meet_the_loose_rows_of_its_group(spark):
+    rows = spark.range(20_000).selectExpr("id AS member", "id % 2 AS block", "if(id % 2 = 0 AND id < 100, NULL, 7) AS core")
+    tiled = into_tiles(rows, "block", F.lit(1), 100)
+    largest, total = tiled.groupBy("block", "low_part", "high_part").count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < 200 and total == 9950 + 50 * 101
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):

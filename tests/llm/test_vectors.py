@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from tests.helpers import rows_of, table_rows
+from tests.helpers import assert_matches_sql, rows_of, table_rows
 from tests.llm.corpus import embeddings, smallest_reachable
-from ticketmill.llm import queries
+from ticketmill.llm import queries, queries_sql
 from ticketmill.llm.binary_codes import Bands, Quantizer
 from ticketmill.llm.embedding_dedup import embedding_duplicates
 from ticketmill.llm.permutation_index import PermutationIndex
@@ -99,7 +99,7 @@ def test_duplicates_in_heaps_chains_and_near_the_threshold_match_brute_force(spa
     chain = [units[1:2]]
     for _ in range(15):
         chain.append(at_cosine(rng, chain[-1], 0.93))
-    heap = at_cosine(rng, units[:1].repeat(120, axis=0), 0.95)
+    heap = at_cosine(rng, units[:1].repeat(240, axis=0), np.repeat([[0.95], [0.98]], 120, axis=0))
     close_calls = at_cosine(rng, units[100:], rng.uniform(0.89, 0.91, (100, 1)))
     matrix = rng.permutation(np.vstack([units, *chain, heap, 3 * close_calls, heap[:1].repeat(40, axis=0)]))
     matrix = matrix.astype(np.float32).astype(np.float64)
@@ -114,5 +114,10 @@ def test_duplicates_in_heaps_chains_and_near_the_threshold_match_brute_force(spa
     assert sorted(found.collect()) == expected + [(key, 0, key, True) for key, _ in odd]
 
 
+def test_the_duplicates_of_the_sample_match_all_pairs(spark, sample_dir):
+    found = queries.find_duplicate_embeddings(spark, sample_dir)
+    assert_matches_sql(found, queries_sql.FIND_DUPLICATE_EMBEDDINGS, sample_dir, ["embeddings"])
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert embedding_duplicates(embeddings(spark, [])).isEmpty()

@@ -6,7 +6,8 @@
 3. In each bucket, estimates and confidence bounds show which vectors have a pair that may reach the threshold.
 4. Only those vectors are fetched, and their open pairs are recomputed in double precision.
 
-A bucket that a heap of near copies makes too large is cut into tiles.
+A bucket that a heap of near copies makes too large is cut into `tiles`. A sample shows where such heaps lie, so
+that their cores are not compared pair by pair; it affects the time, never the result.
 """
 
 import math
@@ -17,16 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.errors import ConfigurationError
+from ticketmill.llm import tiles
 from ticketmill.llm.arrays import Ragged
 from ticketmill.llm.binary_codes import CODE_COLUMNS, Bands, Quantizer, unit_rows
 from ticketmill.llm.tasks import Batches, annotate, map_groups
-from ticketmill.llm.tiles import LINK_SUMMARY, TILE, into_tiles, merge_summaries, summarize_links, tile_pairs
-from ticketmill.llm.vectors import byte_rows, usable_vectors
-from ticketmill.operators.joins import broadcast_if_small
+from ticketmill.llm.vectors import byte_rows, sample_rows, usable_vectors
+from ticketmill.operators.joins import salted_join
 from ticketmill.workspace import checkpoint
 
 BUCKET_ROWS = 512
 MISS_RATE = 1e-4
+HEAP_SAMPLE_ROWS = 2048
+_HEAP_EVIDENCE = 4
 _PAIRS_PER_STEP = 2048
 
 
@@ -57,26 +60,51 @@ def embedding_duplicates(
     quantizer = Quantizer.draw(width, random)
     band_bits = math.ceil(math.log2(max(2, count / bucket_rows)))
     bands = Bands.draw(quantizer.bits, band_bits, threshold, miss_rate, random)
-    links = merge_summaries(_link(distinct, quantizer, bands, threshold, 2 * bucket_rows))
+    sample = sample_rows(rows.where("vector IS NOT NULL").drop("digest"), count, HEAP_SAMPLE_ROWS)
+    centres = _heap_centres(unit_rows(sample["vector"]) if count else np.zeros((0, width)), threshold)
+    links = tiles.merge_summaries(_link(distinct, quantizer, bands, centres, threshold, 2 * bucket_rows))
     classes = distinct.drop("vector").join(links, "member", "left")
-    linked = rows.join(classes, "digest").selectExpr(
+    linked = salted_join(rows, classes, "digest", "vec_id").selectExpr(
         "vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, member) AS component_id"
     )
     apart = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(apart).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _link(distinct: DataFrame, quantizer: Quantizer, bands: Bands, threshold: float, tile_rows: int) -> DataFrame:
-    """The link summaries of all tiles of all buckets."""
-    tile = ["bucket", *TILE]
+def _heap_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean direction of each group of sampled vectors that link with one of them."""
+    is_link, is_free, centres = sample @ sample.T >= threshold, np.ones(len(sample), bool), []
+    for row in np.argsort(-is_link.sum(axis=1), kind="stable"):
+        if (heap := is_link[row] & is_free).sum() >= _HEAP_EVIDENCE:
+            total = sample[heap].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            is_free &= ~heap
+    return np.reshape(centres, (-1, sample.shape[1]))
+
+
+def _cores(units: np.ndarray, centres: np.ndarray, threshold: float) -> pa.Array:
+    """For each vector, the number of a centre that lies safely within half the linking angle, or null."""
+    if not len(centres):
+        return pa.nulls(len(units), pa.int64())
+    cosines = units @ centres.T
+    return pa.array(cosines.argmax(axis=1), mask=cosines.max(axis=1) < math.sqrt((1 + threshold) / 2) + 1e-9)
+
+
+def _link(
+    distinct: DataFrame, quantizer: Quantizer, bands: Bands, centres: np.ndarray, threshold: float, tile_rows: int
+) -> DataFrame:
+    """The link summaries of all cores, and of all tiles of all buckets."""
+    tile = ["bucket", *tiles.TILE]
 
     def encode(vectors: pa.Array) -> list:
-        columns = quantizer.encode(unit_rows(vectors))
+        units = unit_rows(vectors)
+        columns = quantizer.encode(units)
         buckets = bands.buckets(byte_rows(columns[0]))
-        return [*columns, Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1]).to_lists()]
+        listed = Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1]).to_lists()
+        return [*columns, listed, _cores(units, centres, threshold)]
 
     def open_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        low, high, is_open = tile_pairs(rows)
+        low, high, is_open = tiles.tile_pairs(rows)
         if is_open.any():
             is_open &= quantizer.may_reach(rows.take(low), rows.take(high), threshold)
         left, right = np.nonzero(is_open)
@@ -93,13 +121,13 @@ def _link(distinct: DataFrame, quantizer: Quantizer, bands: Bands, threshold: fl
         for start in range(0, len(left), _PAIRS_PER_STEP):
             some = slice(start, start + _PAIRS_PER_STEP)
             is_link[some] = np.einsum("ij,ij->i", units[left[some]], units[right[some]]) >= threshold
-        yield summarize_links(rows["member"].to_numpy(), rows["copies"].to_numpy(), left[is_link], right[is_link])
+        members, copies = rows["member"].to_numpy(), rows["copies"].to_numpy()
+        yield tiles.summarize_links(members, copies, left[is_link], right[is_link])
 
-    kept = ["member", "copies", "vector"]
-    coded = checkpoint(annotate(distinct, F.col("vector"), encode, f"{CODE_COLUMNS}, buckets array<long>", kept))
+    schema = f"{CODE_COLUMNS}, buckets array<long>, core long"
+    coded = checkpoint(annotate(distinct, F.col("vector"), encode, schema, ["member", "copies", "vector"]))
     entries = coded.withColumn("bucket", F.explode("buckets")).drop("buckets", "copies", "vector")
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
-    entries = entries.join(broadcast_if_small(checkpoint(crowded)), "bucket", "left").fillna({"parts": 1})
     places = "bucket long, low_part long, high_part long, is_low boolean, member long"
-    undecided = map_groups(into_tiles(entries, "member"), tile, screen, places)
-    return map_groups(undecided.join(coded.drop("buckets"), "member"), tile, recompute, LINK_SUMMARY)
+    undecided = map_groups(tiles.into_tiles(entries, "bucket", F.lit(1), tile_rows), tile, screen, places)
+    compared = map_groups(undecided.join(coded.drop("buckets"), "member"), tile, recompute, tiles.LINK_SUMMARY)
+    return compared.union(tiles.summarize_cores(coded))

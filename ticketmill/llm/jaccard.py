@@ -15,7 +15,7 @@ their segments. Every step works on one fragment at a time, and none can lose a
 
 N-grams travel as packed arrays and are counted once per batch before a shuffle, so a very common one weighs no
 more on its fragment than the number of batches. The only cost that grows faster than the input is that of
-step 4 in a large block of distinct near copies, whose links are as many; it is spread over bounded tiles.
+step 4 in a large block of loosely similar sets. It is spread over bounded `tiles`, which spare the block's core.
 """
 
 import hashlib
@@ -31,12 +31,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.errors import ConfigurationError
+from ticketmill.llm import tiles
 from ticketmill.llm.arrays import Ragged, mix, ranges, run_lengths, run_starts
 from ticketmill.llm.components import connected_components, spanning_stars
 from ticketmill.llm.identity import one_row_per_id, with_ids_in
 from ticketmill.llm.shingles import shingle_sets
 from ticketmill.llm.tasks import Batches, annotate, ids_and_texts, map_batches, map_groups, runs, slices
-from ticketmill.llm.tiles import LINK_SUMMARY, TILE, into_tiles, merge_summaries, summarize_links, tile_pairs
+from ticketmill.operators.joins import Lookup, salted_join
+from ticketmill.operators.ranking import top_per_key
 from ticketmill.workspace import checkpoint
 
 BATCH_SHINGLES = 1 << 19
@@ -45,6 +47,7 @@ TILE_SHINGLES = 1 << 22
 OVERLAP_FRAGMENTS = 8
 _SCREEN_BYTES = 4 << 20
 _MATRIX_COLUMNS = 2048
+_CENTRE_VOTERS = 15
 
 
 def jaccard_classes(
@@ -71,17 +74,17 @@ def jaccard_classes(
     open_ids = _screen(documents, classes, width, least)
     list_sets = partial(_list_sets, width=width)
     sets = checkpoint(annotate(with_ids_in(documents, open_ids), F.col("text"), list_sets, "set binary", ["doc_id"]))
-    members = _blocks(sets, least).join(classes.drop("digest"), "doc_id")
-    links = merge_summaries(_count_overlaps(sets, members, least, tile_sets))
-
-    return (
-        catalog.join(classes.selectExpr("digest", "doc_id AS member", "copies").join(links, "member", "left"), "digest")
-        .selectExpr(
-            "doc_id",
-            "n_shingles",
-            "if(n_shingles = 0, doc_id, coalesce(component, member)) AS component_id",
-            "if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links",
-        )
+    members = checkpoint(_blocks(sets, least).join(classes.drop("digest"), "doc_id"))
+    members = _with_cores(sets, members, least, tile_sets).withColumnRenamed("doc_id", "member")
+    summaries = _count_overlaps(sets, members, least, tile_sets).union(tiles.summarize_cores(members))
+
+    links = tiles.merge_summaries(summaries)
+    outcomes = classes.selectExpr("digest", "doc_id AS member", "copies").join(links, "member", "left")
+    return salted_join(catalog, outcomes, "digest", "doc_id").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "if(n_shingles = 0, doc_id, coalesce(component, member)) AS component_id",
+        "if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links",
     )
 
 
@@ -229,12 +232,36 @@ def _totals(keys: np.ndarray, *addends: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[order[starts]], places, *[np.add.reduceat(some[order], starts, dtype=some.dtype) for some in addends]
 
 
+def _with_cores(sets: DataFrame, members: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
+    """Add the `core` of each crowded block: its sets that lie near the n-grams on which most of a few sets agree."""
+    crowded = checkpoint(members.groupBy("block").count().where(F.col("count") > tile_sets).select("block"))
+    if crowded.isEmpty():
+        return members.withColumn("core", F.lit(None).cast("long"))
+    near = (1 + least) / 2
+
+    def vote(voters: pa.Table) -> Batches:
+        shingles, votes = np.unique(Ragged.of_bytes(voters["set"], np.uint64).values, return_counts=True)
+        yield pa.record_batch({"block": [voters["block"][0]], "centre": [shingles[2 * votes > len(voters)].tobytes()]})
+
+    def keep_near(batches: Batches) -> Batches:
+        for batch in batches:
+            held, centres = (Ragged.of_bytes(batch[name], np.uint64) for name in ("set", "centre"))
+            shared = np.array([len(np.intersect1d(held.row(row), centres.row(row), True)) for row in range(held.size)])
+            is_near = shared * near.denominator >= (held.lengths + centres.lengths - shared) * near.numerator
+            yield pa.record_batch({"doc_id": batch["doc_id"], "core": batch["block"]}).filter(is_near)
+
+    heaps = Lookup(crowded, "block").attach_to(members.select("doc_id", "block"), "doc_id").join(sets, "doc_id")
+    voters = top_per_key(heaps, ["block"], [F.xxhash64("doc_id")], _CENTRE_VOTERS, "rank")
+    centres = Lookup(checkpoint(map_groups(voters, ["block"], vote, "block long, centre binary")), "block")
+    cores = map_batches(centres.attach_to(heaps, "doc_id"), keep_near, "doc_id long, core long")
+    return checkpoint(members.join(cores, "doc_id", "left"))
+
+
 def _count_overlaps(sets: DataFrame, members: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
     """The link summaries of all tiles. A task receives each tile one fragment after another."""
-    parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("n_shingles") / TILE_SHINGLES))
-    blocks = members.groupBy("block").agg(F.count("*").alias("sets"), parts.alias("parts")).where("sets > 1")
-    tiled = into_tiles(sets.join(members.join(blocks.drop("sets"), "block"), "doc_id"), "doc_id")
-    tile = ["block", *TILE]
+    weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // tile_sets))
+    tiled = tiles.into_tiles(members, "block", weight, TILE_SHINGLES).join(sets.toDF("member", "set"), "member")
+    tile = ["block", *tiles.TILE]
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches, "set"):
@@ -250,14 +277,14 @@ def _count_overlaps(sets: DataFrame, members: DataFrame, least: Fraction, tile_s
             yield _join_tile(fragments, least)
 
     segments = map_batches(tiled, cut, tiled.drop("set").schema.add("fragment", "long").add("segment", "binary"))
-    ordered = segments.repartition(*tile).sortWithinPartitions(*tile, "fragment", "doc_id")
-    return map_batches(ordered, join_tiles, LINK_SUMMARY)
+    ordered = segments.repartition(*tile).sortWithinPartitions(*tile, "fragment", "member")
+    return map_batches(ordered, join_tiles, tiles.LINK_SUMMARY)
 
 
 def _join_tile(fragments: Iterator[pa.Table], least: Fraction) -> pa.RecordBatch:
     """Sum the partial overlaps of a tile's pairs. Every fragment has one segment of each set, in one order."""
     first = next(fragments)
-    low, high, is_open = tile_pairs(first)
+    low, high, is_open = tiles.tile_pairs(first)
     sizes = first["n_shingles"].to_numpy()
     # overlap / (a + b - overlap) >= p / q holds from an overlap of p * (a + b) / (p + q) on.
     missing = -(-least.numerator * np.add.outer(sizes[low], sizes[high]) // (least.numerator + least.denominator))
@@ -271,7 +298,7 @@ def _join_tile(fragments: Iterator[pa.Table], least: Fraction) -> pa.RecordBatch
         unread -= segments.lengths
         is_open &= missing <= np.minimum.outer(unread[low], unread[high])
     rows, columns = np.nonzero(is_open)
-    return summarize_links(first["doc_id"].to_numpy(), first["copies"].to_numpy(), low[rows], high[columns])
+    return tiles.summarize_links(first["member"].to_numpy(), first["copies"].to_numpy(), low[rows], high[columns])
 
 
 def _partial_overlaps(left: Ragged, right: Ragged) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm.arrays import Ragged, offsets_of
 from ticketmill.llm.tasks import Batches, map_batches, map_groups
-from ticketmill.llm.vectors import as_matrix, usable_vectors
+from ticketmill.llm.vectors import as_matrix, sample_rows, usable_vectors
 from ticketmill.operators.ranking import top_per_key
 from ticketmill.workspace import checkpoint
 
@@ -49,7 +49,7 @@ class PermutationIndex:
         """Index every one of the `usable_vectors`. Pivots are drawn from a sample of four times their number."""
         rows, count, width = usable_vectors(embeddings)
         rows = rows.where("vector IS NOT NULL")
-        sample = _sample(rows, count, 4 * pivots)
+        sample = sample_rows(rows, count, 4 * pivots)
         chosen = _spread_out(as_matrix(sample["vector"]), pivots) if count else np.zeros((1, width))
 
         def post(shard: pa.Table) -> Batches:
@@ -97,7 +97,7 @@ class PermutationIndex:
         pivots = self.pivots
         queries, count, _ = usable_vectors(queries, pivots.shape[1])
         queries = queries.where("vector IS NOT NULL")
-        share = self.share_to_rerank(_sample(queries, count, CALIBRATION_QUERIES), k, recall)
+        share = self.share_to_rerank(sample_rows(queries, count, CALIBRATION_QUERIES), k, recall)
 
         def visit(cell: pa.Table) -> Batches:
             stored, block = cell.filter(cell["ids"].is_valid()), cell.filter(cell["vec_id"].is_valid())
@@ -163,10 +163,9 @@ class _Shard:
         A pivot outside a list of length n counts as standing at n. Two lists without a common pivot are then
         n (n + 1) apart, and a common pivot at positions a and b takes 2 (n - max(a, b)) off that.
         """
-        length = len(pivots)
-        members = np.concatenate([self._members.row(pivot) for pivot in pivots])
-        later = np.concatenate([self._positions.row(pivot).clip(place) for place, pivot in enumerate(pivots)])
-        return length * (length + 1) - 2 * np.bincount(members, length - later, len(self._ids))
+        length, members = len(pivots), self._members.take(pivots)
+        later = np.maximum(members.owners(), self._positions.take(pivots).values)
+        return length * (length + 1) - 2 * np.bincount(members.values, length - later, len(self._ids))
 
     def _nearest(self, query_id: int, vector: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, pa.RecordBatch]:
         rows = rows[self._ids[rows] != query_id]
@@ -178,12 +177,6 @@ class _Shard:
         return rows[best], pa.record_batch(columns)
 
 
-def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """At most `size` of `count` rows, by a hash of the id. They are thinned out before they are sorted."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(count, 1)))
-    return rows.where(draw < 2 * size + 32).orderBy(draw, "vec_id").limit(size).toArrow()
-
-
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     """Draw pivots in proportion to their squared distance from the earlier ones, so that copies win few."""
     random, chosen = np.random.default_rng(0), [0]

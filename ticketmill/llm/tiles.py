@@ -1,28 +1,51 @@
 """Comparing the rows of a group with each other in tasks of bounded size, however large the group is.
 
-A group is dealt into `parts` parts, and each pair of parts is a tile, so every pair of rows meets in exactly one
+A crowded group is dealt into parts, and each pair of parts is a tile, so every pair of rows meets in exactly one
 tile. Pairs never leave a tile: it reports one row per member, with a count of links and one spanning edge.
+
+Rows may belong to a `core`: they lie within half the linking distance of one centre, so the triangle inequality
+links each with all others. Those links are counted without a comparison, and parts of a core do not meet. A tight
+heap of near copies therefore costs time in proportion to its size, not to the square of it.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm.components import connected_components, local_roots
+from ticketmill.operators.joins import Lookup, broadcast_if_small
 from ticketmill.workspace import checkpoint
 
 TILE = ("low_part", "high_part")
 LINK_SUMMARY = "member long, links long, root long"
 
 
-def into_tiles(rows: DataFrame, id_column: str) -> DataFrame:
-    """Send each row to all tiles of its part. `parts` must be equal within a group; `is_low` is the row's side."""
+def into_tiles(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
+    """Send each `member` of a group to the tiles of its part, which weighs about `capacity`; `is_low` is its side."""
+    by_core = rows.groupBy(group, "core").agg(F.sum(weight).alias("weight"))
+    largest_core = F.max(F.when(F.isnotnull("core"), F.struct("weight", "core")))
+    crowded = (
+        by_core.groupBy(group)
+        .agg(F.sum("weight").alias("total"), largest_core.alias("main"))
+        .where(F.col("total") > capacity)
+        .selectExpr(
+            group,
+            "main.core AS main_core",
+            f"ceil(main.weight / {capacity}) AS core_parts",
+            f"ceil((total - coalesce(main.weight, 0)) / {capacity}) AS loose_parts",
+        )
+    )
+    in_core, draw = F.expr("coalesce(core = main_core, false)"), F.xxhash64("member", F.lit("part"))
+    part = F.when(in_core, F.pmod(draw, "core_parts")).otherwise(F.col("core_parts") + F.pmod(draw, "loose_parts"))
+    partners = F.sequence(F.when(in_core, F.col("core_parts")).otherwise(0), F.expr("core_parts + loose_parts - 1"))
     return (
-        rows.withColumn("part", F.pmod(F.xxhash64(id_column, F.lit("part")), "parts"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        rows.join(broadcast_if_small(checkpoint(crowded)), group, "left")
+        .fillna({"core_parts": 0, "loose_parts": 1})
+        .where("loose_parts > 0")
+        .select(*rows.columns, part.alias("part"), F.explode(partners).alias("other_part"))
         .selectExpr(
-            "* EXCEPT (parts, part, other_part)",
+            *rows.columns,
             "least(part, other_part) AS low_part",
             "greatest(part, other_part) AS high_part",
             "part <= other_part AS is_low",
@@ -34,9 +57,21 @@ def tile_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows on the two sides of a tile, and a matrix that marks each pair to be compared once."""
     is_low = tile["is_low"].to_numpy()
     low, high = np.flatnonzero(is_low), np.flatnonzero(~is_low)
+    is_open = np.ones((len(low), len(high)), bool)
     if tile["low_part"][0] == tile["high_part"][0]:
-        return low, low, ~np.tri(len(low), dtype=bool)
-    return low, high, np.ones((len(low), len(high)), bool)
+        high, is_open = low, ~np.tri(len(low), dtype=bool)
+    if tile["core"].null_count < len(tile):
+        # A row without a core gets NaN, which differs from everything.
+        cores = tile["core"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        is_open &= cores[low, None] != cores[high]
+    return low, high, is_open
+
+
+def summarize_cores(members: DataFrame) -> DataFrame:
+    """The `LINK_SUMMARY` of the links within cores, for stored rows with a `member`, its `copies` and its `core`."""
+    inside = members.select("member", "copies", "core").where("core IS NOT NULL")
+    cores = checkpoint(inside.groupBy("core").agg(F.sum("copies").alias("size"), F.min("member").alias("root")))
+    return Lookup(cores, "core").attach_to(inside, "member").selectExpr("member", "size - copies AS links", "root")
 
 
 def summarize_links(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:

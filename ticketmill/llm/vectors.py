@@ -32,6 +32,12 @@ def usable_vectors(embeddings: DataFrame, width: int | None = None) -> tuple[Dat
     return rows.withColumn("vector", F.when(F.array_size("vector") == width, F.col("vector"))), count, width
 
 
+def sample_rows(rows: DataFrame, count: int, size: int) -> pa.Table:
+    """At most `size` of `count` rows, by a hash of the id. They are thinned out before they are sorted."""
+    draw = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(count, 1)))
+    return rows.where(draw < 2 * size + 32).orderBy(draw, "vec_id").limit(size).toArrow()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """At least one vector of equal widths as the rows of a matrix, in double precision."""
     return Ragged.of_lists(vectors).values.astype(np.float64).reshape(len(vectors), -1)
