@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,10 +48,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(flag, type=kind, required=is_required, default=parameter.default)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ticketmill", description="Run one job on the support desk's tables.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("ticketmill", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         _add_options(command, job)
@@ -61,10 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path, result_format = JOBS[options.pop("job")], options.pop("result"), options.pop("format")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, result_path, result_format = jobs[options.pop("job")], options.pop("result"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
