@@ -19,7 +19,8 @@ def brute_force(texts, width, percent):
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(bool(words), len(words) - width + 1))}
+        starts = range(max(bool(words), len(words) - width + 1))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -80,7 +81,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 
 
 def test_a_core_is_sent_only_to_meet_the_loose_rows_of_its_group(spark):
-    rows = spark.range(20_000).selectExpr("id AS member", "id % 2 AS block", "if(id % 2 = 0 AND id < 100, NULL, 7) AS core")
+    core = "if(id % 2 = 0 AND id < 100, NULL, 7) AS core"
+    rows = spark.range(20_000).selectExpr("id AS member", "id % 2 AS block", core)
     tiled = into_tiles(rows, "block", F.lit(1), 100)
     largest, total = tiled.groupBy("block", "low_part", "high_part").count().agg(F.max("count"), F.sum("count")).first()
     assert largest < 200 and total == 9950 + 50 * 101

@@ -49,7 +49,8 @@ def plain_scan(text):
 
 def test_specific_rules_suppress_general_ones_but_base_labels_stay(spark):
     found = scan_licenses(documents(spark, enumerate(NOTICES))).orderBy("doc_id").collect()
-    assert [([hit.label for hit in row.detections], row.base_labels, row.labels) for row in found] == [*NOTICES.values()]
+    labels = [([hit.label for hit in row.detections], row.base_labels, row.labels) for row in found]
+    assert labels == list(NOTICES.values())
     assert found[0].detections == [("cc-by-nc-sa", 2, 6, 85)] and (found[0].score, found[3].score) == (0.85, 0)
 
 

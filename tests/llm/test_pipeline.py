@@ -17,7 +17,8 @@ def write_corpus(spark, folder, rows, toxic_ids):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rng, toxic = random.Random(21), set(range(0, 400, 5))
     rows = [(n, f"{prose(rng, rng.randint(60, 150))} {'grozz' * (n in toxic)}", "xx") for n in range(400)]
-    unidentified = [(400, prose(rng, 90, ("qw", "yx", "jh", "bbd", "cy", "zzp")), None), (401, None, "xx"), (402, "", "xx")]
+    foreign = prose(rng, 90, ("qw", "yx", "jh", "bbd", "cy", "zzp"))
+    unidentified = [(400, foreign, None), (401, None, "xx"), (402, "", "xx")]
     copies = [(403, rows[1][1], "xx"), (404, rows[2][1].upper() + " kalo", "xx"), (None, prose(rng, 50), "xx")]
     others = [rows[3], (405, prose(rng, 50_000), None)]
     data_dir = write_corpus(spark, tmp_path, rows + unidentified + copies + others, toxic)

@@ -25,7 +25,8 @@ def model_path():
 
 def glued_pieces(library, lowest_score):
     rng = random.Random(2)
-    pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, 32_000) if library.get_score(n) > lowest_score]
+    ids = [number for number in range(259, 32_000) if library.get_score(number) > lowest_score]
+    pieces = [piece.replace("▁", " ") for piece in library.id_to_piece(ids)]
     return ["".join(rng.choices(pieces + ["𝔘", "\n"] * 300, k=rng.randint(1, 8))) for _ in range(4000)]
 
 

@@ -85,12 +85,16 @@ class Bands:
     masks: np.ndarray
 
     @classmethod
-    def draw(cls, bits: int, band_bits: int, threshold: float, miss_rate: float, random: np.random.Generator) -> "Bands":
+    def draw(
+        cls, bits: int, band_bits: int, threshold: float, miss_rate: float, random: np.random.Generator
+    ) -> "Bands":
         """As many bands as let at most `miss_rate` of the pairs at the threshold agree on none; fewer above it."""
-        differing = np.ones(1)
+        # For each number of differing bits: how likely it is, and how likely a band avoids them all.
+        differing, flip = np.ones(1), math.acos(threshold) / math.pi
         for _ in range(bits):
-            differing = np.convolve(differing, [1 - math.acos(threshold) / math.pi, math.acos(threshold) / math.pi])
-        agrees = np.array([math.comb(bits - count, band_bits) / math.comb(bits, band_bits) for count in range(bits + 1)])
+            differing = np.convolve(differing, [1 - flip, flip])
+        choices = math.comb(bits, band_bits)
+        agrees = np.array([math.comb(bits - count, band_bits) / choices for count in range(bits + 1)])
         count = 1
         while differing @ (1 - agrees) ** count > miss_rate:
             count += 1

@@ -101,7 +101,7 @@ _SIGNATURES = {
             "scripts @sil org ofl",
         ],
         "unicode": [
-            "permission is @hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files",
+            "permission is @hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data",
         ],
         "mit": [
             "permission is @hereby granted free of charge to any person obtaining a copy",
@@ -277,7 +277,10 @@ _SIGNATURES = {
         "cc0": ["@cc0"],
         "wtfpl": ["@wtfpl"],
         "openrail": ["@openrail"],
-        "creative-commons": ["creative @commons (?:LICENSE|lizenz)", "(?:LICENSED UNDER|licenc(?:e|ia)) creative @commons"],
+        "creative-commons": [
+            "creative @commons (?:LICENSE|lizenz)",
+            "(?:LICENSED UNDER|licenc(?:e|ia)) creative @commons",
+        ],
     },
     NOTICE: {
         "all-rights-reserved": [

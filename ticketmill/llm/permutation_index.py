@@ -167,7 +167,9 @@ class _Shard:
         later = np.maximum(members.owners(), self._positions.take(pivots).values)
         return length * (length + 1) - 2 * np.bincount(members.values, length - later, len(self._ids))
 
-    def _nearest(self, query_id: int, vector: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    def _nearest(
+        self, query_id: int, vector: np.ndarray, rows: np.ndarray, k: int
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
         rows = rows[self._ids[rows] != query_id]
         differences = self._vectors[rows]
         differences -= vector

@@ -107,9 +107,11 @@ class PieceModel:
             rows, columns = np.nonzero(pieces >= 0)
             starts = end - 1 - rows
             totals = np.full(pieces.shape, -np.inf)
-            totals[rows, columns] = best[starts, columns] + self._step(last_piece[starts, columns], pieces[rows, columns])
+            steps = self._step(last_piece[starts, columns], pieces[rows, columns])
+            totals[rows, columns] = best[starts, columns] + steps
             choice = totals.argmax(axis=0)
-            best[end], last_piece[end], backpointer[end] = totals[choice, words], pieces[choice, words], end - 1 - choice
+            best[end], last_piece[end] = totals[choice, words], pieces[choice, words]
+            backpointer[end] = end - 1 - choice
 
         ending, ends = np.full((length, count), -1, np.int32), np.full(count, length)
         while len(words):

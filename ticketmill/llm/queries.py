@@ -109,3 +109,17 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels that are not held out."""
     model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     return _with_fold(toxicity.score_toxicity(_documents(spark, data_dir), model))
+
+
+JOBS = (
+    find_licenses,
+    predict_toxicity,
+    predict_languages,
+    resample_by_quality,
+    join_similar_documents,
+    find_duplicate_embeddings,
+    find_nearest_neighbours,
+    encode_sentence_pieces,
+    pack_sequences,
+    store_token_ids,
+)

@@ -23,9 +23,8 @@ def usable_vectors(embeddings: DataFrame, width: int | None = None) -> tuple[Dat
         F.col("vec_id").cast("long"),
         F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
-    rows = checkpoint(
-        typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.expr(f"max(if({_IS_USABLE}, vector, NULL)) AS vector"))
-    )
+    greatest = F.expr(f"max(if({_IS_USABLE}, vector, NULL)) AS vector")
+    rows = checkpoint(typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(greatest))
     widths = rows.groupBy(F.array_size("vector").alias("width")).count().where("width IS NOT NULL")
     found = (widths.where(F.col("width") == width) if width else widths).orderBy(F.desc("count"), "width").first()
     width, count = found or (width or 1, 0)
