@@ -52,7 +52,8 @@ def test_the_boosted_attribute_model_needs_the_columns_that_it_drops(spark, awkw
 
 
 def test_attribute_trees_learn(spark, sample_dir):
-    predictions, history = models.train_tabular_tree(spark, sample_dir).collect(), table_rows(sample_dir, "ticket_history")
+    predictions = models.train_tabular_tree(spark, sample_dir).collect()
+    history = table_rows(sample_dir, "ticket_history")
     assert_beats_guessing(predictions, {"category": 0.05, "priority": 0.15})
     for target in TARGETS:
         expected = sorted((row["ticket_id"], row[target]) for row in history if row[target] is not None)

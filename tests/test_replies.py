@@ -68,7 +68,8 @@ def test_a_stopped_run_keeps_its_finished_calls(spark, tmp_path):
                 raise RuntimeError("stopped for the test")
             return super().append(rows)
 
-    prompts = spark.range(30).selectExpr("id AS complaint_id", "string(id) AS prompt", "string(NULL) AS fallback_answer")
+    columns = ["id AS complaint_id", "string(id) AS prompt", "string(NULL) AS fallback_answer"]
+    prompts = spark.range(30).selectExpr(*columns)
     with pytest.raises(RuntimeError, match="stopped"):
         first = Dispatcher(lambda prompt: "early", name="one service", prompts_per_commit=10)
         first.answer(prompts, StoppingTable(spark, str(tmp_path)))

@@ -62,7 +62,7 @@ def test_cleaned_tickets(spark, desk):
 
 def test_quality_counters(spark, desk):
     counters = {(metric, column): value for metric, column, value in cleaning.quality_report(spark, desk).collect()}
-    missing = {column: counters.pop((metric, column)) for metric, column in list(counters) if metric == "missing_values"}
+    missing = {key[1]: counters.pop(key) for key in list(counters) if key[0] == "missing_values"}
     assert (len(missing), missing["ticket_id"], missing["priority"], missing["region"]) == (30, 1, 5, 9)
     assert {key: value for key, value in counters.items() if value} == {
         ("rows_read", "*"): 9,

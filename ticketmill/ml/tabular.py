@@ -33,7 +33,8 @@ def _with_entries(tickets: DataFrame, numbers: Collection[str], categories: Coll
     yet no dictionary of them has to be joined or broadcast, and an unseen value matches no split.
     """
     keys = [*[F.xxhash64(F.lit(name)) for name in numbers], *[_feature_key(F.lit(name), name) for name in categories]]
-    return tickets.withColumns({"indices": F.array(*keys), "values": F.array(*numbers, *[F.lit(1.0)] * len(categories))})
+    values = F.array(*numbers, *[F.lit(1.0)] * len(categories))
+    return tickets.withColumns({"indices": F.array(*keys), "values": values})
 
 
 def _for_training(encoded: DataFrame, target: str) -> DataFrame:

@@ -79,9 +79,9 @@ class DatabaseTable:
 
     def _connect(self):
         """A connection made as Spark's JDBC source makes its own."""
-        jvm = self.spark._jvm
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(self.options))
-        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options).apply(-1)
+        sql, settings = self.spark._jvm.org.apache.spark.sql, self.spark._jvm.PythonUtils.toScalaMap(self.options)
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        return sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options).apply(-1)
 
     def _execute(self, *statements: str) -> None:
         with closing(self._connect()) as connection:
