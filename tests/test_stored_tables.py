@@ -38,6 +38,15 @@ def test_labelled_work_is_stored_once(table, rows):
     assert rows_of(table.read()) == [(5, "first"), (6, "second")]
 
 
+def test_appends_are_compacted_whenever_the_commits_have_doubled(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MIN_COMMITS_TO_COMPACT", 2)
+    for number in range(6):
+        table.append(rows((number, "a")), label=f"batch{number}")
+    commits = stored.list_commits(spark, table.path)
+    assert [commit.number for commit in commits if commit.kind == stored.REPLACE] == [3, 6]
+    assert rows_of(table.read()) == [(number, "a") for number in range(6)] and table.has("batch0")
+
+
 def test_the_last_upsert_wins_before_and_after_compaction(spark, table, rows, monkeypatch, settings):
     table.replace(rows((1, "a"), (2, "a")))
     table.upsert(rows((2, "b"), (3, "b")))
@@ -45,7 +54,7 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, table, rows, mo
     expected = [(1, "a"), (2, "b"), (3, None)]
     settings({"spark.ticketmill.table.ticket_history": table.path})
     assert rows_of(read_table(spark, "elsewhere", "ticket_history")) == expected
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(stored, "MIN_COMMITS_TO_COMPACT", 1)
     table.upsert(rows((4, "c")))
     assert rows_of(table.read()) == [*expected, (4, "c")]
     assert [commit.kind for commit in stored.list_commits(spark, table.path)[-2:]] == [stored.REPLACE, stored.UPSERT]

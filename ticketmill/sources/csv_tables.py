@@ -3,11 +3,17 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.errors import InputError
+from ticketmill.functions.csv_syntax import raw_fields, split_fields, unquote
+from ticketmill.operators.joins import broadcast_if_small
+from ticketmill.operators.ranking import with_position
 from ticketmill.schema import CLEANED_SCHEMA
 from ticketmill.sources import files
+from ticketmill.sources.csv_records import assemble_records, located_lines
 from ticketmill.sources.stored import list_commits, publish
+from ticketmill.workspace import checkpoint
 
 CSV_DIALECT = {
     "header": True,
@@ -18,14 +24,41 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file, folder or job output, as text unless a schema is given. A quoted empty field is not null."""
+def _latest(spark: SparkSession, path: str) -> str:
+    """A pattern for a file or folder, or for the last commit of a job's output."""
     if not files.exists(spark, path):
         raise InputError(f"The input {path} does not exist")
     commits = list_commits(spark, path)
+    return files.escape_glob(commits[-1].folder if commits else path)
+
+
+def import_csv(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """CSV from other tools, as text. A large file is read by many tasks, and a quoted empty field is not null.
+
+    If the files lack the column `key`, it numbers the rows in file order.
+    """
+    records = assemble_records(located_lines(spark.read.text(_latest(spark, path), lineSep="\n")), root_depth=0)
+    firsts = records.groupBy("file_name").agg(F.min(F.struct("position", "record")).alias("first"))
+    headers = checkpoint(firsts.select("file_name", "first.*"))
+    layouts = headers.select(split_fields(F.col("record"))).distinct().take(2)
+    if len(layouts) != 1 or not (names := layouts[0][0]):
+        raise InputError(f"The files of {path} do not share one readable header")
+    rows = records.join(broadcast_if_small(headers.drop("record")), ["file_name", "position"], "left_anti")
+    split = rows.withColumn("fields", F.when(~F.col("is_too_long"), raw_fields(F.col("record")))).drop("record")
+    if broken := split.where(~F.equal_null(F.array_size("fields"), F.lit(len(names)))).count():
+        raise InputError(f"{broken} records of {path} do not have the {len(names)} fields of their header")
+    fields = [F.nullif(F.col("fields")[place], F.lit("")) for place in range(len(names))]
+    if key and key not in names:
+        numbered = with_position(split, [], ["file_name", "position"], "number")
+        return numbered.select("number", *map(unquote, fields)).toDF(key, *names)
+    return split.select(*map(unquote, fields)).toDF(*names)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """CSV that Spark has written, one task per file, as text unless a schema is given."""
     # With the default null value, Spark would read the quoted empty text as null too.
     return spark.read.options(**CSV_DIALECT).csv(
-        files.escape_glob(commits[-1].folder if commits else path),
+        _latest(spark, path),
         schema,
         multiLine=True,
         nullValue=uuid.uuid4().hex,

@@ -21,7 +21,8 @@ from ticketmill.workspace import concurrently
 
 _MARKER = "_COMMITTED"
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-MAX_PENDING_UPSERTS = 256
+MIN_COMMITS_TO_COMPACT = 256
+UNLABELLED = "run"
 
 
 class Commit(NamedTuple):
@@ -43,6 +44,12 @@ def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     return sorted(commits)
 
 
+def _since_replacement(commits: list[Commit]) -> list[Commit]:
+    """The last replacement and everything since."""
+    start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
+    return [commit for commit in commits if commit.number >= start]
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether anything has been committed to an output."""
     return bool(list_commits(spark, path))
@@ -57,7 +64,7 @@ def publish(
         if commit.label == label:
             return commit.folder
     number = commits[-1].number + 1 if commits else 1
-    folder = f"{path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label or 'run'}"
+    folder = f"{path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label or UNLABELLED}"
     write(folder)
     files.write_file(spark, f"{folder}/{_MARKER}", b"")
     return folder
@@ -71,8 +78,8 @@ def _write_parquet(rows: DataFrame, folder: str) -> None:
 class StoredTable:
     """A Parquet table that can be replaced, appended to and, given a `key`, upserted into.
 
-    A write costs only as much as its own rows. Upserts take effect when the table is read, until so many are
-    pending that the table is compacted.
+    A write costs only as much as its own rows. Upserts take effect when the table is read. The table is compacted
+    whenever its commits have doubled, so a long run of equal writes copies each row about twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -107,6 +114,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored."""
+        self._compact_if_due()
         return self._write(rows, APPEND, label)
 
     def upsert(
@@ -117,8 +125,7 @@ class StoredTable:
         `check` is as for `replace`.
         """
         self._require_key()
-        if self.exists() and len(self._live_commits()) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self._compact_if_due()
         return self._write(rows, UPSERT, label, check)
 
     def compact(self) -> None:
@@ -143,12 +150,14 @@ class StoredTable:
         return latest.unionByName(self._scan(inserted).join(changes.select(self.key), self.key, "left_anti"))
 
     def _live_commits(self) -> list[Commit]:
-        """The last replacement and everything since."""
-        commits = list_commits(self.spark, self.path)
-        if not commits:
+        if not (live := _since_replacement(list_commits(self.spark, self.path))):
             raise InputError(f"No table has been stored at {self.path}")
-        start = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        return live
+
+    def _compact_if_due(self) -> None:
+        live = _since_replacement(list_commits(self.spark, self.path))
+        if live and len(live) >= max(MIN_COMMITS_TO_COMPACT, live[0].number):
+            self.compact()
 
     def _require_key(self) -> None:
         if not self.key:
