@@ -10,6 +10,7 @@ or a heap of copies thus makes no shard larger, and candidates never cross the n
 the shards and bring back k rows each. The share to rerank is not guessed but measured against brute force.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,6 +26,8 @@ from ticketmill.llm.vectors import as_matrix, sample_rows, usable_vectors
 from ticketmill.operators.ranking import top_per_key
 from ticketmill.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 PIVOTS = 1024
 POSTED_SHARE = 1 / 16
 SHARD_ROWS = 8192
@@ -98,6 +101,7 @@ class PermutationIndex:
         queries, count, _ = usable_vectors(queries, pivots.shape[1])
         queries = queries.where("vector IS NOT NULL")
         share = self.share_to_rerank(sample_rows(queries, count, CALIBRATION_QUERIES), k, recall)
+        logger.info("Reranking %.1f%% of each shard gives a measured recall of %.2f", 100 * share, recall)
 
         def visit(cell: pa.Table) -> Batches:
             stored, block = cell.filter(cell["ids"].is_valid()), cell.filter(cell["vec_id"].is_valid())

@@ -33,7 +33,9 @@ COMMON_WORDS = 64
 _WORD_BYTES = byte_classes(LETTERS + DIGITS)
 _WINDOWS_PER_PASS = 1024
 _TRAINING_WINDOWS = 128
-_LEAST_SIGNIFICANCE = 16.0
+_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.2
+_LEAST_SIGNIFICANCE = 20.0
+_WORDS_PER_TEXT = 4
 _UNEXPLAINED_LABELS = 0.1
 
 
@@ -184,14 +186,14 @@ class ToxicityModel:
         scores = gru.sigmoid(run.logits)
         targets = labels * scores / (scores + _UNEXPLAINED_LABELS * (1 - scores))
         gradients, by_inputs = gru.backward(self.network, run, (scores - targets) / len(labels))
-        optimiser.step(gradients, 0.03 * pace)
+        optimiser.step(gradients, _NETWORK_RATE * pace)
         # Plain descent moves an embedding only as far as the windows that hold it ask for, so rare ones stay calm.
         by_vectors = iter([np.bincount(numbers, row.ravel()) for row in by_inputs.swapaxes(0, 1)])
         for kind, table in self.embeddings.items():
             features = getattr(spelling, kind)
             owners = features.owners()
             for row in table:
-                row -= pace * np.bincount(features.values, next(by_vectors)[owners], len(row))
+                row -= _EMBEDDING_RATE * pace * np.bincount(features.values, next(by_vectors)[owners], len(row))
 
 
 def _window_positions(texts: Ragged, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,15 +220,16 @@ def _choose_features(batches: Sequence[pa.RecordBatch]) -> tuple[dict[str, np.nd
     """The vocabulary, and a first guess at each feature's evidence for toxicity, from the texts that hold it.
 
     It has the features that lean most significantly towards toxic texts, and the commonest words as context.
+    A text counts once for a word, and up to `_WORDS_PER_TEXT` times for an n-gram that several of its words share.
     """
     counts = {kind: pd.DataFrame({"all": [], "toxic": []}, pd.Index([], np.uint64)) for kind in ("words", "grams")}
     for batch in batches:
         spelling, labels = Spelling.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        words, rows = np.divmod(_distinct(spelling.texts.values * len(batch) + spelling.texts.owners()), len(batch))
+        words, rows = _at_most(1, spelling.texts.values, spelling.texts.owners())
         for kind, earlier in counts.items():
             numbers, features = pd.factorize(getattr(spelling, kind).values)
             held = Ragged(numbers, getattr(spelling, kind).offsets).take(words)
-            numbers, holders = np.divmod(_distinct(held.values * len(batch) + rows[held.owners()]), len(batch))
+            numbers, holders = _at_most(_WORDS_PER_TEXT, held.values, rows[held.owners()])
             seen = pd.DataFrame({"all": np.bincount(numbers), "toxic": np.bincount(numbers, labels[holders])}, features)
             counts[kind] = pd.concat([earlier, seen]).groupby(level=0, sort=False).sum()
 
@@ -246,6 +249,8 @@ def _choose_features(batches: Sequence[pa.RecordBatch]) -> tuple[dict[str, np.nd
     return vocabulary, evidence
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_starts(values)]
+def _at_most(repeats: int, features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a feature and a row, none of them more than so many times."""
+    pairs = np.sort(features << 32 | rows)
+    pairs = np.append(pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]])
+    return pairs >> 32, pairs & 0xFFFFFFFF
