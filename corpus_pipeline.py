@@ -1,6 +1,9 @@
 """From raw documents to training sequences: drop toxic, unidentifiable and near-duplicate texts, then pack the rest.
 
-Every stage takes the session, the documents that the stage before kept, and the data folder.
+Every stage takes the session, the documents that the stage before kept, and the data folder. Texts of any length
+count in full, further columns pass through the three filters whatever their names, and an empty table stays empty.
+A null or empty text goes in the second stage and a row without an id in the third, where repeated rows become one.
+A null language or label only keeps a document from being learned from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
