@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
@@ -25,6 +24,7 @@ SPACE = "▁"
 _TRAINER_FIELD, _KIND_FIELD = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
+_TABLE_BITS = 20
 
 
 class PieceModel:
@@ -52,7 +52,12 @@ class PieceModel:
         self._shifts = powers[letters.lengths]
         self._key_ids = np.flatnonzero(is_plain)[np.argsort(self._hashes[is_plain])]
         self._keys = self._hashes[self._key_ids]
+        self._may_be_key = np.bincount(_slots(self._keys), minlength=1 << _TABLE_BITS) > 0
+        self._may_join = np.zeros(1 << _TABLE_BITS, bool)
+        self._may_join[_neighbour_slots(letters.values)[np.diff(letters.owners()) == 0]] = True
         self._merges = _merge_trees(plain, self._scores) if kind == _BPE else None
+        # Each slot remembers one pair of pieces, with the answer of `_stay_apart` in its lowest bit.
+        self._seams = np.full(1 << _TABLE_BITS, -1)
 
         surfaces = [piece.replace(SPACE, " ").encode() if piece in plain else b"" for piece in pieces]
         surfaces[self._unknown] = library.decode([self._unknown]).encode()
@@ -81,12 +86,14 @@ class PieceModel:
 
     def _segment(self, words: list[str]) -> Ragged:
         letters = _code_points(words)
+        # No piece spans two letters that stand together in none, which cuts up even text without spaces.
+        edges = np.union1d(letters.offsets, np.flatnonzero(~self._may_join[_neighbour_slots(letters.values)]) + 1)
+        by_length = np.diff(edges).argsort()
+        lengths = np.diff(edges)[by_length]
         # For each letter, the piece that ends with it, or -1.
         ending = np.empty(len(letters.values), np.int32)
-        by_length = np.argsort(letters.lengths)
-        lengths = letters.lengths[by_length]
-        for start, end in pairwise([*run_starts(lengths), len(words)]):
-            places = letters.offsets[by_length[start:end]] + np.arange(lengths[start])[:, None]
+        for start, end in pairwise([*run_starts(lengths), len(lengths)]):
+            places = edges[by_length[start:end]] + np.arange(lengths[start])[:, None]
             ending[places] = self._viterbi(_letter_hashes(letters.values[places]))
         ids = Ragged(ending, letters.offsets).where(ending >= 0)
         return self._spell_out_unknown(ids, letters.values[ending == self._unknown])
@@ -122,15 +129,24 @@ class PieceModel:
 
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, or -1."""
-        places = np.searchsorted(self._keys[:-1], hashes)
-        return np.where(self._keys[places] == hashes, self._key_ids[places], -1)
+        pieces, asked = np.full(hashes.size, -1), np.flatnonzero(self._may_be_key.take(_slots(hashes)))
+        wanted = hashes.take(asked)
+        places = self._keys[:-1].searchsorted(wanted)
+        pieces[asked] = np.where(self._keys[places] == wanted, self._key_ids[places], -1)
+        return pieces.reshape(hashes.shape)
 
     def _step(self, earlier: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The score of going on from earlier pieces with these."""
         if self._merges is None:
             return self._scores[pieces]
-        numbers, pairs = pd.factorize(earlier.astype(np.int64) * len(self._scores) + pieces)
-        return np.where(self._stay_apart(*np.divmod(pairs, len(self._scores))), 0, -np.inf)[numbers]
+        pairs = earlier.astype(np.int64) * len(self._scores) + pieces
+        slots = _slots(pairs.view(np.uint64) * GOLDEN)
+        seams = self._seams[slots]
+        if len(new := np.flatnonzero(seams >> 1 != pairs)):
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            seams[new] = (distinct << 1 | self._stay_apart(*np.divmod(distinct, len(self._scores))))[places]
+            self._seams[slots[new]] = seams[new]
+        return np.where(seams & 1, 0, -np.inf)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the letters of two pieces gives these two again.
@@ -179,6 +195,15 @@ def _letter_hashes(code_points: np.ndarray) -> np.ndarray:
     return mix(code_points.astype(np.uint64) + np.uint64(1))
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+
+
+def _neighbour_slots(code_points: np.ndarray) -> np.ndarray:
+    hashes = _letter_hashes(code_points)
+    return _slots(hashes[:-1] * GOLDEN + hashes[1:])
+
+
 def _merge_trees(pieces: dict[str, int], scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """When each piece of a BPE model is formed, and from which two. Single letters are there from the start."""
     ranks, halves = np.full(len(scores), -np.inf), np.zeros((len(scores), 2), np.intp)
