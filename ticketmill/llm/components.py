@@ -31,17 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row. In every step each node takes its smallest neighbour as parent,
     skips to its grandparent, and hands its other edges to the parents (Liu and Tarjan, 2019). Even a chain needs
-    only about log n steps. They consist of partial aggregates, and of joins between checkpoints, whose hot keys
-    adaptive execution splits, so no task has to take all edges of a hub.
+    only about log n steps, each of which is checkpointed. The edges that point to one hub stream through one task's
+    join, but are never gathered in memory.
     """
     first, second = edges.columns
     edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
     while True:
-        edges = edges.select("node", "neighbour").where("node != neighbour")
-        parents = checkpoint(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
+        edges = edges.select("node", "neighbour").where("node != neighbour").distinct()
+        parents = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
         joined = (
-            edges.distinct()
-            .join(parents, "node")
+            edges.join(parents, "node")
             .join(parents.toDF("neighbour", "above"), "neighbour", "left")
             .selectExpr(
                 "if(neighbour = parent, node, parent) AS one",
