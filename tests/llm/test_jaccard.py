@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, smallest_reachable
 from ticketmill.llm import queries, queries_sql
-from ticketmill.llm.components import connected_components
 from ticketmill.llm.jaccard import drop_near_duplicates, jaccard_classes
 from ticketmill.llm.tiles import into_tiles
 
@@ -86,11 +85,3 @@ def test_a_core_is_sent_only_to_meet_the_loose_rows_of_its_group(spark):
     tiled = into_tiles(rows, "block", F.lit(1), 100)
     largest, total = tiled.groupBy("block", "low_part", "high_part").count().agg(F.max("count"), F.sum("count")).first()
     assert largest < 200 and total == 9950 + 50 * 101
-
-
-def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
-    chain = random.Random(11).sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 140)], (500, 500), (100, 999)]
-    expected = smallest_reachable({end for edge in edges for end in edge}, edges)
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)

@@ -1,11 +1,18 @@
 """Connected components: inside one task, and across a cluster."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.llm.tasks import Batches, map_groups
 from ticketmill.workspace import checkpoint
 
+BATCH_EDGES = 1 << 20
+_LEAST_BATCHES = 4
+
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to `size - 1`, the smallest node that each reaches over the given edges."""
@@ -26,28 +33,42 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes, nodes[local_roots(len(nodes), ends[: len(left)], ends[len(left) :])]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two integer columns, each `node` with the smallest node it reaches, as `component`.
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
+    """For stored edges in two integer columns, each `node` with the smallest node it reaches, as `component`.
 
     The smallest node of a component gets no row. In every step each node takes its smallest neighbour as parent,
     skips to its grandparent, and hands its other edges to the parents (Liu and Tarjan, 2019). Even a chain needs
-    only about log n steps, each of which is checkpointed. The edges that point to one hub stream through one task's
-    join, but are never gathered in memory.
+    only about log n steps, each of which is checkpointed. A step works on `contracted_batches`, so the edges of a
+    hub are spread over all tasks, and the hub finds its parent among one row per batch.
     """
-    first, second = edges.columns
-    edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
-    while True:
-        edges = edges.select("node", "neighbour").where("node != neighbour").distinct()
-        parents = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
-        joined = (
-            edges.join(parents, "node")
-            .join(parents.toDF("neighbour", "above"), "neighbour", "left")
-            .selectExpr(
-                "if(neighbour = parent, node, parent) AS one",
-                "coalesce(above, neighbour) AS other",
-                "neighbour != parent OR above IS NOT NULL AS moved",
-            )
-        )
-        edges = checkpoint(joined.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour", "moved"))
-        if edges.where("moved").isEmpty():
-            return edges.select("node", F.col("neighbour").alias("component"))
+    first, second = (F.col(name).cast("long") for name in edges.columns)
+    edges = edges.where(first != second).select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
+    count, edges = edges.count(), edges.distinct()
+    has_moved = count > 0
+    while has_moved:
+        stars = contracted_batches(edges, max(_LEAST_BATCHES, math.ceil(count / batch_edges)))
+        stars = stars.withColumn("parent", F.min("root").over(Window.partitionBy("node")))
+        edges = checkpoint(map_groups(stars, ["batch"], _move_to_parents, "node long, root long, moved boolean"))
+        count, has_moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
+    return edges.select("node", F.col("root").alias("component")).distinct()
+
+
+def contracted_batches(edges: DataFrame, batches: int) -> DataFrame:
+    """Deal edges out by a hash of both ends: each `batch` names every `node` once, with its `root` in that batch."""
+
+    def contract(batch: pa.Table) -> Batches:
+        nodes, roots = spanning_stars(batch["node"].to_numpy(), batch["root"].to_numpy())
+        yield pa.record_batch({"batch": pa.repeat(batch["batch"][0], len(nodes)), "node": nodes, "root": roots})
+
+    dealt = edges.select("node", "root", F.pmod(F.xxhash64("node", "root"), F.lit(batches)).alias("batch"))
+    return map_groups(dealt, ["batch"], contract, "batch long, node long, root long")
+
+
+def _move_to_parents(stars: pa.Table) -> Batches:
+    """A batch's edges for the next step. Nothing moves once all batches agree on the root of every node."""
+    stars = stars.sort_by("node")
+    nodes, roots, parents = (stars[name].to_numpy() for name in ("node", "root", "parent"))
+    is_settled = roots == parents
+    nodes, roots = spanning_stars(np.where(is_settled, nodes, parents), parents[np.searchsorted(nodes, roots)])
+    edges = pa.record_batch({"node": nodes, "root": roots, "moved": np.full(len(nodes), not is_settled.all())})
+    yield edges.filter(nodes != roots)
