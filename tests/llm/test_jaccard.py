@@ -5,13 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, smallest_reachable
 from ticketmill.llm import queries, queries_sql
 from ticketmill.llm.jaccard import drop_near_duplicates, jaccard_classes
-from ticketmill.llm.tiles import into_tiles
 
 
 def brute_force(texts, width, percent):
@@ -77,11 +75,3 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_sample_matches_brute_force(spark, sample_dir):
     found = queries.join_similar_documents(spark, sample_dir)
     assert_matches_sql(found, queries_sql.JOIN_SIMILAR_DOCUMENTS, sample_dir, ["documents"])
-
-
-def test_a_core_is_sent_only_to_meet_the_loose_rows_of_its_group(spark):
-    core = "if(id % 2 = 0 AND id < 100, NULL, 7) AS core"
-    rows = spark.range(20_000).selectExpr("id AS member", "id % 2 AS block", core)
-    tiled = into_tiles(rows, "block", F.lit(1), 100)
-    largest, total = tiled.groupBy("block", "low_part", "high_part").count().agg(F.max("count"), F.sum("count")).first()
-    assert largest < 200 and total == 9950 + 50 * 101

@@ -96,6 +96,13 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(is_kept)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def without_repeats(self) -> "Ragged":
+        """The same lists without the values that equal the one before them, so sorted lists become sets."""
+        is_new = np.ones(len(self.values), bool)
+        is_new[1:] = self.values[1:] != self.values[:-1]
+        is_new[self.offsets[:-1][self.lengths > 0]] = True
+        return self.where(is_new)
+
     def to_lists(self) -> pa.Array:
         """An Arrow list array."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

@@ -10,12 +10,14 @@ their segments. Every step works on one fragment at a time, and none can lose a
 3. Blocking. The fragments count how many of the remaining sets hold each n-gram. Two linked sets must share one
    of their rarest n-grams, and sets that are connected in this way form a block. Boilerplate is never rare, so
    it connects only documents that consist of little else.
-4. Counting. Within the tiles of a block, the partial overlaps of each fragment are counted and summed per pair.
-   Pairs that can no longer reach the threshold are given up between fragments.
+4. Counting. Sets that share one of their rarest n-grams meet in a tile of their block, where the partial overlaps
+   of each fragment are counted and summed per pair. Pairs that can no longer reach the threshold are given up
+   between fragments.
 
 N-grams travel as packed arrays and are counted once per batch before a shuffle, so a very common one weighs no
 more on its fragment than the number of batches. The only cost that grows faster than the input is that of
-step 4 in a large block of loosely similar sets. It is spread over bounded `tiles`, which spare the block's core.
+step 4 where very many loosely similar sets share their rarest n-grams. It is spread over bounded `tiles`, which
+spare the block's core.
 """
 
 import hashlib
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import ConfigurationError
 from ticketmill.llm import tiles
-from ticketmill.llm.arrays import Ragged, mix, ranges, run_lengths, run_starts
+from ticketmill.llm.arrays import Ragged, mix, offsets_of, ranges, run_lengths, run_starts
 from ticketmill.llm.components import connected_components, spanning_stars
 from ticketmill.llm.identity import one_row_per_id, with_ids_in
 from ticketmill.llm.shingles import shingle_sets
@@ -76,7 +78,9 @@ def jaccard_classes(
     sets = checkpoint(annotate(with_ids_in(documents, open_ids), F.col("text"), list_sets, "set binary", ["doc_id"]))
     members = checkpoint(_blocks(sets, least).join(classes.drop("digest"), "doc_id"))
     members = _with_cores(sets, members, least, tile_sets).withColumnRenamed("doc_id", "member")
-    summaries = _count_overlaps(sets, members, least, tile_sets).union(tiles.summarize_cores(members))
+    weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // tile_sets))
+    parts = tiles.parts_by_keys(members, "block", weight, TILE_SHINGLES)
+    summaries = _count_overlaps(sets, parts, least).union(tiles.summarize_cores(parts))
 
     links = tiles.merge_summaries(summaries)
     outcomes = classes.selectExpr("digest", "doc_id AS member", "copies").join(links, "member", "left")
@@ -176,6 +180,7 @@ def _blocks(sets: DataFrame, least: Fraction) -> DataFrame:
     """A `block` for each `doc_id` that shares one of its rarest n-grams; linked sets get the same block.
 
     Each batch of sets asks the fragments about its distinct n-grams and gets their rarity back in the same order.
+    A set's `keys` are the rarities of those shared n-grams, and linked sets have a key in common.
     """
     count = _batches_for(sets.agg(F.sum(F.length("set") / 8)).first()[0])
     batched = sets.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
@@ -205,21 +210,22 @@ def _blocks(sets: DataFrame, least: Fraction) -> DataFrame:
         for row in range(rarities.size):
             rarities.row(row).sort()
         prefix = held.lengths * (least.denominator - least.numerator) // least.denominator + 1
-        rarest = rarities.values[ranges(held.offsets[:-1], prefix)]
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), prefix)[rarest != 0]
+        rarest = Ragged(rarities.values[ranges(held.offsets[:-1], prefix)], offsets_of(prefix))
+        doc_ids, keys = batch["doc_id"].to_numpy(), rarest.where(rarest.values != 0).without_repeats()
         # A rarity is a node beside the documents. Should it equal an id, two blocks merge and nothing is lost.
-        nodes, roots = spanning_stars(doc_ids, -rarest[rarest != 0])
-        yield pa.record_batch({"node": nodes, "root": roots, "is_document": np.isin(nodes, doc_ids)})
+        nodes, roots = spanning_stars(doc_ids[keys.owners()], -keys.values)
+        yield pa.record_batch({"node": nodes, "root": roots, "keys": pa.nulls(len(nodes), pa.list_(pa.int64()))})
+        yield pa.record_batch({"node": doc_ids, "root": doc_ids, "keys": keys.to_lists()}).filter(keys.lengths > 0)
 
     asked = "batch long, fragment long, shingles binary, holders binary, marks binary"
     questions = map_groups(batched, ["batch"], ask, asked)
     answers = map_groups(questions, ["fragment"], answer, "batch long, fragment long, rarities binary")
     both = batched.unionByName(answers, allowMissingColumns=True)
-    edges = checkpoint(map_groups(both, ["batch"], connect, "node long, root long, is_document boolean"))
+    edges = checkpoint(map_groups(both, ["batch"], connect, "node long, root long, keys array<long>"))
     return (
-        edges.where("is_document")
+        edges.where("keys IS NOT NULL")
         .join(connected_components(edges.select("node", "root")), "node", "left")
-        .selectExpr("node AS doc_id", "coalesce(component, node) AS block")
+        .selectExpr("node AS doc_id", "coalesce(component, node) AS block", "keys")
     )
 
 
@@ -254,13 +260,12 @@ def _with_cores(sets: DataFrame, members: DataFrame, least: Fraction, tile_sets:
     voters = top_per_key(heaps, ["block"], [F.xxhash64("doc_id")], _CENTRE_VOTERS, "rank")
     centres = Lookup(checkpoint(map_groups(voters, ["block"], vote, "block long, centre binary")), "block")
     cores = map_batches(centres.attach_to(heaps, "doc_id"), keep_near, "doc_id long, core long")
-    return checkpoint(members.join(cores, "doc_id", "left"))
+    return members.join(cores, "doc_id", "left")
 
 
-def _count_overlaps(sets: DataFrame, members: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
+def _count_overlaps(sets: DataFrame, parts: DataFrame, least: Fraction) -> DataFrame:
     """The link summaries of all tiles. A task receives each tile one fragment after another."""
-    weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // tile_sets))
-    tiled = tiles.into_tiles(members, "block", weight, TILE_SHINGLES).join(sets.toDF("member", "set"), "member")
+    tiled = tiles.tiles_by_keys(parts, "block", sets.toDF("member", "set"))
     tile = ["block", *tiles.TILE]
 
     def cut(batches: Batches) -> Batches:

@@ -29,7 +29,4 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     shingles = Ragged(mix(rolling[ranges(starts, counts)]), offsets_of(counts))
     for row in range(shingles.size):
         shingles.row(row).sort()
-    is_new = np.ones(len(shingles.values), bool)
-    is_new[1:] = shingles.values[1:] != shingles.values[:-1]
-    is_new[shingles.offsets[:-1][counts > 0]] = True
-    return shingles.where(is_new)
+    return shingles.without_repeats()

@@ -6,6 +6,9 @@ tile. Pairs never leave a tile: it reports one row per member, with a count of l
 Rows may belong to a `core`: they lie within half the linking distance of one centre, so the triangle inequality
 links each with all others. Those links are counted without a comparison, and parts of a core do not meet. A tight
 heap of near copies therefore costs time in proportion to its size, not to the square of it.
+
+Where rows can link only if they share one of their `keys`, a row visits just the parts that hold one of them. A
+sprawling group, such as a chain of revisions or many small heaps with a few bridges, then costs linear time too.
 """
 
 import numpy as np
@@ -15,10 +18,16 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm.components import connected_components, local_roots
 from ticketmill.operators.joins import Lookup, broadcast_if_small
+from ticketmill.operators.ranking import with_running_total
 from ticketmill.workspace import checkpoint
 
 TILE = ("low_part", "high_part")
 LINK_SUMMARY = "member long, links long, root long"
+_PLACE = (
+    "least(part, other_part) AS low_part",
+    "greatest(part, other_part) AS high_part",
+    "part <= other_part AS is_low",
+)
 
 
 def into_tiles(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
@@ -44,12 +53,45 @@ def into_tiles(rows: DataFrame, group: str, weight: Column, capacity: int) -> Da
         .fillna({"core_parts": 0, "loose_parts": 1})
         .where("loose_parts > 0")
         .select(*rows.columns, part.alias("part"), F.explode(partners).alias("other_part"))
-        .selectExpr(
-            *rows.columns,
-            "least(part, other_part) AS low_part",
-            "greatest(part, other_part) AS high_part",
-            "part <= other_part AS is_low",
-        )
+        .selectExpr(*rows.columns, *_PLACE)
+    )
+
+
+def parts_by_keys(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
+    """Store each `member` with its `part` of a group that has one core at most. The core's parts are negative.
+
+    Parts are filled in the order of a min-hash of the `keys`, which keeps likely partners together. A part
+    outweighs `capacity` by less than one member.
+    """
+    anchored = rows.withColumn("anchor", F.array_min(F.transform("keys", lambda key: F.xxhash64(key))))
+    ordered = with_running_total(anchored, [group, "core"], ["anchor", "member"], weight)
+    number = F.expr(f"weight_before DIV {capacity}")
+    part = F.when(F.isnull("core"), number).otherwise(-1 - number)
+    return checkpoint(ordered.select(*rows.columns, part.alias("part")))
+
+
+def tiles_by_keys(parts: DataFrame, group: str, contents: DataFrame) -> DataFrame:
+    """Like `into_tiles`, for `parts_by_keys`: two members are sure to meet only if they share a key.
+
+    The bulky `contents` of each `member` are added last. A loose member meets the core as a whole, and is copied
+    for its parts only after that join has spread the members over all tasks.
+    """
+    held = parts.select(group, F.explode("keys").alias("key"), "part").distinct()
+    meetings = (
+        held.join(held.where("part >= 0").toDF(group, "key", "higher"), [group, "key"])
+        .where("part < higher")
+        .selectExpr(group, "key", "stack(2, part, higher, higher, part) AS (part, other)")
+        .groupBy(group, "part", F.greatest("other", F.lit(-1)))
+        .agg(F.collect_set("key").alias("shared"), F.min("other").alias("first"), F.max("other").alias("last"))
+    )
+    columns = parts.drop("keys", "part").columns
+    away = parts.join(meetings, [group, "part"]).where(F.arrays_overlap("keys", "shared"))
+    at_home = parts.where("part >= 0").selectExpr(*columns, "part", "part AS first", "part AS last")
+    return (
+        at_home.union(away.select(at_home.columns))
+        .join(contents, "member")
+        .withColumn("other_part", F.explode(F.sequence("first", "last")))
+        .selectExpr(*columns, *_PLACE, *contents.drop("member").columns)
     )
 
 
