@@ -39,7 +39,7 @@ from ticketmill.llm.components import connected_components, spanning_stars
 from ticketmill.llm.identity import one_row_per_id, with_ids_in
 from ticketmill.llm.shingles import shingle_sets
 from ticketmill.llm.tasks import Batches, annotate, ids_and_texts, map_batches, map_groups, runs, slices
-from ticketmill.operators.joins import Lookup, salted_join
+from ticketmill.operators.joins import Lookup, broadcast_if_small, salted_join
 from ticketmill.operators.ranking import top_per_key
 from ticketmill.workspace import checkpoint
 
@@ -256,10 +256,11 @@ def _with_cores(sets: DataFrame, members: DataFrame, least: Fraction, tile_sets:
             is_near = shared * near.denominator >= (held.lengths + centres.lengths - shared) * near.numerator
             yield pa.record_batch({"doc_id": batch["doc_id"], "core": batch["block"]}).filter(is_near)
 
-    heaps = Lookup(crowded, "block").attach_to(members.select("doc_id", "block"), "doc_id").join(sets, "doc_id")
-    voters = top_per_key(heaps, ["block"], [F.xxhash64("doc_id")], _CENTRE_VOTERS, "rank")
-    centres = Lookup(checkpoint(map_groups(voters, ["block"], vote, "block long, centre binary")), "block")
-    cores = map_batches(centres.attach_to(heaps, "doc_id"), keep_near, "doc_id long, core long")
+    heaps = Lookup(crowded, "block").attach_to(members.select("doc_id", "block"), "doc_id")
+    voters = checkpoint(top_per_key(heaps, ["block"], [F.xxhash64("doc_id")], _CENTRE_VOTERS, "rank"))
+    ballots = sets.join(broadcast_if_small(voters), "doc_id")
+    centres = Lookup(checkpoint(map_groups(ballots, ["block"], vote, "block long, centre binary")), "block")
+    cores = map_batches(centres.attach_to(heaps.join(sets, "doc_id"), "doc_id"), keep_near, "doc_id long, core long")
     return members.join(cores, "doc_id", "left")
 
 
