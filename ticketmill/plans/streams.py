@@ -3,6 +3,8 @@
 Run again with the same `output_dir`, a job resumes where it stopped and takes up the rows added since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.outliers import fit_bounds, or_sensible_range
@@ -15,7 +17,7 @@ from ticketmill.sources.replay import replay_exports, replay_table
 from ticketmill.sources.stored import StoredTable
 from ticketmill.sources.tables import read_table, write_table
 from ticketmill.streaming import complaints, tickets
-from ticketmill.workspace import output_folder
+from ticketmill.workspace import concurrently, output_folder
 
 
 def _ingest(arrivals: DataFrame, inbox: str, folder: str) -> DataFrame:
@@ -50,12 +52,15 @@ def stream_dedupe_tickets(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_clean_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean raw rows as they arrive. A stream has no quartiles, so the clipping bounds come from the history."""
     folder = output_folder(spark, output_dir)
-    bounds = or_sensible_range(fit_bounds(read_table(spark, data_dir, "ticket_history")))
+    bounds, raw = concurrently(
+        spark,
+        partial(fit_bounds, read_table(spark, data_dir, "ticket_history")),
+        partial(replay_table, spark, data_dir, "tickets_raw", folder),
+    )
     table = StoredTable(spark, f"{folder}/streamed_tickets", [KEY])
     quarantine = StoredTable(spark, f"{folder}/streamed_tickets_quarantine")
     progress = StoredTable(spark, f"{folder}/streamed_tickets_progress")
-    raw = replay_table(spark, data_dir, "tickets_raw", folder)
-    tickets.clean_rows(raw, bounds, table, quarantine, progress).awaitTermination()
+    tickets.clean_rows(raw, or_sensible_range(bounds), table, quarantine, progress).awaitTermination()
     return table.read().drop("row_no")
 
 

@@ -12,7 +12,7 @@ from ticketmill.workspace import cached
 
 INTERVAL_SETTING = "spark.ticketmill.stream.interval"
 
-# Stores one batch under a label. It must write to the stream's own table last.
+# Stores one batch under a label.
 BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -20,23 +20,18 @@ def start_stream(rows: DataFrame, table: StoredTable, write: BatchWriter, mode:
     """Start a query that passes each batch to `write`, or resume the one that has been feeding `table`.
 
     Spark repeats the last batch after a stop, with the same rows and number. The number labels the commit,
-    so a repeat stores nothing. The query ends when it has caught up, unless the session sets an interval.
+    so a repeat stores nothing, provided that `write` commits to `table` last. The query ends when it has caught
+    up, unless the session sets an interval.
     """
 
-    def store(batch: DataFrame, number: int) -> None:
-        label = f"batch{number}"
+    def store(batch: DataFrame, label: str) -> None:
         if table.has(label):
             # Stateful operators save their state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, label)
 
-    interval = rows.sparkSession.conf.get(INTERVAL_SETTING, None)
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # A query keeps the settings that it starts with.
-    with borrowed_defaults(rows.sparkSession):
-        return writer.foreachBatch(store).start()
+    return _start(rows, table, store, mode)
 
 
 def start_stream_with_memory(
@@ -46,7 +41,8 @@ def start_stream_with_memory(
 
     `memory` is an aggregate of the same stream, such as the lowest row number of each id. Only that is kept as
     state, never the rows themselves; a hot key is folded before the shuffle; and a batch reads nothing that
-    earlier ones have stored.
+    earlier ones have stored. A repeated batch reaches `write` again, where each table skips a label that it has,
+    so several tables may be written side by side.
     """
 
     def split(batch: DataFrame, label: str) -> None:
@@ -57,4 +53,13 @@ def start_stream_with_memory(
     both = rows.select(F.struct("*").alias("row")).unionByName(
         memory.select(F.struct("*").alias("memory")), allowMissingColumns=True
     )
-    return start_stream(both, table, split, "update")
+    return _start(both, table, split, "update")
+
+
+def _start(rows: DataFrame, table: StoredTable, store: BatchWriter, mode: str) -> StreamingQuery:
+    interval = rows.sparkSession.conf.get(INTERVAL_SETTING, None)
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    # A query keeps the settings that it starts with.
+    with borrowed_defaults(rows.sparkSession):
+        return writer.foreachBatch(lambda batch, number: store(batch, f"batch{number}")).start()

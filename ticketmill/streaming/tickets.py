@@ -45,8 +45,9 @@ def keep_first_copies(raw: DataFrame, table: StoredTable, copies: StoredTable) -
     """
 
     def write(batch: DataFrame, seen: DataFrame, label: str) -> None:
-        table.upsert(first_per_key(batch, [KEY], ["row_no"]).join(seen, [KEY, "row_no"], "left_semi"), label)
-        copies.upsert(seen.drop("row_no"), label)
+        firsts = first_per_key(batch, [KEY], ["row_no"]).join(seen, [KEY, "row_no"], "left_semi")
+        counts = seen.drop("row_no")
+        concurrently(batch.sparkSession, partial(table.upsert, firsts, label), partial(copies.upsert, counts, label))
 
     rows = with_id(raw).where(F.isnotnull(ID)).withColumn(KEY, F.col(ID)).select(raw.columns)
     memory = rows.groupBy(KEY).agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
@@ -105,12 +106,14 @@ def clean_rows(
     """
 
     def write(batch: DataFrame, lowest: DataFrame, label: str) -> None:
-        rows_read, valid_ids = batch.agg(F.count("*"), F.count(ID)).first()
         firsts = first_copies(batch.select(raw.columns)).join(lowest, [ID, "row_no"], "left_semi")
         kept = with_values(firsts, TICKET_FIELDS[1:]).select(*cleaned_columns(bounds), "row_no")
         refused = batch.where(F.isnull(ID)).select(*raw.columns, id_fault().alias("reason"))
-        written, _ = concurrently(
-            batch.sparkSession, partial(tickets.upsert, kept, label), partial(quarantine.append, refused, label)
+        written, _, (rows_read, valid_ids) = concurrently(
+            batch.sparkSession,
+            partial(tickets.upsert, kept, label),
+            partial(quarantine.append, refused, label),
+            batch.agg(F.count("*"), F.count(ID)).first,
         )
         counts = written.selectExpr(
             f"'{label}' AS batch",
