@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, rows_of, run_sql, table_rows
+from tests.helpers import assert_matches_sql, rows_of, run_sql, shuffled_bytes, table_rows
 from ticketmill import sparse
 from ticketmill.errors import ConfigurationError
 from ticketmill.functions.literals import local_frame
@@ -19,6 +19,7 @@ from ticketmill.rules import EMBEDDING_SIZE, NO_SOLUTION
 from ticketmill.search.cells import Cells
 from ticketmill.search.matching import once_per_point
 from ticketmill.search.scoring import Points, best_hits, squared_distance
+from ticketmill.search.vectors import VectorIndex
 
 
 def usable_vectors(rows, key):
@@ -69,6 +70,22 @@ def test_the_vote_on_sparse_and_dense_features_is_exact(spark, as_if_large):
     assert rows_of(voted.select("ticket_id", "prediction")) == expected
 
 
+@pytest.mark.parametrize("stripe_bytes", [1 << 30, 1 << 18])
+def test_an_exact_search_shuffles_no_copies_of_its_vectors(spark, as_if_large, monkeypatch, stripe_bytes):
+    monkeypatch.setattr("ticketmill.search.matching._STRIPE_BYTES", stripe_bytes, raising=False)
+    members, queries = np.random.default_rng(5).normal(size=(2, 400, 256))
+    members[200:210] = queries[:2] = members[7]
+    schema = "id bigint, vector array<double>"
+    stored, asked = (local_frame(spark, enumerate(side), schema) for side in (members, queries))
+    earlier = shuffled_bytes(spark)
+    index = VectorIndex(stored, 3)
+    found = sorted(index.nearest(asked).collect())
+    assert shuffled_bytes(spark) - earlier < 3 * (members.nbytes + queries.nbytes)
+    expected = [np.square(members - query).sum(1).argsort(stable=True)[:3] for query in queries]
+    assert [row.member_id for row in found] == np.concatenate(expected).tolist()
+    assert index.nearest(asked.where("id < 0")).isEmpty()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_approximate_search_keeps_its_recall(spark, request, as_if_large, tables):
     data_dir, hits = request.getfixturevalue(tables), defaultdict(list)
