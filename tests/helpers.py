@@ -1,10 +1,12 @@
 """Session settings for a test, running a job's SQL statement, and comparing results."""
 
 import math
+import pickle
 from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import RDD
 
 from tests.awkward import SCHEMAS
 
@@ -40,6 +42,19 @@ def shuffled_bytes(spark):
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def collected_sizes(monkeypatch):
+    """A list that gains the pickled size of whatever is collected from an RDD from now on."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        values = collect(rdd)
+        sizes.append(len(pickle.dumps(values)))
+        return values
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
 def table_rows(data_dir, name):
     """The rows of a table as dictionaries, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, run_sql, table_rows
+from tests.helpers import collected_sizes, rows_of, run_sql, table_rows
 from ticketmill.errors import InputError, SchemaError
 from ticketmill.functions.literals import local_frame
 from ticketmill.ml.blocks import add_up
@@ -169,6 +169,19 @@ def test_boosted_trees_find_a_signal_too_rare_for_any_one_block(spark, monkeypat
     assert Classifier.fit(BoostedTrees(96, 0.1), rows, "label").predict(rows).where("prediction != label").isEmpty()
 
 
+def test_boosting_fetches_splits_and_leaves_the_histograms_on_the_executors(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr(
+        "id AS ticket_id",
+        "sequence(0, 39) AS indices",
+        "transform(sequence(0, 39), slot -> double(pmod(hash(id, slot), 50))) AS values",
+        "string(pmod(hash(id, 0), 50) < 25) AS label",
+    )
+    sizes = collected_sizes(monkeypatch)
+    fitted = Classifier.fit(BoostedTrees(5, 0.3, max_depth=3), rows, "label")
+    assert 0 < sum(sizes) < 50_000
+    assert fitted.predict(rows).where("prediction != label").isEmpty()
+
+
 def depth_of(tree, node):
     return 0 if node < 0 else 1 + max(depth_of(tree, branch) for branch in tree.branches[node])
 
