@@ -3,19 +3,21 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import collected_sizes, rows_of, run_sql, table_rows
 from ticketmill.errors import InputError, SchemaError
 from ticketmill.functions.literals import local_frame
-from ticketmill.ml.blocks import add_up
+from ticketmill.ml.blocks import Block, add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.comparison import Comparison
 from ticketmill.ml.decision_tree import DecisionTree
 from ticketmill.ml.linear import INTERCEPT, LinearSvm, Logistic
 from ticketmill.ml.tabular import BoostedAttributeModel
+from ticketmill.ml.trees import Bins
 from ticketmill.plans import models, preparation_sql
 from ticketmill.plans.preparation import training_texts
 from ticketmill.schema import TARGETS
@@ -182,6 +184,18 @@ def test_boosting_fetches_splits_and_leaves_the_histograms_on_the_executors(spar
     assert fitted.predict(rows).where("prediction != label").isEmpty()
 
 
+@pytest.mark.parametrize("leaf_count", [0, 1, 600])
+def test_counting_all_classes_at_once_equals_summing_a_target_for_each(leaf_count):
+    rng = np.random.default_rng(leaf_count)
+    matrix, codes, leaves = rng.integers(0, 4, (900, 6)), rng.integers(0, 5, 900), rng.integers(-1, leaf_count, 900)
+    columns = [[np.flatnonzero(row) for row in matrix], [row[row > 0] / 2 for row in matrix], codes]
+    block = Block.from_arrow(pa.record_batch(columns, Block.COLUMNS))
+    binned = Bins.exact(block.postings).place(block)
+    counted, summed = binned.class_histogram(leaves, 6), binned.histogram(leaves, np.eye(6)[:, codes])
+    np.testing.assert_array_equal(counted.keys, summed.keys, strict=True)
+    np.testing.assert_array_equal(counted.sums, summed.sums, strict=True)
+
+
 def depth_of(tree, node):
     return 0 if node < 0 else 1 + max(depth_of(tree, branch) for branch in tree.branches[node])
 
