@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import collected_sizes, rows_of, run_sql, table_rows
 from ticketmill.errors import InputError, SchemaError
 from ticketmill.functions.literals import local_frame
-from ticketmill.ml.blocks import Block, add_up
+from ticketmill.ml.blocks import Block, _restore, _serialize, add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.comparison import Comparison
@@ -196,6 +196,14 @@ def test_counting_all_classes_at_once_equals_summing_a_target_for_each(leaf_coun
     np.testing.assert_array_equal(counted.sums, summed.sums, strict=True)
 
 
+def test_the_rows_of_a_block_are_passed_on_batch_by_batch():
+    batches = (pa.record_batch([[[code]], [[0.5]], [code]], Block.COLUMNS) for code in range(3))
+    packed = [tuple(batch.to_pylist()[0].values()) for batch in _serialize(batches)]
+    (block,) = _restore(packed)
+    assert len(packed) == 3 and block.codes.tolist() == block.postings.features.tolist() == [0, 1, 2]
+    assert _restore([]) == []
+
+
 def depth_of(tree, node):
     return 0 if node < 0 else 1 + max(depth_of(tree, branch) for branch in tree.branches[node])
 
