@@ -17,8 +17,8 @@ from ticketmill.ml.voting import NeighbourVote
 from ticketmill.plans import replies, retrieval, retrieval_sql
 from ticketmill.rules import EMBEDDING_SIZE, NO_SOLUTION
 from ticketmill.search.cells import Cells
-from ticketmill.search.matching import once_per_point
-from ticketmill.search.scoring import Points, best_hits, squared_distance
+from ticketmill.search.matching import Members, once_per_point
+from ticketmill.search.scoring import Points, best_hits, similarity, squared_distance
 from ticketmill.search.vectors import VectorIndex
 
 
@@ -86,6 +86,21 @@ def test_an_exact_search_shuffles_no_copies_of_its_vectors(spark, as_if_large, m
     assert index.nearest(asked.where("id < 0")).isEmpty()
 
 
+def test_the_cell_of_a_common_word_is_searched_without_copies(spark, as_if_large):
+    members, queries = np.random.default_rng(6).random((2, 400, 200))
+    cells = np.maximum(np.arange(400) // 10, 35)
+    schema = "id bigint, cell bigint, indices array<bigint>, values array<double>"
+    placed, probes = (
+        local_frame(spark, [(row, int(cells[row]), np.arange(200), side[row]) for row in range(400)], schema)
+        for side in (members, queries)
+    )
+    index, earlier = Members(placed.drop("cell"), similarity, 3), shuffled_bytes(spark)
+    found = sorted(index.result(index.match_cells(probes, placed)).collect())
+    assert shuffled_bytes(spark) - earlier < 3 * (members.nbytes + queries.nbytes)
+    expected = (-(queries @ members.T) * np.equal.outer(cells, cells)).argsort(1, stable=True)[:, :3]
+    assert [row.member_id for row in found] == expected.ravel().tolist()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_approximate_search_keeps_its_recall(spark, request, as_if_large, tables):
     data_dir, hits = request.getfixturevalue(tables), defaultdict(list)
