@@ -22,6 +22,7 @@ from ticketmill.plans import models, preparation_sql
 from ticketmill.plans.preparation import training_texts
 from ticketmill.schema import TARGETS
 from ticketmill.sources.tables import read_table
+from ticketmill.workspace import ship_library
 
 
 def assert_beats_guessing(predictions, leads):
@@ -204,6 +205,16 @@ def test_the_rows_of_a_block_are_passed_on_batch_by_batch():
     assert _restore([]) == []
 
 
+@pytest.mark.parametrize("block_count", [4, 16, 70])
+def test_a_pass_fetches_a_few_sums_however_many_blocks_there_are(spark, monkeypatch, block_count):
+    ship_library(spark)
+    parts = spark.sparkContext.parallelize(range(block_count), block_count).map(lambda number: np.full(1000, number))
+    sizes = collected_sizes(monkeypatch)
+    total = add_up(parts)
+    assert total.tolist() == [sum(range(block_count))] * 1000
+    assert 0 < sum(sizes) < 5 * total.nbytes
+
+
 def depth_of(tree, node):
     return 0 if node < 0 else 1 + max(depth_of(tree, branch) for branch in tree.branches[node])
 
