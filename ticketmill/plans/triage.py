@@ -66,7 +66,8 @@ def train_triage_models(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def triage_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class scores of the saved models on the export's labelled tickets that are not in the history they learned."""
-    history = read_table(spark, data_dir, "ticket_history")
+    # Spark underrates one column of a wide, compressed table, and would fetch millions of ids to broadcast them.
+    history = read_table(spark, data_dir, "ticket_history").select(KEY).hint("merge")
     unseen = _scored_export(spark, data_dir, output_dir).join(history, KEY, "left_anti")
     return class_report(_per_target(unseen).where("label IS NOT NULL AND prediction IS NOT NULL"), ["target"])
 
