@@ -1,10 +1,27 @@
 """What jobs fetch, shuffle and store on their way. Texts and vectors are made up for the tests."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_tables
 from tests.helpers import table_rows
 from ticketmill.plans import triage
+from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
+from ticketmill.sources.replay import replay_table
+from ticketmill.sources.stored import StoredTable
+from ticketmill.streaming.complaints import _for_first_deliveries
+
+ASKED, SOLVED = (np.random.default_rng(count).random((count, EMBEDDING_SIZE), np.float32) for count in (400, 20))
+
+
+@pytest.fixture
+def vectors_dir(tmp_path):
+    """Complaints, ten of them delivered twice, and cases, with vectors that do not compress."""
+    asked = [{"complaint_id": key, "complaint_text": "help", "embedding": row} for key, row in enumerate(ASKED)]
+    solved = [{"case_id": key, "issue_description": str(key), "embedding": row} for key, row in enumerate(SOLVED)]
+    return write_tables(tmp_path / "tables", complaints=asked + asked[:10], kb_cases=solved)
 
 
 def plan_of(frame):
@@ -23,3 +40,16 @@ def test_the_model_report_leaves_the_ids_of_the_history_on_the_executors(spark,
     assert ids and ids.isdisjoint(row["ticket_id"] for row in table_rows(mixed_dir, "ticket_history"))
     joins = [line for line in plan_of(unseen).splitlines() if "LeftAnti" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_a_stream_leaves_the_ids_of_its_complaints_on_the_executors(spark, vectors_dir, tmp_path):
+    ids, plans = [], []
+
+    def write(batch, label):
+        ids.extend(row.complaint_id for row in batch.collect())
+        plans.append(plan_of(batch))
+
+    arriving = replay_table(spark, vectors_dir, "complaints", str(tmp_path), "complaint_id", "complaint_text")
+    _for_first_deliveries(arriving, StoredTable(spark, str(tmp_path / "out")), write).awaitTermination()
+    assert sorted(ids) == list(range(len(ASKED)))
+    assert not any("Broadcast" in plan for plan in plans)
