@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
-from tests.helpers import table_rows
+from tests.helpers import shuffled_bytes, table_rows
 from ticketmill.plans import triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
@@ -53,3 +53,11 @@ def test_a_stream_leaves_the_ids_of_its_complaints_on_the_executors(spark, vecto
     _for_first_deliveries(arriving, StoredTable(spark, str(tmp_path / "out")), write).awaitTermination()
     assert sorted(ids) == list(range(len(ASKED)))
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_stream_shuffles_its_vectors_once_to_drop_repeats(spark, as_if_large, vectors_dir, tmp_path):
+    arriving = replay_table(spark, vectors_dir, "complaints", str(tmp_path), "complaint_id", "embedding")
+    table, earlier = StoredTable(spark, str(tmp_path / "out")), shuffled_bytes(spark)
+    _for_first_deliveries(arriving, table, table.append).awaitTermination()
+    assert shuffled_bytes(spark) - earlier < 1.5 * ASKED.nbytes
+    assert sorted(table.read().collect()) == list(enumerate(ASKED.tolist()))

@@ -28,8 +28,10 @@ def _for_first_deliveries(complaints: DataFrame, table: StoredTable, write: Batc
     def write_new(batch: DataFrame, totals: DataFrame, label: str) -> None:
         folded = batch.groupBy("complaint_id").agg(deliveries, F.first(F.struct("*")).alias("complaint"))
         # Broadcasts would pass every id of the stream through the application, a batch at a time.
-        totals = totals.hint("merge")
-        write(folded.join(totals, totals.columns, "left_semi").select("complaint.*"), label)
+        totals = totals.toDF("counted_id", "total").hint("merge")
+        # An equality would make the count part of the join key, and shuffle the folded complaints again.
+        holds_all = F.expr("complaint_id = counted_id AND deliveries >= total")
+        write(folded.join(totals, holds_all, "left_semi").select("complaint.*"), label)
 
     return start_stream_with_memory(complaints, complaints.groupBy("complaint_id").agg(deliveries), table, write_new)
 
