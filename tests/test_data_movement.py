@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.helpers import shuffled_bytes, table_rows
-from ticketmill.plans import triage
+from ticketmill.plans import replies, triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
 from ticketmill.sources.replay import replay_table
@@ -14,6 +14,8 @@ from ticketmill.sources.stored import StoredTable
 from ticketmill.streaming.complaints import _for_first_deliveries
 
 ASKED, SOLVED = (np.random.default_rng(count).random((count, EMBEDDING_SIZE), np.float32) for count in (400, 20))
+NEAREST = [np.square(SOLVED - row.astype(float)).sum(1).argsort()[:3].tolist() for row in ASKED]
+SOURCES = [[f"Issue: {case}\nResolution: " for case in cases] for cases in NEAREST]
 
 
 @pytest.fixture
@@ -61,3 +63,16 @@ def test_a_stream_shuffles_its_vectors_once_to_drop_repeats(spark, as_if_large,
     _for_first_deliveries(arriving, table, table.append).awaitTermination()
     assert shuffled_bytes(spark) - earlier < 1.5 * ASKED.nbytes
     assert sorted(table.read().collect()) == list(enumerate(ASKED.tolist()))
+
+
+def run_with_three_shuffles_of_vectors(spark, job, data_dir):
+    """One drops repeated deliveries, one finds equal vectors, and one deals the rest out to the tasks."""
+    earlier = shuffled_bytes(spark)
+    rows = sorted(job(spark, data_dir).collect())
+    assert shuffled_bytes(spark) - earlier < 4 * ASKED.nbytes
+    return rows
+
+
+def test_generating_replies_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
+    generated = run_with_three_shuffles_of_vectors(spark, replies.generate_replies, vectors_dir)
+    assert [row.sources for row in generated] == SOURCES
