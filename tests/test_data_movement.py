@@ -76,3 +76,8 @@ def run_with_three_shuffles_of_vectors(spark, job, data_dir):
 def test_generating_replies_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
     generated = run_with_three_shuffles_of_vectors(spark, replies.generate_replies, vectors_dir)
     assert [row.sources for row in generated] == SOURCES
+
+
+def test_writing_prompts_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
+    prompts = run_with_three_shuffles_of_vectors(spark, replies.suggest_resolutions, vectors_dir)
+    assert [row.sources for row in prompts] == SOURCES
