@@ -81,3 +81,8 @@ def test_generating_replies_drops_repeated_vectors_once(spark, as_if_large, vect
 def test_writing_prompts_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
     prompts = run_with_three_shuffles_of_vectors(spark, replies.suggest_resolutions, vectors_dir)
     assert [row.sources for row in prompts] == SOURCES
+
+
+def test_assembling_responses_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
+    responses = run_with_three_shuffles_of_vectors(spark, replies.assemble_responses, vectors_dir)
+    assert [row.sources for row in responses] == SOURCES
