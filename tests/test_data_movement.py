@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.helpers import shuffled_bytes, table_rows
-from ticketmill.plans import replies, triage
+from ticketmill.plans import replies, retrieval, triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
 from ticketmill.sources.replay import replay_table
@@ -86,3 +86,8 @@ def test_writing_prompts_drops_repeated_vectors_once(spark, as_if_large, vectors
 def test_assembling_responses_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
     responses = run_with_three_shuffles_of_vectors(spark, replies.assemble_responses, vectors_dir)
     assert [row.sources for row in responses] == SOURCES
+
+
+def test_retrieving_cases_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
+    hits = run_with_three_shuffles_of_vectors(spark, retrieval.retrieve_similar_cases, vectors_dir)
+    assert [row.case_id for row in hits] == np.ravel(NEAREST).tolist()
