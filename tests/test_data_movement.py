@@ -1,17 +1,21 @@
 """What jobs fetch, shuffle and store on their way. Texts and vectors are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
 from tests.helpers import shuffled_bytes, table_rows
+from ticketmill.operators.answers import Dispatcher
 from ticketmill.plans import replies, retrieval, triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
 from ticketmill.sources.replay import replay_table
 from ticketmill.sources.stored import StoredTable
 from ticketmill.streaming.complaints import _for_first_deliveries
+from ticketmill.workspace import shared_dir
 
 ASKED, SOLVED = (np.random.default_rng(count).random((count, EMBEDDING_SIZE), np.float32) for count in (400, 20))
 NEAREST = [np.square(SOLVED - row.astype(float)).sum(1).argsort()[:3].tolist() for row in ASKED]
@@ -91,3 +95,17 @@ def test_assembling_responses_drops_repeated_vectors_once(spark, as_if_large, ve
 def test_retrieving_cases_drops_repeated_vectors_once(spark, as_if_large, vectors_dir):
     hits = run_with_three_shuffles_of_vectors(spark, retrieval.retrieve_similar_cases, vectors_dir)
     assert [row.case_id for row in hits] == np.ravel(NEAREST).tolist()
+
+
+def test_answers_are_attached_without_a_copy_of_the_stored_prompts(spark, as_if_large, tmp_path):
+    def checkpoints():
+        return set(Path(shared_dir(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
+
+    context = "array_join(transform(sequence(0, 63), part -> sha2(concat(id, '-', part), 256)), '') AS context"
+    columns = ["id AS complaint_id", "string(id % 7) AS prompt", context, "string(NULL) AS fallback_answer"]
+    prompts = StoredTable(spark, str(tmp_path / "prompts")).replace(spark.range(200).selectExpr(*columns))
+    earlier = checkpoints()
+    answered = Dispatcher(lambda prompt: f"re {prompt}").answer(prompts, StoredTable(spark, str(tmp_path / "calls")))
+    assert 0 < sum(file.stat().st_size for file in checkpoints() - earlier) < 200 * 64 * 64 / 10
+    found = [(len(row.context), row.answer) for row in sorted(answered.collect())]
+    assert found == [(64 * 64, f"re {key % 7}") for key in range(200)]
