@@ -1,5 +1,6 @@
 """Model families: held-out accuracy on the sample, and exact checks on small awkward inputs."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,10 +15,10 @@ from ticketmill.ml.blocks import Block, _restore, _serialize, add_up
 from ticketmill.ml.boosting import BoostedTrees
 from ticketmill.ml.classifiers import Classifier
 from ticketmill.ml.comparison import Comparison
-from ticketmill.ml.decision_tree import DecisionTree
+from ticketmill.ml.decision_tree import DecisionTree, _leaf_histograms
 from ticketmill.ml.linear import INTERCEPT, LinearSvm, Logistic
 from ticketmill.ml.tabular import BoostedAttributeModel
-from ticketmill.ml.trees import Bins
+from ticketmill.ml.trees import Bins, Shape
 from ticketmill.plans import models, preparation_sql
 from ticketmill.plans.preparation import training_texts
 from ticketmill.schema import TARGETS
@@ -197,6 +198,27 @@ def test_counting_all_classes_at_once_equals_summing_a_target_for_each(leaf_coun
     np.testing.assert_array_equal(counted.sums, summed.sums, strict=True)
 
 
+@pytest.mark.parametrize("leaf_count", [1, 1000])
+def test_binning_and_counting_a_block_take_less_room_than_two_copies_of_it(leaf_count):
+    rng = np.random.default_rng(leaf_count)
+    matrix, codes = rng.integers(0, 1000, (100_000, 21)).astype(float), rng.integers(0, 10, 100_000)
+    offsets, features = np.arange(len(matrix) + 1) * 21, np.tile(np.arange(21), len(matrix))
+    columns = [pa.ListArray.from_arrays(offsets, column) for column in (features, matrix.ravel())]
+    block = Block.from_arrow(pa.record_batch([*columns, codes], Block.COLUMNS))
+    bins, counts = Bins.exact(block.postings), np.zeros((leaf_count, 10))
+    shape = Shape(list(range(leaf_count - 1)), [0] * (leaf_count - 1), list(range(1, leaf_count)))
+    tracemalloc.start()
+    try:
+        for leaf, histogram in _leaf_histograms(shape, np.ones(leaf_count, bool), 10, bins.place(block)):
+            counts[leaf] += histogram.sums[1:].sum(axis=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sum(column.nbytes for column in block.postings[1:])
+    leaves = np.minimum(matrix[:, 0].astype(int), leaf_count - 1)
+    np.testing.assert_array_equal(counts.ravel(), 22 * np.bincount(10 * leaves + codes, minlength=counts.size))
+
+
 def test_the_rows_of_a_block_are_passed_on_batch_by_batch():
     batches = (pa.record_batch([[[code]], [[0.5]], [code]], Block.COLUMNS) for code in range(3))
     packed = [tuple(batch.to_pylist()[0].values()) for batch in _serialize(batches)]
