@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
-from tests.helpers import shuffled_bytes, table_rows
+from tests.helpers import assert_same_rows, shuffled_bytes, table_rows
+from ticketmill.functions.literals import local_frame
+from ticketmill.operators import joins
 from ticketmill.operators.answers import Dispatcher
 from ticketmill.plans import replies, retrieval, triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
+from ticketmill.search.matching import TILE_SETTING
+from ticketmill.search.vectors import VectorIndex
 from ticketmill.sources.replay import replay_table
 from ticketmill.sources.stored import StoredTable
 from ticketmill.streaming.complaints import _for_first_deliveries
@@ -97,6 +101,36 @@ def test_retrieving_cases_drops_repeated_vectors_once(spark, as_if_large, vector
     assert [row.case_id for row in hits] == np.ravel(NEAREST).tolist()
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [(1 << 20, 1), (0, 2)])
+def test_prompts_from_a_large_index_deal_out_vectors_while_finding_equal_ones(
+    spark, settings, vectors_dir, broadcast_bytes, shuffles
+):
+    settings({TILE_SETTING: "16", joins.BROADCAST_SETTING: str(broadcast_bytes)})
+    earlier = shuffled_bytes(spark)
+    prompts = sorted(replies.suggest_resolutions(spark, vectors_dir).collect())
+    assert shuffled_bytes(spark) - earlier < (shuffles + 0.5) * ASKED.nbytes
+    assert [row.sources for row in prompts] == SOURCES
+
+
+def test_a_very_common_vector_is_not_shuffled_for_each_query(spark, settings):
+    settings({TILE_SETTING: "16"})
+    index = VectorIndex(local_frame(spark, enumerate(SOLVED), "id bigint, vector array<float>"), 3)
+    asked = local_frame(spark, [(999 - row, ASKED[row % 2]) for row in range(1000)], "id bigint, vector array<float>")
+    earlier = shuffled_bytes(spark)
+    found = sorted(index.nearest(asked.coalesce(1)).collect())
+    assert shuffled_bytes(spark) - earlier < 10 * ASKED[0].nbytes
+    assert [row.member_id for row in found] == (NEAREST[1] + NEAREST[0]) * 500
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+@pytest.mark.parametrize("keys", [[], [1, None], [1, 2, 2, None, 3, None, 2]])
+def test_dropping_repeats_keeps_one_row_of_every_key(spark, settings, broadcast_bytes, keys):
+    settings({joins.BROADCAST_SETTING: str(broadcast_bytes)})
+    rows = [(key, str(key)) for key in keys]
+    kept = joins.without_repeats(local_frame(spark, rows, "key bigint, text string"), "key")
+    assert_same_rows(kept.collect(), set(rows))
+
+
 def test_answers_are_attached_without_a_copy_of_the_stored_prompts(spark, as_if_large, tmp_path):
     def checkpoints():
         return set(Path(shared_dir(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
