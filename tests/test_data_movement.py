@@ -131,6 +131,29 @@ def test_dropping_repeats_keeps_one_row_of_every_key(spark, settings, broadcast_
     assert_same_rows(kept.collect(), set(rows))
 
 
+def test_responses_get_broadcast_documents_without_shuffling_them(spark, settings, tmp_path):
+    settings({TILE_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [np.random.default_rng(key).bytes(4000).hex() for key in range(len(SOLVED))]
+    asked = [{"complaint_id": key, "complaint_text": "help", "embedding": row} for key, row in enumerate(ASKED)]
+    solved = [{"case_id": key, "issue_description": texts[key], "embedding": row} for key, row in enumerate(SOLVED)]
+    data_dir, earlier = write_tables(tmp_path / "tables", complaints=asked, kb_cases=solved), shuffled_bytes(spark)
+    responses = sorted(replies.assemble_responses(spark, data_dir).collect())
+    assert shuffled_bytes(spark) - earlier < 1.5 * ASKED.nbytes
+    expected = [[f"Issue: {texts[case]}\nResolution: " for case in cases] for cases in NEAREST]
+    assert [row.sources for row in responses] == expected
+
+
+def test_wide_entries_are_shuffled_once_while_a_hot_key_is_spread(spark, as_if_large):
+    texts = [np.random.default_rng(key).bytes(2000) for key in range(500)]
+    lookup = joins.Lookup(local_frame(spark, enumerate(texts), "key bigint, text binary"), "key")
+    rows, earlier = spark.range(4000).selectExpr("id", "if(id < 1500, id % 500, 0) AS key"), shuffled_bytes(spark)
+    parts = lookup.attach_wide(rows, "id").rdd.glom().collect()
+    assert shuffled_bytes(spark) - earlier < 1.5 * 500 * 2000
+    assert max(map(len, parts)) < 1500
+    found = sorted((row.id, row.text) for part in parts for row in part)
+    assert found == [(key, texts[key % 500 if key < 1500 else 0]) for key in range(4000)]
+
+
 def test_answers_are_attached_without_a_copy_of_the_stored_prompts(spark, as_if_large, tmp_path):
     def checkpoints():
         return set(Path(shared_dir(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
