@@ -14,7 +14,7 @@ from ticketmill.operators.answers import Dispatcher
 from ticketmill.plans import replies, retrieval, triage
 from ticketmill.rules import EMBEDDING_SIZE
 from ticketmill.schema import TARGETS
-from ticketmill.search.matching import TILE_SETTING
+from ticketmill.search.matching import TILE_SETTING, Members
 from ticketmill.search.vectors import VectorIndex
 from ticketmill.sources.replay import replay_table
 from ticketmill.sources.stored import StoredTable
@@ -154,6 +154,23 @@ def test_wide_entries_are_shuffled_once_while_a_hot_key_is_spread(spark, as_if_l
     assert found == [(key, texts[key % 500 if key < 1500 else 0]) for key in range(4000)]
 
 
+def test_many_complaints_shuffle_three_hits_each_however_large_the_index(spark, settings, vectors_dir, monkeypatch):
+    counts, ranked = [], Members.ranked
+
+    def counted(members, hits):
+        counts.append(hits.count())
+        return ranked(members, hits)
+
+    settings({TILE_SETTING: "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    slices = 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("ticketmill.search.matching._HELD_BYTES", ASKED.nbytes // slices)
+    monkeypatch.setattr("ticketmill.search.matching._STRIPE_BYTES", SOLVED.nbytes // 4)
+    monkeypatch.setattr(Members, "ranked", counted)
+    hits = sorted(retrieval.retrieve_similar_cases(spark, vectors_dir).collect())
+    assert counts == [3 * len(ASKED)]
+    assert [row.case_id for row in hits] == np.ravel(NEAREST).tolist()
+
+
 def test_answers_are_attached_without_a_copy_of_the_stored_prompts(spark, as_if_large, tmp_path):
     def checkpoints():
         return set(Path(shared_dir(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
